@@ -83,31 +83,51 @@ def _with(ctes, body: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
-def _gate_ctes(config_id: str, scores_cte: str = "sh", max_k: int = max(KS)) -> list[str]:
-    """Selection, config, thresholds and gated rows (``gt``) for one config id."""
+def _thresholds_cte(name: str, config_cte: str) -> str:
+    """Effective rule, absolute thresholds (defaults filled) and quantile thresholds."""
+    return f"""{name} AS (SELECT config_id, rule AS configured_rule, coalesce(rule, 'LOCKED_GATE_V1') AS rule,
+                 coalesce(C_min, 0.0) AS c_min, coalesce(S_min, 0.0) AS s_min, coalesce(V_max, 1.0) AS v_max,
+                 S_min_quantile, V_max_quantile,
+                 {_quantile('svals', f'{config_cte}.S_min_quantile')} AS s_q,
+                 {_quantile('vvals', f'{config_cte}.V_max_quantile')} AS v_q
+               FROM {config_cte})"""
+
+
+def _reasons(t: str) -> str:
+    """Gate reasons of a row with C, S, V under the thresholds row ``t``."""
+    return f"""CASE WHEN C IS NULL OR S IS NULL OR V IS NULL THEN ['missing_scores']
+                  WHEN {t}.rule = 'LOCKED_GATE_V2' THEN list_filter(
+                      [CASE WHEN S < {t}.s_q THEN 'low_S_q' END, CASE WHEN V > {t}.v_q THEN 'high_V_q' END],
+                      lambda x: x IS NOT NULL)
+                  ELSE list_filter(
+                      [CASE WHEN C < {t}.c_min THEN 'low_C' END, CASE WHEN S < {t}.s_min THEN 'low_S' END,
+                       CASE WHEN V > {t}.v_max THEN 'high_V' END],
+                      lambda x: x IS NOT NULL) END"""
+
+
+def _value_ctes(scores_cte: str) -> list[str]:
     return [
-        f"cfg AS (SELECT * FROM gate_configs WHERE config_id = '{config_id}')",
         f"svals AS (SELECT S AS v, row_number() OVER (ORDER BY S) - 1 AS i FROM {scores_cte} WHERE S IS NOT NULL)",
         f"vvals AS (SELECT V AS v, row_number() OVER (ORDER BY V) - 1 AS i FROM {scores_cte} WHERE V IS NOT NULL)",
-        f"""thr AS (SELECT coalesce(rule, 'LOCKED_GATE_V1') AS rule,
-                 coalesce(C_min, 0.0) AS c_min, coalesce(S_min, 0.0) AS s_min, coalesce(V_max, 1.0) AS v_max,
-                 S_min_quantile, V_max_quantile,
-                 {_quantile('svals', '(SELECT S_min_quantile FROM cfg)')} AS s_q,
-                 {_quantile('vvals', '(SELECT V_max_quantile FROM cfg)')} AS v_q
-               FROM cfg)""",
+    ]
+
+
+def _joined_ctes(scores_cte: str, max_k: int) -> list[str]:
+    return [
         f"sel AS (SELECT * FROM bl WHERE rank_priority_only <= {max_k})",
         f"""j AS (SELECT sel.*, {scores_cte}.line_no AS score_line_no, {scores_cte}.C, {scores_cte}.S, {scores_cte}.V
                FROM sel LEFT JOIN {scores_cte} ON sel.issue_key IS NOT DISTINCT FROM {scores_cte}.issue_key)""",
-        """gt0 AS (SELECT j.*,
-             CASE WHEN C IS NULL OR S IS NULL OR V IS NULL THEN ['missing_scores']
-                  WHEN thr.rule = 'LOCKED_GATE_V2' THEN list_filter(
-                      [CASE WHEN S < thr.s_q THEN 'low_S_q' END, CASE WHEN V > thr.v_q THEN 'high_V_q' END],
-                      lambda x: x IS NOT NULL)
-                  ELSE list_filter(
-                      [CASE WHEN C < thr.c_min THEN 'low_C' END, CASE WHEN S < thr.s_min THEN 'low_S' END,
-                       CASE WHEN V > thr.v_max THEN 'high_V' END],
-                      lambda x: x IS NOT NULL) END AS gate_reasons
-           FROM j, thr)""",
+    ]
+
+
+def _gate_ctes(config_id: str, scores_cte: str = "sh", max_k: int = max(KS)) -> list[str]:
+    """Selection, config, thresholds and gated rows (``gt``) for one config id."""
+    return [
+        f"cfg AS (SELECT * FROM gate_configs WHERE config_id = '{config_id}')",
+        *_value_ctes(scores_cte),
+        _thresholds_cte("thr", "cfg"),
+        *_joined_ctes(scores_cte, max_k),
+        f"gt0 AS (SELECT j.*, {_reasons('thr')} AS gate_reasons FROM j, thr)",
         "gt1 AS (SELECT *, len(gate_reasons) = 0 AS is_ready FROM gt0)",
         KS_CTE,
         "gt AS (SELECT CAST(ks.K AS BIGINT) AS K, gt1.* FROM ks JOIN gt1 ON gt1.rank_priority_only <= ks.K)",
@@ -490,3 +510,76 @@ READINESS_TRIAGE_SQL = _with(
     + _gate_ctes("q_decile", "msc"),
     f"SELECT {SUMMARY_SELECT} FROM summ",
 )
+
+GATE_RULE_COMPARISON_SQL = _with(
+    BASE_CTES
+    + [SHEET_CTE]
+    + _value_ctes("sh")
+    + [
+        "ca AS (SELECT * FROM gate_configs WHERE config_id = 'abs_strict')",
+        "cb AS (SELECT * FROM gate_configs WHERE config_id = 'q_decile')",
+        _thresholds_cte("ta", "ca"),
+        _thresholds_cte("tb", "cb"),
+        *_joined_ctes("sh", max(KS)),
+        f"vd AS (SELECT j.rank_priority_only, len({_reasons('ta')}) = 0 AS a, len({_reasons('tb')}) = 0 AS b FROM j, ta, tb)",
+        KS_CTE,
+    ],
+    """SELECT CAST(ks.K AS BIGINT) AS K,
+              CAST(count(*) FILTER (WHERE a AND b) AS BIGINT) AS both_ready,
+              CAST(count(*) FILTER (WHERE a AND NOT b) AS BIGINT) AS only_a_ready,
+              CAST(count(*) FILTER (WHERE NOT a AND b) AS BIGINT) AS only_b_ready,
+              CAST(count(*) FILTER (WHERE NOT a AND NOT b) AS BIGINT) AS neither_ready
+       FROM ks JOIN vd ON vd.rank_priority_only <= ks.K GROUP BY ks.K""",
+)
+
+GATE_CONFIG_SWEEP_SQL = _with(
+    BASE_CTES
+    + [SHEET_CTE]
+    + _value_ctes("sh")
+    + [
+        _thresholds_cte("tall", "gate_configs"),
+        """cf AS (SELECT *, CASE WHEN rule NOT IN ('LOCKED_GATE_V1', 'LOCKED_GATE_V2')
+                                   OR (rule = 'LOCKED_GATE_V2' AND (S_min_quantile IS NULL OR V_max_quantile IS NULL))
+                              THEN 'rejected' ELSE 'ok' END AS status FROM tall)""",
+        *_joined_ctes("sh", max(KS)),
+        f"vd AS (SELECT cf.config_id, j.rank_priority_only, len({_reasons('cf')}) = 0 AS ready FROM cf, j WHERE cf.status = 'ok')",
+        KS_CTE,
+        "base AS (SELECT ks.K, count(sel.line_no) AS baseline_count FROM ks LEFT JOIN sel ON sel.rank_priority_only <= ks.K GROUP BY ks.K)",
+        """cnt AS (SELECT vd.config_id, ks.K, count(*) FILTER (WHERE ready) AS ready_count,
+                          count(*) FILTER (WHERE NOT ready) AS deferred_count
+                   FROM ks JOIN vd ON vd.rank_priority_only <= ks.K GROUP BY vd.config_id, ks.K)""",
+    ],
+    """SELECT cf.config_id, CAST(ks.K AS BIGINT) AS K, cf.status,
+              CASE WHEN cf.status = 'ok' THEN CAST(base.baseline_count AS BIGINT) END AS baseline_count,
+              CASE WHEN cf.status = 'ok' THEN CAST(coalesce(cnt.ready_count, 0) AS BIGINT) END AS ready_count,
+              CASE WHEN cf.status = 'ok' THEN CAST(coalesce(cnt.deferred_count, 0) AS BIGINT) END AS deferred_count,
+              CASE WHEN cf.status = 'ok' THEN
+                   CASE WHEN base.baseline_count = 0 THEN 0.0 ELSE coalesce(cnt.deferred_count, 0) / base.baseline_count END
+              END AS deferred_rate
+       FROM cf CROSS JOIN ks JOIN base ON base.K = ks.K
+       LEFT JOIN cnt ON cnt.config_id = cf.config_id AND cnt.K = ks.K""",
+)
+
+TRIAGE_PER_PROJECT_SQL = _with(
+    [EXPORT_CTE, PROCESSED_CTE, ANNOTATED_CTE, SHEET_CTE]
+    + _value_ctes("sh")
+    + [
+        "cfg AS (SELECT * FROM gate_configs WHERE config_id = 'q_decile')",
+        _thresholds_cte("thr", "cfg"),
+        """pb AS (SELECT project, issue_key,
+                  row_number() OVER (PARTITION BY project ORDER BY priority_ordinal, created_num, issue_key ASC NULLS LAST, line_no)
+                    AS grank
+                FROM ann WHERE priority_ordinal IS NOT NULL AND created_num IS NOT NULL)""",
+        f"""pj AS (SELECT pb.project, pb.grank, len({_reasons('thr')}) = 0 AS ready
+                FROM pb LEFT JOIN sh ON pb.issue_key IS NOT DISTINCT FROM sh.issue_key, thr WHERE pb.grank <= {max(KS)})""",
+        KS_CTE,
+        """base AS (SELECT pb.project, ks.K, count(*) AS baseline_count FROM ks JOIN pb ON pb.grank <= ks.K
+                  GROUP BY pb.project, ks.K)""",
+        """cnt AS (SELECT pj.project, ks.K, count(*) FILTER (WHERE ready) AS ready_count,
+                         count(*) FILTER (WHERE NOT ready) AS deferred_count
+                  FROM ks JOIN pj ON pj.grank <= ks.K GROUP BY pj.project, ks.K)""",
+    ],
+    """SELECT base.project, CAST(base.K AS BIGINT) AS K, CAST(base.baseline_count AS BIGINT) AS baseline_count,
+              CAST(cnt.ready_count AS BIGINT) AS ready_count, CAST(cnt.deferred_count AS BIGINT) AS deferred_count
+       FROM base JOIN cnt ON cnt.project IS NOT DISTINCT FROM base.project AND cnt.K = base.K""",
+)
