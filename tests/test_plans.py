@@ -6,7 +6,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from triagebox.operators.baseline import rank_order
+from triagebox.operators.baseline import rank_order, rank_top
 from triagebox.plans import gate_jobs, text_jobs
 from triagebox.plans.stages import Stages
 
@@ -21,8 +21,19 @@ def _plan(df) -> str:
 def test_gate_plan_is_native_and_bounded(spark, sf001):
     plan = _plan(gate_jobs.apply_readiness_gate(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "TakeOrderedAndProject" in plan
     assert "BroadcastHashJoin" in plan and "BuildLeft" in plan  # the bounded selection is broadcast
+    assert "SortMergeJoin" not in plan
+
+
+def test_selection_is_a_bounded_top_k(spark, sf001):
+    plan = _plan(rank_top(Stages(spark, sf001).valid, 500))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan  # no full sort of the table for a top-K
+
+
+def test_text_normalised_once_per_row(spark, sf001):
+    plan = _plan(Stages(spark, sf001).kept.select("line_no", "text"))
+    assert plan.count("regexp_replace(") == 1
 
 
 def test_scan_is_pruned_and_filters_pushed(spark, sf001):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagebox.operators.baseline import expand_ks, normalize_ks
-from triagebox.operators.quantiles import exact_quantiles
+from triagebox.operators.quantiles import exact_quantiles_by_column
 from triagebox.operators.scores import any_score_missing
 from triagebox.sources.configs import GateConfig
 
@@ -38,9 +38,8 @@ class Thresholds:
 
 def quantile_thresholds(scores: DataFrame, s_level: float, v_level: float) -> Thresholds:
     """Exact S_q and V_q over every row of the score table (selected or not, repeated or not)."""
-    s = exact_quantiles(scores, "S", [s_level])[float(s_level)]
-    v = exact_quantiles(scores, "V", [v_level])[float(v_level)]
-    return Thresholds(s, v)
+    q = exact_quantiles_by_column(scores, {"S": [float(s_level)], "V": [float(v_level)]})
+    return Thresholds(q["S"][float(s_level)], q["V"][float(v_level)])
 
 
 def thresholds_for(cfg: GateConfig, scores: DataFrame) -> Thresholds | None:

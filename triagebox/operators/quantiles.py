@@ -3,10 +3,19 @@
 With the non-null values sorted x0..x(n-1) and h = (n-1)p, the quantile at level p is
 x[floor h] + (h - floor h)(x[ceil h] - x[floor h]); it is NULL when there are no values.
 Approximate quantiles would flip gate verdicts near a threshold, so these are exact.
+
+Two exact methods, chosen by a size check:
+
+* value histogram: the rows are counted per distinct value (combined map-side, so hot
+  values cost nothing) and, when there are at most ``HISTOGRAM_LIMIT`` distinct values, the
+  histogram is brought back and interpolated. Scores with a few decimals stay far below it.
+* distributed positions: beyond the limit, the values are positioned by a distributed sort
+  (``ordered_index``) and only the at most two rows per level around (n-1)p come back.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -14,50 +23,83 @@ from pyspark.sql import functions as F
 
 from triagebox.operators.ordering import ordered_index
 
+# Most distinct values per column whose histogram may be brought to the driver.
+HISTOGRAM_LIMIT = 200_000
+
 
 def interpolate(lo_value: float, hi_value: float, h: float) -> float:
     lo = math.floor(h)
-    if lo == math.ceil(h):
+    if lo == math.ceil(h) or lo_value == hi_value:
         return lo_value
     return lo_value + (h - lo) * (hi_value - lo_value)
 
 
-def exact_quantiles(df: DataFrame, value: str | Column, levels) -> dict[float, float | None]:
-    """Exact quantiles of a numeric column at each level, computed without one big buffer.
-
-    The values are positioned in a distributed sort (``ordered_index``) and only the at most
-    two rows per level around position (n-1)p are brought back, so no task or driver ever
-    holds the whole column however many distinct values it has.
-    """
-    levels = [float(p) for p in levels]
-    col = F.col(value) if isinstance(value, str) else value
-    values = df.select(col.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
-    if n == 0 or not levels:
-        return {p: None for p in levels}
-    wanted = {}
+def _positions(n: int, levels) -> dict[float, tuple[float, int, int]]:
+    out = {}
     for p in levels:
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"quantile level {p} outside 0..1")
         h = (n - 1) * p
-        wanted[p] = (h, math.floor(h), math.ceil(h))
+        out[p] = (h, math.floor(h), math.ceil(h))
+    return out
+
+
+def _from_histogram(hist: list[tuple[float, int]], levels) -> dict[float, float | None]:
+    hist = sorted(hist)
+    ends, total = [], 0
+    for _, count in hist:
+        total += count
+        ends.append(total)  # positions [ends[i-1], ends[i]) hold value i
+    if total == 0:
+        return {p: None for p in levels}
+
+    def at(pos: int) -> float:
+        return hist[bisect.bisect_right(ends, pos)][0]
+
+    return {p: interpolate(at(lo), at(hi), h) for p, (h, lo, hi) in _positions(total, levels).items()}
+
+
+def _by_positions(values: DataFrame, levels) -> dict[float, float | None]:
+    n = values.count()
+    if n == 0:
+        return {p: None for p in levels}
+    wanted = _positions(n, levels)
     positions = sorted({i for _, lo, hi in wanted.values() for i in (lo, hi)})
     picked = (
-        ordered_index(values, [F.col("_v")], "_pos")
-        .where(F.col("_pos").isin(positions))
-        .select("_pos", "_v")
-        .collect()
+        ordered_index(values, [F.col("_v")], "_pos").where(F.col("_pos").isin(positions)).select("_pos", "_v").collect()
     )
     at = {r["_pos"]: r["_v"] for r in picked}
     return {p: interpolate(at[lo], at[hi], h) for p, (h, lo, hi) in wanted.items()}
 
 
-def length_percentile(length: Column, level: float, frequency: Column | None = None) -> Column:
-    """Exact interpolated percentile of an integer length as an aggregate expression.
+def exact_quantiles_by_column(df: DataFrame, levels_by_column: dict[str, list[float]]) -> dict[str, dict[float, float | None]]:
+    """Exact quantiles of several numeric columns, each at its own levels, in one pass
+    when every column's histogram fits under ``HISTOGRAM_LIMIT``."""
+    columns = [c for c, levels in levels_by_column.items() if levels]
+    out = {c: {} for c in levels_by_column}
+    if not columns:
+        return out
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])).alias("_x")
+    ).select("_x.c", "_x.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
+    hist = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    rows = hist.limit(len(columns) * HISTOGRAM_LIMIT + 1).collect()
+    per_column: dict[str, list[tuple[float, int]]] = {c: [] for c in columns}
+    for r in rows:
+        per_column[r["c"]].append((r["v"], r["n"]))
+    for c in columns:
+        levels = [float(p) for p in levels_by_column[c]]
+        if len(rows) <= len(columns) * HISTOGRAM_LIMIT and len(per_column[c]) <= HISTOGRAM_LIMIT:
+            out[c] = _from_histogram(per_column[c], levels)
+        else:
+            values = long.where(F.col("c") == c).select(F.col("v").alias("_v"))
+            out[c] = _by_positions(values, levels)
+    return out
 
-    Meant to run over a (length, count) histogram: its buffer holds one entry per distinct
-    length, bounded by the longest text, however many rows there are.
-    """
-    if frequency is None:
-        return F.percentile(length, F.lit(level))
-    return F.percentile(length, F.lit(level), frequency)
+
+def exact_quantiles(df: DataFrame, value: str | Column, levels) -> dict[float, float | None]:
+    """Exact quantiles of one numeric column at each level."""
+    if not isinstance(value, str):
+        df = df.select(value.alias("_q"))
+        value = "_q"
+    return exact_quantiles_by_column(df, {value: [float(p) for p in levels]})[value]

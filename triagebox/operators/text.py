@@ -11,10 +11,16 @@ DEFAULT_MIN_LEN = 30
 
 
 def with_text(export: DataFrame) -> DataFrame:
-    """Add ``text`` (normalised summary; ``description`` is never used) and ``text_len``."""
-    return export.withColumn("text", normalize_text(F.col("summary"))).withColumn(
-        "text_len", text_length(F.col("text"))
-    )
+    """Add ``text`` (normalised summary; ``description`` is never used) and ``text_len``.
+
+    ``text`` comes out of a one-row generator rather than a projection. A length filter on a
+    projected alias is pushed below the projection with the expression inlined, so the
+    normalisation -- the costliest per-row work of the pipeline -- would run once in the
+    filter and again in the projection; a filter cannot pass a generator that produces the
+    column it reads, so this way it runs once per row.
+    """
+    text = F.inline(F.array(F.struct(normalize_text(F.col("summary")).alias("text"))))
+    return export.select("*", text).withColumn("text_len", text_length(F.col("text")))
 
 
 def keep_min_length(processed: DataFrame, min_len: int = DEFAULT_MIN_LEN) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from triagebox.errors import ConfigError
 from triagebox.operators import gate as g
 from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks, rank_within_groups
-from triagebox.operators.quantiles import exact_quantiles
+from triagebox.operators.quantiles import exact_quantiles_by_column
 from triagebox.operators.scores import attach_scores
 from triagebox.plans.score_jobs import merge_scorer_outputs
 from triagebox.plans.stages import Stages
@@ -62,9 +62,11 @@ def gate_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """S_q and V_q of every complete LOCKED_GATE_V2 config, over the whole score sheet."""
     stages = Stages(spark, tables_dir)
     configs = [c for c in all_gate_configs(stages.gate_configs) if c.rule == QUANTILE_RULE and c.problem() is None]
-    sheet = stages.score_sheet
-    s_q = exact_quantiles(sheet, "S", sorted({c.S_min_quantile for c in configs}))
-    v_q = exact_quantiles(sheet, "V", sorted({c.V_max_quantile for c in configs}))
+    q = exact_quantiles_by_column(
+        stages.score_sheet,
+        {"S": sorted({c.S_min_quantile for c in configs}), "V": sorted({c.V_max_quantile for c in configs})},
+    )
+    s_q, v_q = q["S"], q["V"]
     rows = [(c.config_id, c.S_min_quantile, c.V_max_quantile, s_q[c.S_min_quantile], v_q[c.V_max_quantile]) for c in configs]
     return spark.createDataFrame(
         rows, "config_id string, S_min_quantile double, V_max_quantile double, S_q double, V_q double"
@@ -242,8 +244,10 @@ def gate_config_sweep(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS) -> Da
     sheet = stages.score_sheet
     usable = [c for c in configs if c.problem() is None]
     quantile = [c for c in usable if c.is_quantile]
-    s_q = exact_quantiles(sheet, "S", sorted({c.S_min_quantile for c in quantile}))
-    v_q = exact_quantiles(sheet, "V", sorted({c.V_max_quantile for c in quantile}))
+    q = exact_quantiles_by_column(
+        sheet, {"S": sorted({c.S_min_quantile for c in quantile}), "V": sorted({c.V_max_quantile for c in quantile})}
+    )
+    s_q, v_q = q["S"], q["V"]
     selection = stages.top(max(ks))
     joined = attach_scores(selection, sheet, max(ks))
     verdicts = joined.select(

@@ -11,7 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from triagebox.operators.baseline import annotate_rank_keys, rank_top, split_valid
+from triagebox.operators.ordering import TOP_N_LIMIT
 from triagebox.operators.text import DEFAULT_MIN_LEN, keep_min_length, with_text
+from triagebox.session import checkpoint_root
 from triagebox.sources.configs import gate_config, read_gate_configs
 from triagebox.sources.export import read_issue_export
 from triagebox.sources.score_sheet import read_score_sheet
@@ -25,6 +27,7 @@ class Stages:
         self.spark = spark
         self.tables_dir = tables_dir
         self.min_len = int(min_len)
+        self._tops: dict[int, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -61,8 +64,20 @@ class Stages:
         return self._split[1]
 
     def top(self, n: int) -> DataFrame:
-        """Baseline rows ranked 1..n."""
-        return rank_top(self.valid, n)
+        """Baseline rows ranked 1..n.
+
+        A selection of at most ``TOP_N_LIMIT`` rows is materialised once in the checkpoint
+        folder: it is read by several branches of a gate plan (join, counts, reports), and
+        this way the export is scanned and ranked once per run, not once per branch.
+        """
+        n = int(n)
+        if n not in self._tops:
+            top = rank_top(self.valid, n)
+            if n <= TOP_N_LIMIT:
+                checkpoint_root(self.spark)
+                top = top.checkpoint(eager=True)
+            self._tops[n] = top
+        return self._tops[n]
 
     @cached_property
     def score_sheet(self) -> DataFrame:
