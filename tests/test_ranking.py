@@ -92,3 +92,16 @@ def test_rank_within_groups_keeps_top_n_per_group(spark):
     for ranks in groups.values():
         assert sorted(g for g, _ in ranks) == [1, 2, 3, 4]
         assert [c for _, c in sorted(ranks)] == sorted(c for _, c in ranks)
+
+
+def test_rank_within_groups_beyond_window_limit(spark):
+    """Above the window group limit the distributed path must give the same ranks."""
+    rows = [(f"K-{i % 23}", ["Major", "Minor"][i % 2], str(300 - i % 50), ["HOT", "HOT", "X", None][i % 4]) for i in range(200)]
+    df = _issues(spark, rows).repartition(5)
+    small = {(r["line_no"], r["group_rank"]) for r in rank_within_groups(df, "project", 40).collect()}
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        large = {(r["line_no"], r["group_rank"]) for r in rank_within_groups(df, "project", 40).collect()}
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    assert large == small and len(small) == 40 + 40 + 40

@@ -137,11 +137,27 @@ def expand_ks(selection: DataFrame, ks, rank_col: str = "rank_priority_only") ->
     return expanded.select("K", *[c for c in selection.columns])
 
 
+# Spark keeps only the first n rows per group in each task before the shuffle (a partial
+# window group limit) for n up to this setting's default.
+WINDOW_GROUP_LIMIT = 1000
+
+
 def rank_within_groups(valid: DataFrame, group_col: str, n: int, rank_col: str = "group_rank") -> DataFrame:
     """Rows ranked 1..n inside each group, in baseline order.
 
-    Filtering ``row_number() <= n`` lets Spark keep only n rows per group in every task
-    before the shuffle, so a hot group ships at most n rows per task.
+    For n up to the window group limit, filtering ``row_number() <= n`` lets Spark keep only n
+    rows per group in every task before the shuffle, so a hot group ships at most n rows per
+    task. Beyond it, rows are positioned in one distributed sort on (group, rank order),
+    which splits a hot group across many tasks, and each group's rank is its position minus
+    the group's first position.
     """
-    w = Window.partitionBy(group_col).orderBy(*rank_order())
-    return valid.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= F.lit(int(n)))
+    n = int(n)
+    limit = int(valid.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_GROUP_LIMIT)))
+    if n <= limit:
+        w = Window.partitionBy(group_col).orderBy(*rank_order())
+        return valid.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= F.lit(n))
+    indexed = ordered_index(valid, [F.col(group_col).asc_nulls_first(), *rank_order()], "_gpos")
+    starts = indexed.groupBy(group_col).agg(F.min("_gpos").alias("_gstart")).withColumnRenamed(group_col, "_g")
+    joined = indexed.join(starts, indexed[group_col].eqNullSafe(starts["_g"]))
+    ranked = joined.withColumn(rank_col, (F.col("_gpos") - F.col("_gstart") + 1).cast("bigint"))
+    return ranked.where(F.col(rank_col) <= F.lit(n)).drop("_gpos", "_gstart", "_g")

@@ -1,0 +1,25 @@
+"""Join helpers that keep wide tables where they lie."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from triagebox.session import checkpoint_root
+
+# Most key rows a semi-join may broadcast (a few MB for typical keys).
+BROADCAST_KEY_ROWS = 1_000_000
+
+
+def restrict_to_keys(wide: DataFrame, keys: DataFrame, on: str, max_broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """Rows of ``wide`` whose ``on`` value is among ``keys`` (a semi-join; NULL keys never match).
+
+    The key set is saved and counted first. Up to ``max_broadcast_rows`` it is broadcast,
+    so the wide table is filtered where it lies without being shuffled; beyond that both
+    sides are shuffled on the key.
+    """
+    checkpoint_root(keys.sparkSession)
+    keys = keys.select(on).checkpoint(eager=True)
+    if keys.count() <= max_broadcast_rows:
+        return wide.join(F.broadcast(keys), on, "left_semi")
+    return wide.join(keys, on, "left_semi")

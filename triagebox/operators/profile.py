@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triagebox.operators.joins import restrict_to_keys
+
 
 def null_profile(df: DataFrame, columns, name_col: str = "column_name", missing_col: str = "missing") -> DataFrame:
     """One row per column: ``rows`` and the number of NULL values, from a single aggregation."""
@@ -47,24 +49,42 @@ def content(columns) -> "F.Column":
 
 
 def duplicate_keys(df: DataFrame, key: str, content_columns) -> DataFrame:
-    """Keys on two or more lines: line count, distinct contents, first and last line."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+    """Keys on two or more lines: line count, distinct contents, first and last line.
+
+    Line counts come from a narrow aggregation of (key, line number); only the lines of
+    repeated keys are then compared by full content, so the wide text is shuffled for those
+    lines alone.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = (
+        keyed.groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
-            F.count_distinct(content(content_columns)).alias("n_versions"),
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
         )
         .where(F.col("n_lines") > 1)
     )
+    versions = (
+        restrict_to_keys(keyed, repeated, key)
+        .groupBy(key)
+        .agg(F.count_distinct(content(content_columns)).alias("n_versions"))
+    )
+    return repeated.join(versions, key)
 
 
 def duplicate_rows(df: DataFrame, content_columns, key: str = "issue_key") -> DataFrame:
-    """Groups of two or more lines alike in every content column (NULLs equal)."""
+    """Groups of two or more lines alike in every content column (NULLs equal).
+
+    Lines are first grouped by a 64-bit hash of their content, a narrow shuffle; only lines
+    whose hash repeats are grouped again by their exact content, so hash collisions cannot
+    merge different lines and the wide text is shuffled only for candidate lines.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(content(content_columns)))
+    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
     return (
-        df.groupBy(*content_columns)
+        restrict_to_keys(hashed, candidates, "_h")
+        .groupBy(*content_columns)
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n_lines"))
         .where(F.col("n_lines") > 1)
         .select("first_line_no", key, "n_lines")

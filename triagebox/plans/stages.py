@@ -20,6 +20,24 @@ from triagebox.sources.score_sheet import read_score_sheet
 from triagebox.sources.tables import read_table
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Spread an input read as fewer partitions than the session has cores.
+
+    A single large file with one row group is read by one task, leaving the other cores
+    idle during the per-row text work. Such input is hash-partitioned on ``key`` (a unique
+    column, so the split is balanced and a retried task gets the same rows). Input made of
+    many files or row groups -- every large export -- is left exactly as read.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as is
+        return df
+    if partitions >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 class Stages:
     """Lazy stage plans over the tables in ``tables_dir``."""
 
@@ -35,7 +53,7 @@ class Stages:
     @cached_property
     def export(self) -> DataFrame:
         """The export as loaded: fixed schema, missing tokens as NULL, every line kept."""
-        return read_issue_export(self.spark, self.tables_dir)
+        return spread_small_input(read_issue_export(self.spark, self.tables_dir), "line_no")
 
     @cached_property
     def processed_all(self) -> DataFrame:
