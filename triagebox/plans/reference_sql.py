@@ -302,6 +302,14 @@ UNPARSABLE_CREATED_TS_SQL = _with(
 
 RANK_BASELINE_QUARANTINED_SQL = _with(BASE_CTES, "SELECT * FROM bl")
 
+QUARANTINED_ROWS_SQL = _with(
+    [EXPORT_CTE, PROCESSED_CTE, ANNOTATED_CTE],
+    """SELECT line_no, issue_key, priority, created_ts,
+              concat_ws(',', CASE WHEN priority_ordinal IS NULL THEN 'priority' END,
+                             CASE WHEN created_num IS NULL THEN 'created_ts' END) AS reason
+       FROM ann WHERE priority_ordinal IS NULL OR created_num IS NULL""",
+)
+
 TOP_RANKED_KEYS_SQL = _with(BASE_CTES, "SELECT rank_priority_only, issue_key FROM bl WHERE rank_priority_only <= 10")
 
 BASELINE_REPORT_SQL = _with(
