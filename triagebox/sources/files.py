@@ -99,7 +99,8 @@ def write_table(df: DataFrame, path: str, order_by: list[str | Column] | None =
 
 
 def write_sets(df: DataFrame, path: str, set_col: str = "K", order_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Write one folder per selection (``K=50/``, ``K=100/`` ...) in one partitioned write."""
+    """Write one folder per selection (``K=50/``, ``K=100/`` ...) in one partitioned write
+    (Parquet, CSV or JSON lines), each folder in ``order_by`` order."""
     keys = [set_col, *(order_by or [])]
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     if fmt == "csv":
@@ -107,6 +108,8 @@ def write_sets(df: DataFrame, path: str, set_col: str = "K", order_by: list[str]
         for key, value in CSV_WRITE_OPTIONS.items():
             writer = writer.option(key, value)
         writer.csv(path)
+    elif fmt == "json":
+        out.write.mode("overwrite").partitionBy(set_col).option("ignoreNullFields", "false").json(path)
     else:
         out.write.mode("overwrite").partitionBy(set_col).parquet(path)
 
