@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from triagebox.plans.stages import Stages
 from triagebox.sources.configs import QUANTILE_RULE, all_gate_configs
 
-# Relative standard deviation of the distinct-key sketch (HyperLogLog++): about 1%,
-# so estimates land well within 5% of the exact count.
-DISTINCT_KEYS_RSD = 0.01
+# Size of the distinct-key sketch (HyperLogLog, 2^14 buckets): relative standard error
+# about 1.04 / 2^7 = 0.8%, so estimates land well within 5% of the exact count. The
+# sketches are mergeable, so per-partition or per-day sketches can be combined later.
+DISTINCT_KEYS_LG_K = 14
 
 # Frequent-items sketch size: its count error is at most about 3.5 / size of the row
 # count, i.e. 0.035% of the rows at 10,000 tracked items (well within 0.1%).
@@ -30,9 +31,8 @@ TEXT_LENGTH_LEVELS = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 def approx_distinct_issue_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     export = Stages(spark, tables_dir).export
-    return export.agg(
-        F.approx_count_distinct("issue_key", rsd=DISTINCT_KEYS_RSD).cast("bigint").alias("approx_unique_issue_keys")
-    )
+    sketch = F.hll_sketch_agg("issue_key", DISTINCT_KEYS_LG_K)
+    return export.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_unique_issue_keys"))
 
 
 def approx_project_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

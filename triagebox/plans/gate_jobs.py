@@ -19,6 +19,7 @@ from triagebox.operators.quantiles import exact_quantiles_by_column
 from triagebox.operators.scores import attach_scores
 from triagebox.plans.score_jobs import merge_scorer_outputs
 from triagebox.plans.stages import Stages
+from triagebox.session import checkpoint_root
 from triagebox.sources.configs import QUANTILE_RULE, GateConfig, all_gate_configs
 from triagebox.sources.files import write_report, write_sets, write_table
 
@@ -287,17 +288,24 @@ def gate_config_sweep(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS) -> Da
 
 
 def triage_per_project(spark: SparkSession, tables_dir: str, config_id: str = DEFAULT_CONFIG, ks=DEFAULT_KS) -> DataFrame:
-    """Rank each project's backlog on its own and gate its top K; thresholds stay global."""
+    """Rank each project's backlog on its own and gate its top K; thresholds stay global.
+
+    The per-project selection (at most the largest K rows per project) is saved once and
+    counted; when that count is within the broadcast bound the selection is broadcast and
+    the sheet streamed past it, otherwise both sides are shuffled.
+    """
     stages = Stages(spark, tables_dir)
     cfg = stages.config(config_id)
     ks = normalize_ks(ks)
     sheet = stages.score_sheet
     thresholds = g.thresholds_for(cfg, sheet)
-    selection = rank_within_groups(stages.valid, "project", max(ks), "group_rank").select(
-        "project", "group_rank", "issue_key"
+    checkpoint_root(spark)
+    selection = (
+        rank_within_groups(stages.valid, "project", max(ks), "group_rank")
+        .select("project", "group_rank", "issue_key")
+        .checkpoint(eager=True)
     )
-    # The selection grows with the number of projects, so the join is left to adaptive execution.
-    joined = attach_scores(selection, sheet, None)
+    joined = attach_scores(selection, sheet, selection.count())
     gated = g.apply_gate(joined, cfg, thresholds)
     base_rows = expand_ks(selection, ks, "group_rank").select(
         "project", "K", F.lit(1).alias("_b"), F.lit(0).alias("_r"), F.lit(0).alias("_d")
@@ -329,6 +337,13 @@ def readiness_triage(
     stages = Stages(spark, tables_dir, min_len)
     stages.config(config_id)
     merged = merge_scorer_outputs(spark, tables_dir, out_dir=out_dir)
+    # The merged table feeds both the thresholds and the gate join: read it back from where
+    # it was written, or save it once, rather than joining the scorer outputs twice.
+    if out_dir:
+        merged = spark.read.parquet(f"{out_dir}/scores")
+    else:
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
     scores = merged.select(F.col("issue_key"), F.col("c_line_no").alias("line_no"), "C", "S", "V")
     run = gate_run(spark, tables_dir, config_id, ks, scores=scores)
     if out_dir:
