@@ -49,3 +49,57 @@ def test_priority_counts_resume(spark, workdir):
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, export_jobs.priority_counts(spark, tables).collect()))
     again = stream_jobs.stream_priority_counts(spark, tables, out_dir=out, max_files_per_trigger=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, final.collect()))
+
+
+def _write_parts(spark, folder, name, rows, schema, parts):
+    path = os.path.join(folder, f"{name}.parquet")
+    size = max(1, (len(rows) + parts - 1) // parts)
+    for i in range(parts):
+        chunk = rows[i * size:(i + 1) * size]
+        if chunk:
+            spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_merge_streams_resume_and_match_batch(spark, workdir):
+    from triagebox.plans import score_jobs
+
+    keys = [f"M-{i % 9}" if i % 11 else None for i in range(40)]
+    c = [(i + 1, k, f"0.{i % 10}") for i, k in enumerate(keys)]
+    s = [(i + 1, k, "n/a" if i % 7 == 0 else f"0.{(i * 3) % 10}") for i, k in enumerate(reversed(keys))]
+    v = [(i + 1, k, f"{i % 5}e-1") for i, k in enumerate(keys[::2])]
+    schemas = {
+        "criticality_scored": "line_no bigint, req_id string, criticality string",
+        "specificity_scores": "line_no bigint, req_id string, S_final_sys string",
+        "volatility_scores": "line_no bigint, req_id string, V_final string",
+    }
+    tables, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    # First run: the C output complete, S and V only partly written.
+    _write_parts(spark, tables, "criticality_scored", c, schemas["criticality_scored"], 2)
+    _write_parts(spark, tables, "specificity_scores", s[:15], schemas["specificity_scores"], 2)
+    _write_parts(spark, tables, "volatility_scores", v[:5], schemas["volatility_scores"], 1)
+    stream_jobs.stream_merge_scorer_outputs(spark, tables, out_dir=out, max_files_per_trigger=1).collect()
+    # The rest arrives; the restarted stream must end with the batch merge over everything.
+    _write_parts(spark, tables, "specificity_scores", s[15:], schemas["specificity_scores"], 2)
+    _write_parts(spark, tables, "volatility_scores", v[5:], schemas["volatility_scores"], 2)
+    final = stream_jobs.stream_merge_scorer_outputs(spark, tables, out_dir=out, max_files_per_trigger=1)
+    batch = score_jobs.merge_scorer_outputs(spark, tables)
+    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_streaming_gate_resumes_and_matches_batch(spark, workdir):
+    from tables import CONFIG_SCHEMA, SHEET_SCHEMA
+    from triagebox.plans import gate_jobs
+
+    tables, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    export = export_rows([(f"G-{i}", ["Blocker", "Major"][i % 2], str(500 - i)) for i in range(30)])
+    _write_parts(spark, tables, "issue_export", export, EXPORT_SCHEMA, 1)
+    configs = [("q_decile", "LOCKED_GATE_V2", None, None, None, 0.1, 0.9, None)]
+    _write_parts(spark, tables, "gate_configs", configs, CONFIG_SCHEMA, 1)
+    sheet = [(i + 1, f"G-{i % 34}", f"0.{i % 9}", f"0.{(i * 7) % 10}", "bad" if i == 4 else f"0.{(i * 3) % 10}", None, None, None)
+             for i in range(45)]
+    _write_parts(spark, tables, "score_sheet", sheet[:20], SHEET_SCHEMA, 2)
+    stream_jobs.stream_readiness_gate(spark, tables, ks=[5, 10, 20], out_dir=out, max_files_per_trigger=1).collect()
+    _write_parts(spark, tables, "score_sheet", sheet[20:], SHEET_SCHEMA, 3)
+    final = stream_jobs.stream_readiness_gate(spark, tables, ks=[5, 10, 20], out_dir=out, max_files_per_trigger=1)
+    batch = gate_jobs.apply_readiness_gate(spark, tables, ks=[5, 10, 20])
+    assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
