@@ -55,11 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"triagebox-{args.job}").getOrCreate()
     try:
         result = job(spark, args.tables_dir, **params)
-        if args.result:
-            if args.format == "json":
-                result.write.mode("overwrite").option("ignoreNullFields", "false").json(args.result)
-            else:
-                write_table(result, args.result, fmt=args.format)
+        if args.result and not write_table(result, args.result, fmt=args.format):
+            print(f"{args.result} already holds a completed result; kept as it is", file=sys.stderr)
         if args.show:
             result.show(args.show, truncate=80)
     except TriageError as exc:

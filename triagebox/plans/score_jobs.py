@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from triagebox.errors import SchemaError, ValidationError
 from triagebox.operators import audit
@@ -17,6 +16,7 @@ from triagebox.operators.profile import null_profile
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import require_columns
 from triagebox.sources.files import write_table
+from triagebox.sources.storage import saved_or_built
 from triagebox.sources.score_sheet import REASON_COLUMNS
 from triagebox.sources.scorers import SCORER_TABLES, resolve_score_column
 
@@ -138,16 +138,6 @@ def _scorer_tables(stages: Stages) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(stages.table(SCORER_TABLES[s]) for s in ("C", "S", "V"))
 
 
-def _saved_or_run(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read a table saved by an earlier run when its write completed; else build and save it."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").schema
-        return spark.read.parquet(path)
-    except AnalysisException:
-        build().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-
 def merge_scorer_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged score table: the three scorer outputs inner-joined on req_id.
 
@@ -158,7 +148,7 @@ def merge_scorer_outputs(spark: SparkSession, tables_dir: str, out_dir: str | No
     c_raw, s_raw, v_raw = _scorer_tables(stages)
     if out_dir:
         c_raw, s_raw, v_raw = (
-            _saved_or_run(spark, f"{out_dir}/scorer_{s}", lambda raw=raw: raw)
+            saved_or_built(spark, f"{out_dir}/scorer_{s}", lambda raw=raw: raw)
             for s, raw in zip(("C", "S", "V"), (c_raw, s_raw, v_raw))
         )
     merged = sc.merge_scorer_outputs(c_raw, s_raw, v_raw)
@@ -247,7 +237,7 @@ def run_readiness_scoring(
     for name in ("criticality", "specificity", "volatility"):
         run = scorers[name]
         if cache_dir:
-            outputs[name] = _saved_or_run(spark, f"{cache_dir}/{name}", lambda run=run: run(prepared))
+            outputs[name] = saved_or_built(spark, f"{cache_dir}/{name}", lambda run=run: run(prepared))
         else:
             outputs[name] = run(prepared)
     return sc.merge_scorer_outputs(outputs["criticality"], outputs["specificity"], outputs["volatility"])

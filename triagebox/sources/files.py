@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from triagebox.errors import ValidationError
 from triagebox.sources.export import EXPORT_COLUMNS, load_issue_export
+from triagebox.sources.storage import write_once
 
 # Options that make Spark's CSV reader keep quoted line breaks and doubled quotes as data.
 CSV_READ_OPTIONS = {
@@ -86,34 +87,46 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, order_by: list[str | Column] | None = None, fmt: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df``; with ``order_by`` the part files follow that order."""
+def write_table(df: DataFrame, path: str, order_by: list[str | Column] | None = None, fmt: str = "parquet") -> bool:
+    """Write ``df`` to the new folder ``path`` (Parquet, CSV or JSON lines); with ``order_by``
+    the part files follow that order. A folder holding a completed write is kept as it is
+    (a restarted run resumes); returns whether it wrote."""
     out = df.orderBy(*order_by) if order_by else df
-    if fmt == "csv":
-        writer = _csv_safe(out).write.mode("overwrite")
-        for key, value in CSV_WRITE_OPTIONS.items():
-            writer = writer.option(key, value)
-        writer.csv(path)
-    else:
-        out.write.mode("overwrite").parquet(path)
 
+    def write(target: str) -> None:
+        if fmt == "csv":
+            writer = _csv_safe(out).write.mode("errorifexists")
+            for key, value in CSV_WRITE_OPTIONS.items():
+                writer = writer.option(key, value)
+            writer.csv(target)
+        elif fmt == "json":
+            out.write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
+        else:
+            out.write.mode("errorifexists").parquet(target)
+
+    return write_once(df.sparkSession, path, write)
 
-def write_sets(df: DataFrame, path: str, set_col: str = "K", order_by: list[str] | None = None, fmt: str = "parquet") -> None:
+
+def write_sets(df: DataFrame, path: str, set_col: str = "K", order_by: list[str] | None = None, fmt: str = "parquet") -> bool:
     """Write one folder per selection (``K=50/``, ``K=100/`` ...) in one partitioned write
     (Parquet, CSV or JSON lines), each folder in ``order_by`` order."""
     keys = [set_col, *(order_by or [])]
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    if fmt == "csv":
-        writer = _csv_safe(out).write.mode("overwrite").partitionBy(set_col)
-        for key, value in CSV_WRITE_OPTIONS.items():
-            writer = writer.option(key, value)
-        writer.csv(path)
-    elif fmt == "json":
-        out.write.mode("overwrite").partitionBy(set_col).option("ignoreNullFields", "false").json(path)
-    else:
-        out.write.mode("overwrite").partitionBy(set_col).parquet(path)
-
-
-def write_report(df: DataFrame, path: str) -> None:
-    """Save a small report DataFrame as JSON lines, keeping NULL fields."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+    def write(target: str) -> None:
+        if fmt == "csv":
+            writer = _csv_safe(out).write.mode("errorifexists").partitionBy(set_col)
+            for key, value in CSV_WRITE_OPTIONS.items():
+                writer = writer.option(key, value)
+            writer.csv(target)
+        elif fmt == "json":
+            out.write.mode("errorifexists").partitionBy(set_col).option("ignoreNullFields", "false").json(target)
+        else:
+            out.write.mode("errorifexists").partitionBy(set_col).parquet(target)
+
+    return write_once(df.sparkSession, path, write)
+
+
+def write_report(df: DataFrame, path: str) -> bool:
+    """Save a small report DataFrame as JSON lines in one file, keeping NULL fields."""
+    return write_table(df.coalesce(1), path, fmt="json")

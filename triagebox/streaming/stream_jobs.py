@@ -18,10 +18,10 @@ from triagebox.operators.scores import attach_scores
 from triagebox.operators.text import DEFAULT_MIN_LEN, keep_min_length, with_text
 from triagebox.plans.gate_jobs import DEFAULT_CONFIG, GATED_COLUMNS
 from triagebox.plans.stages import Stages
-from triagebox.session import checkpoint_root
 from triagebox.sources.export import EXPORT_COLUMNS, load_issue_export
 from triagebox.sources.score_sheet import load_score_sheet
 from triagebox.sources.scorers import read_scorer_output
+from triagebox.sources.storage import attempt_path, completed_attempts, read_batches
 from triagebox.streaming.sources import run_append, run_batches, run_folder, stream_table
 
 
@@ -48,14 +48,15 @@ def stream_build_text(
 
 
 def _complete_counts(spark: SparkSession, aggregated: DataFrame, folder: str) -> DataFrame:
-    """Keep a streaming aggregate's full result in a table, replaced after every batch."""
-    result = f"{folder}/data"
+    """Save a streaming aggregate's full result after every batch (each batch attempt in a
+    folder of its own, nothing replaced) and return the latest one."""
+    results = f"{folder}/data"
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(attempt_path(results, batch_id))
 
-    run_batches(aggregated, folder, replace, mode="complete")
-    return spark.read.schema(aggregated.schema).parquet(result)
+    run_batches(aggregated, folder, save, mode="complete")
+    return read_batches(spark, results, aggregated.schema, latest_only=True)
 
 
 def stream_priority_counts(
@@ -124,33 +125,32 @@ def stream_readiness_gate(
 ) -> DataFrame:
     """Gate the top-K selections while score-sheet rows stream in.
 
-    Each batch is saved under its batch id (a re-run batch replaces its own rows), then the
-    gate is recomputed over all sheet rows consumed so far -- V2 thresholds need the whole
-    sheet -- and the written result is replaced. The selection is fixed once (at most the
-    largest K rows) and checkpointed, so batches do not re-rank the export.
+    Each batch's sheet rows are saved under its batch id, then the gate is recomputed over
+    all sheet rows consumed so far -- V2 thresholds need the whole sheet -- and saved as
+    that batch's result; the job returns the latest result. The selection (at most the
+    largest K rows) is fixed once, so batches do not re-rank the export.
     """
     stages = Stages(spark, tables_dir)
     cfg = stages.config(config_id)
     ks = normalize_ks(ks)
-    checkpoint_root(spark)
-    selection = stages.top(max(ks)).checkpoint(eager=True)
+    selection = stages.top(max(ks))
     folder = run_folder(spark, out_dir, "stream_readiness_gate")
-    consumed, result = f"{folder}/sheet", f"{folder}/gated"
+    consumed, results = f"{folder}/sheet", f"{folder}/gated"
     sheet_stream = load_score_sheet(stream_table(spark, tables_dir, "score_sheet", max_files_per_trigger))
     sheet_schema = sheet_stream.schema
-    gated_schema = None
 
-    def gate_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal gated_schema
-        batch.write.mode("overwrite").parquet(f"{consumed}/batch_id={batch_id}")
-        sheet = spark.read.schema(sheet_schema).parquet(consumed)
+    def gated_for(sheet: DataFrame) -> DataFrame:
         gated = g.gate_by_k(attach_scores(selection, sheet, max(ks)), cfg, g.thresholds_for(cfg, sheet), ks)
-        gated.select(*GATED_COLUMNS).write.mode("overwrite").parquet(result)
+        return gated.select(*GATED_COLUMNS)
+
+    def gate_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each attempt of a batch gets its own folders; readers take one completed attempt
+        # per batch, so a batch re-run after a failure neither repeats nor loses rows.
+        batch.write.mode("errorifexists").parquet(attempt_path(consumed, batch_id))
+        sheet = read_batches(spark, consumed, sheet_schema)
+        gated_for(sheet).write.mode("errorifexists").parquet(attempt_path(results, batch_id))
 
     run_batches(sheet_stream, folder, gate_batch)
-    if gated_schema is None:
-        gated_schema = (
-            "K bigint, rank_priority_only bigint, issue_key string, score_line_no bigint, C double, S double, "
-            "V double, gate_reasons array<string>, is_ready boolean"
-        )
-    return spark.read.schema(gated_schema).parquet(result)
+    if not completed_attempts(spark, results):
+        return gated_for(spark.createDataFrame([], sheet_schema))  # no sheet rows yet: all missing
+    return read_batches(spark, results, gated_for(spark.createDataFrame([], sheet_schema)).schema, latest_only=True)
