@@ -17,11 +17,13 @@ from triagebox.operators import gate as g
 from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks, rank_within_groups
 from triagebox.operators.quantiles import exact_quantiles_by_column
 from triagebox.operators.scores import attach_scores
+from triagebox.plans.baseline_jobs import rank_baseline_quarantined
 from triagebox.plans.score_jobs import merge_scorer_outputs
 from triagebox.plans.stages import Stages
+from triagebox.plans.text_jobs import build_text
 from triagebox.session import checkpoint_root
 from triagebox.sources.configs import QUANTILE_RULE, GateConfig, all_gate_configs
-from triagebox.sources.files import write_report, write_sets, write_table
+from triagebox.sources.files import write_report, write_sets
 
 DEFAULT_CONFIG = "q_decile"
 DEFAULT_ABSOLUTE_CONFIG = "abs_strict"
@@ -48,8 +50,10 @@ def gate_run(
     config_id: str = DEFAULT_CONFIG,
     ks=DEFAULT_KS,
     scores: DataFrame | None = None,
+    stages: Stages | None = None,
 ) -> GateRun:
-    stages = Stages(spark, tables_dir)
+    """Validate the config, fix the thresholds and plan the gated rows of every K."""
+    stages = stages or Stages(spark, tables_dir)
     cfg = stages.config(config_id)  # validates before any work
     ks = normalize_ks(ks)
     scores = stages.score_sheet if scores is None else scores
@@ -112,8 +116,8 @@ def _single_k_gate(spark, tables_dir, config_id, K, rule: str) -> DataFrame:
     stages = Stages(spark, tables_dir)
     cfg = stages.config(config_id)
     if cfg.effective_rule != rule:
-        raise ConfigError(f"config {config_id!r} uses rule {cfg.rule!r}, this job applies {rule}")
-    run = gate_run(spark, tables_dir, config_id, [K])
+        raise ConfigError(f"config {config_id!r} uses rule {cfg.effective_rule!r}, this job applies {rule}")
+    run = gate_run(spark, tables_dir, config_id, [K], stages=stages)
     return run.gated.select("rank_priority_only", "issue_key", "score_line_no", "gate_reasons", "is_ready")
 
 
@@ -345,12 +349,9 @@ def readiness_triage(
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
     scores = merged.select(F.col("issue_key"), F.col("c_line_no").alias("line_no"), "C", "S", "V")
-    run = gate_run(spark, tables_dir, config_id, ks, scores=scores)
+    run = gate_run(spark, tables_dir, config_id, ks, scores=scores, stages=stages)
     if out_dir:
-        from triagebox.plans.baseline_jobs import rank_baseline_quarantined
-        from triagebox.plans.text_jobs import build_text
-
         build_text(spark, tables_dir, min_len, out_dir=out_dir)
-        rank_baseline_quarantined(spark, tables_dir, out_dir=out_dir)
+        rank_baseline_quarantined(spark, tables_dir, min_len=min_len, out_dir=out_dir)
         _write_gate_outputs(spark, run, out_dir)
     return _summary(spark, run)

@@ -46,6 +46,7 @@ class Stages:
         self.tables_dir = tables_dir
         self.min_len = int(min_len)
         self._tops: dict[int, DataFrame] = {}
+        self._configs: dict = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -106,4 +107,8 @@ class Stages:
         return read_gate_configs(self.spark, self.tables_dir)
 
     def config(self, config_id: str, validate: bool = True):
-        return gate_config(self.gate_configs, config_id, validate)
+        """One gate configuration, fetched once per run (a single small row)."""
+        if config_id not in self._configs:
+            self._configs[config_id] = gate_config(self.gate_configs, config_id, validate=False)
+        cfg = self._configs[config_id]
+        return cfg.validated() if validate else cfg
