@@ -84,31 +84,33 @@ def ks_frame(spark: SparkSession, ks) -> DataFrame:
     return spark.createDataFrame([(k,) for k in normalize_ks(ks)], "K bigint")
 
 
+def per_k_sums(spark: SparkSession, ks, frames: list[DataFrame], columns: list[str]) -> DataFrame:
+    """Sum ``columns`` per K over several frames (each with K and a subset of the columns),
+    with a zero row for every requested K: one union and one small aggregation, no joins."""
+    def widen(df: DataFrame) -> DataFrame:
+        return df.select("K", *[(F.col(c) if c in df.columns else F.lit(0)).cast("bigint").alias(c) for c in columns])
+
+    union = widen(ks_frame(spark, ks))
+    for df in frames:
+        union = union.unionByName(widen(df))
+    return union.groupBy("K").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
+
+
+def deferred_rate(deferred: Column, baseline: Column) -> Column:
+    return F.when(baseline == 0, F.lit(0.0)).otherwise(deferred.cast("double") / baseline.cast("double"))
+
+
 def gate_summary(spark: SparkSession, ks, selection: DataFrame, gated_by_k: DataFrame) -> DataFrame:
     """Per K: baseline_count (before the score join), ready_count and deferred_count (after
     it) and deferred_rate = deferred / baseline, 0.0 for an empty set. Repeated score keys can
     push the rate above 1; that is reported as is."""
     ks = normalize_ks(ks)
-    base = (
-        expand_ks(selection.select("rank_priority_only"), ks)
-        .groupBy("K")
-        .agg(F.count(F.lit(1)).alias("baseline_count"))
-    )
-    verdicts = gated_by_k.groupBy("K").agg(
-        F.count_if(F.col("is_ready")).alias("ready_count"),
-        F.count_if(~F.col("is_ready")).alias("deferred_count"),
+    base = expand_ks(selection.select("rank_priority_only"), ks).select("K", F.lit(1).alias("baseline_count"))
+    verdicts = gated_by_k.select(
+        "K", F.col("is_ready").cast("int").alias("ready_count"), (~F.col("is_ready")).cast("int").alias("deferred_count")
     )
-    out = ks_frame(spark, ks).join(base, "K", "left").join(verdicts, "K", "left")
-    out = out.select(
-        "K",
-        F.coalesce("baseline_count", F.lit(0)).cast("bigint").alias("baseline_count"),
-        F.coalesce("ready_count", F.lit(0)).cast("bigint").alias("ready_count"),
-        F.coalesce("deferred_count", F.lit(0)).cast("bigint").alias("deferred_count"),
-    )
-    rate = F.when(F.col("baseline_count") == 0, F.lit(0.0)).otherwise(
-        F.col("deferred_count").cast("double") / F.col("baseline_count").cast("double")
-    )
-    return out.withColumn("deferred_rate", rate)
+    sums = per_k_sums(spark, ks, [base, verdicts], ["baseline_count", "ready_count", "deferred_count"])
+    return sums.withColumn("deferred_rate", deferred_rate(F.col("deferred_count"), F.col("baseline_count")))
 
 
 def reason_counts(gated_by_k: DataFrame) -> DataFrame:
@@ -135,23 +137,24 @@ def gate_report(
 ) -> DataFrame:
     """One row per K: rule, V2 thresholds and levels (NULL under V1), counts, rate and a map
     of reason counts (empty when nothing is deferred)."""
-    per_k = counts.groupBy("K").agg(
-        F.map_from_entries(F.collect_list(F.struct("reason", "n"))).alias("deferred_reason_counts")
-    )
     quant = cfg.is_quantile
-    empty = F.create_map().cast("map<string,bigint>")
-    return summary.join(per_k, "K", "left").select(
+    numbers = ["baseline_count", "ready_count", "deferred_count", "deferred_rate"]
+    rows = summary.select("K", *numbers, F.lit(None).cast("string").alias("reason"), F.lit(None).cast("bigint").alias("n"))
+    rows = rows.unionByName(counts.select("K", *[F.lit(None).alias(c) for c in numbers], "reason", "n"), allowMissingColumns=True)
+    entries = F.collect_list(F.when(F.col("reason").isNotNull(), F.struct("reason", "n")))
+    per_k = rows.groupBy("K").agg(
+        *[F.max(c).alias(c) for c in numbers],
+        F.map_from_entries(entries).cast("map<string,bigint>").alias("deferred_reason_counts"),
+    )
+    return per_k.select(
         "K",
         F.lit(cfg.effective_rule).alias("gate_rule"),
         _lit(thresholds.S_q if quant else None).alias("S_q"),
         _lit(thresholds.V_q if quant else None).alias("V_q"),
         _lit(cfg.S_min_quantile if quant else None).alias("S_min_quantile"),
         _lit(cfg.V_max_quantile if quant else None).alias("V_max_quantile"),
-        "baseline_count",
-        "ready_count",
-        "deferred_count",
-        "deferred_rate",
-        F.coalesce(F.col("deferred_reason_counts"), empty).alias("deferred_reason_counts"),
+        *numbers,
+        "deferred_reason_counts",
     )
 
 

@@ -229,64 +229,79 @@ def gate_rule_comparison(
     both = joined.withColumn("_a", _verdict(cfg_a, g.thresholds_for(cfg_a, sheet))).withColumn(
         "_b", _verdict(cfg_b, g.thresholds_for(cfg_b, sheet))
     )
-    per_k = expand_ks(both, ks).groupBy("K").agg(
-        F.count_if(F.col("_a") & F.col("_b")).alias("both_ready"),
-        F.count_if(F.col("_a") & ~F.col("_b")).alias("only_a_ready"),
-        F.count_if(~F.col("_a") & F.col("_b")).alias("only_b_ready"),
-        F.count_if(~F.col("_a") & ~F.col("_b")).alias("neither_ready"),
-    )
-    return g.ks_frame(spark, ks).join(per_k, "K", "left").select(
-        "K", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("both_ready", "only_a_ready", "only_b_ready", "neither_ready")]
+    cases = expand_ks(both, ks).select(
+        "K",
+        (F.col("_a") & F.col("_b")).cast("int").alias("both_ready"),
+        (F.col("_a") & ~F.col("_b")).cast("int").alias("only_a_ready"),
+        (~F.col("_a") & F.col("_b")).cast("int").alias("only_b_ready"),
+        (~F.col("_a") & ~F.col("_b")).cast("int").alias("neither_ready"),
     )
+    return g.per_k_sums(spark, ks, [cases], ["both_ready", "only_a_ready", "only_b_ready", "neither_ready"])
+
+
+SWEEP_SCHEMA = (
+    "config_id string, K bigint, status string, baseline_count bigint, ready_count bigint, "
+    "deferred_count bigint, deferred_rate double"
+)
 
 
 def gate_config_sweep(spark: SparkSession, tables_dir: str, ks=DEFAULT_KS) -> DataFrame:
     """Every stored gate config at once: one verdict column per usable config on one joined
-    selection, aggregated per K in a single pass; refused configs report status 'rejected'."""
+    selection, summed per K in a single pass; refused configs report status 'rejected'.
+
+    Config tables are small and do not grow with the data (``all_gate_configs`` checks it),
+    so one column per config keeps the whole sweep to one scan of the sheet.
+    """
     stages = Stages(spark, tables_dir)
     configs = all_gate_configs(stages.gate_configs)
+    if not configs:
+        return spark.createDataFrame([], SWEEP_SCHEMA)
     ks = normalize_ks(ks)
     sheet = stages.score_sheet
     usable = [c for c in configs if c.problem() is None]
-    quantile = [c for c in usable if c.is_quantile]
-    q = exact_quantiles_by_column(
-        sheet, {"S": sorted({c.S_min_quantile for c in quantile}), "V": sorted({c.V_max_quantile for c in quantile})}
-    )
-    s_q, v_q = q["S"], q["V"]
+    levels = {
+        "S": sorted({c.S_min_quantile for c in usable if c.is_quantile}),
+        "V": sorted({c.V_max_quantile for c in usable if c.is_quantile}),
+    }
+    q = exact_quantiles_by_column(sheet, levels)
+
+    def thresholds(c: GateConfig):
+        return g.Thresholds(q["S"][c.S_min_quantile], q["V"][c.V_max_quantile]) if c.is_quantile else None
+
     selection = stages.top(max(ks))
     joined = attach_scores(selection, sheet, max(ks))
-    verdicts = joined.select(
-        "rank_priority_only",
-        *[
-            _verdict(c, g.Thresholds(s_q[c.S_min_quantile], v_q[c.V_max_quantile]) if c.is_quantile else None).alias(f"_r{i}")
-            for i, c in enumerate(usable)
-        ],
+    verdicts = expand_ks(
+        joined.select("rank_priority_only", *[_verdict(c, thresholds(c)).alias(f"_r{i}") for i, c in enumerate(usable)]),
+        ks,
     )
-    per_k = expand_ks(verdicts, ks).groupBy("K").agg(
-        *[x for i in range(len(usable)) for x in (F.count_if(F.col(f"_r{i}")).alias(f"_ready{i}"), F.count_if(~F.col(f"_r{i}")).alias(f"_def{i}"))]
+    counted = verdicts.select(
+        "K",
+        *[F.col(f"_r{i}").cast("int").alias(f"_ready{i}") for i in range(len(usable))],
+        *[(~F.col(f"_r{i}")).cast("int").alias(f"_def{i}") for i in range(len(usable))],
     )
-    base = expand_ks(selection.select("rank_priority_only"), ks).groupBy("K").agg(F.count(F.lit(1)).alias("_base"))
-    wide = g.ks_frame(spark, ks).join(base, "K", "left").join(per_k, "K", "left")
-    entries = []
-    for c in configs:
-        if c.problem() is None:
+    base = expand_ks(selection.select("rank_priority_only"), ks).select("K", F.lit(1).alias("_base"))
+    columns = ["_base", *[f"_ready{i}" for i in range(len(usable))], *[f"_def{i}" for i in range(len(usable))]]
+    sums = g.per_k_sums(spark, ks, [base, counted], columns)
+
+    def entry(c: GateConfig):
+        if c in usable:
             i = usable.index(c)
-            base_n = F.coalesce(F.col("_base"), F.lit(0)).cast("bigint")
-            ready_n = F.coalesce(F.col(f"_ready{i}"), F.lit(0)).cast("bigint")
-            def_n = F.coalesce(F.col(f"_def{i}"), F.lit(0)).cast("bigint")
-            rate = F.when(base_n == 0, F.lit(0.0)).otherwise(def_n.cast("double") / base_n.cast("double"))
-            entries.append(F.struct(F.lit(c.config_id).alias("config_id"), F.lit("ok").alias("status"),
-                                    base_n.alias("baseline_count"), ready_n.alias("ready_count"),
-                                    def_n.alias("deferred_count"), rate.alias("deferred_rate")))
+            base_n, ready_n, def_n = F.col("_base"), F.col(f"_ready{i}"), F.col(f"_def{i}")
+            status, rate = F.lit("ok"), g.deferred_rate(def_n, base_n)
         else:
-            entries.append(F.struct(F.lit(c.config_id).alias("config_id"), F.lit("rejected").alias("status"),
-                                    F.lit(None).cast("bigint").alias("baseline_count"),
-                                    F.lit(None).cast("bigint").alias("ready_count"),
-                                    F.lit(None).cast("bigint").alias("deferred_count"),
-                                    F.lit(None).cast("double").alias("deferred_rate")))
-    if not entries:
-        return spark.createDataFrame([], "config_id string, K bigint, status string, baseline_count bigint, ready_count bigint, deferred_count bigint, deferred_rate double")
-    return wide.select("K", F.explode(F.array(*entries)).alias("_e")).select(
+            base_n = ready_n = def_n = F.lit(None).cast("bigint")
+            status, rate = F.lit("rejected"), F.lit(None).cast("double")
+        return F.struct(
+            F.lit(c.config_id).alias("config_id"),
+            status.alias("status"),
+            base_n.alias("baseline_count"),
+            ready_n.alias("ready_count"),
+            def_n.alias("deferred_count"),
+            rate.alias("deferred_rate"),
+        )
+
+    rows = sums.select("K", F.explode(F.array(*[entry(c) for c in configs])).alias("_e"))
+    return rows.select(
         "_e.config_id", "K", "_e.status", "_e.baseline_count", "_e.ready_count", "_e.deferred_count", "_e.deferred_rate"
     )
 
