@@ -58,13 +58,20 @@ def test_ordered_index_matches_python_sort(spark):
     assert [v for _, v in got] == sorted(values)
 
 
-def test_top_rows_beyond_bound_uses_full_index(spark, monkeypatch):
+@pytest.mark.parametrize("merge_rows,window_limit", [(10**6, "1000"), (1, "1000"), (1, "5")])
+def test_top_rows_paths_agree(spark, monkeypatch, merge_rows, window_limit):
+    """One-level top-k, the two-level tree and the distributed sort give the same rows."""
     import triagebox.operators.ordering as ordering
 
-    monkeypatch.setattr(ordering, "TOP_N_LIMIT", 5)
-    df = spark.range(0, 50).select((F.col("id") * 7 % 50).alias("v"))
-    out = sorted(r["pos"] for r in top_rows(df, [F.col("v")], 20, "pos").collect())
-    assert out == list(range(1, 21))
+    monkeypatch.setattr(ordering, "SINGLE_MERGE_ROWS", merge_rows)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", window_limit)
+    try:
+        df = spark.range(0, 500, 1, 23).select((F.col("id") * 7919 % 500).alias("v"), (F.col("id") % 3).alias("w"))
+        out = sorted((r["pos"], r["v"]) for r in top_rows(df, [F.col("w").desc(), F.col("v")], 20, "pos").collect())
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    expected = sorted(((w, v) for v, w in ((i * 7919 % 500, i % 3) for i in range(500))), key=lambda t: (-t[0], t[1]))[:20]
+    assert out == [(i + 1, v) for i, (_, v) in enumerate(expected)]
 
 
 def test_selection_sets_nest_and_ks_normalise(spark):

@@ -18,6 +18,8 @@ depend on how the input was split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ from triagebox.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-# Up to this many rows a top-n is taken with Spark's bounded top-k (each task keeps n rows,
-# one task merges them); beyond it the rows are positioned with ordered_index instead.
-TOP_N_LIMIT = 200_000
+# Largest selection a job broadcasts or materialises as a whole (rows, all columns).
+TOP_N_LIMIT = 50_000
+
+# Most rows a single task may merge when a top-n is taken in one level: every input task
+# sends its own first n rows to that task.
+SINGLE_MERGE_ROWS = 1_000_000
 
 
 def ordered_index(df: DataFrame, order: list[Column], index_col: str = "_pos") -> DataFrame:
@@ -56,14 +61,40 @@ def ordered_index(df: DataFrame, order: list[Column], index_col: str = "_pos") -
     )
 
 
+def _input_partitions(df: DataFrame) -> int | None:
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # no RDD view (Spark Connect): assume a large input
+        return None
+
+
 def top_rows(df: DataFrame, order: list[Column], n: int, position_col: str) -> DataFrame:
-    """The ``n`` first rows in ``order`` with their 1-based position (all rows if fewer)."""
+    """The ``n`` first rows in ``order`` with their 1-based position (all rows if fewer).
+
+    * Few input partitions: Spark's top-k (TakeOrderedAndProject): each task keeps its first
+      n rows and one task merges partitions x n rows.
+    * Many input partitions: a two-level tree. Tasks are grouped by input partition;
+      ``row_number() <= n`` per group lets every task keep its first n rows before the
+      shuffle, each group then keeps n, and the final merge sees groups x n rows -- about
+      sqrt(partitions) x n at each level instead of partitions x n in one task.
+    * n above the window group limit: a distributed sort (``ordered_index``).
+
+    The order must be total, so the rows chosen never depend on how the input is split.
+    """
+    n = int(n)
     if n <= 0:
         return df.limit(0).withColumn(position_col, F.lit(None).cast("bigint"))
-    if n <= TOP_N_LIMIT:
-        # TakeOrderedAndProject: a bounded heap per task, so no full shuffle of the table;
-        # numbering the at most n survivors in one task is then bounded by n.
+    partitions = _input_partitions(df)
+    window_limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if partitions is not None and partitions * n <= SINGLE_MERGE_ROWS:
         head = df.orderBy(*order).limit(n)
-        return head.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    indexed = ordered_index(df, order, "_top_pos")
-    return indexed.where(F.col("_top_pos") < n).withColumn(position_col, F.col("_top_pos") + 1).drop("_top_pos")
+    elif n <= window_limit:
+        groups = max(1, math.isqrt(partitions or 1_000_000))
+        tagged = df.withColumn("_grp", F.spark_partition_id() % F.lit(groups))
+        per_group = tagged.withColumn("_grank", F.row_number().over(Window.partitionBy("_grp").orderBy(*order)))
+        head = per_group.where(F.col("_grank") <= n).drop("_grp", "_grank").orderBy(*order).limit(n)
+    else:
+        indexed = ordered_index(df, order, "_top_pos")
+        return indexed.where(F.col("_top_pos") < n).withColumn(position_col, F.col("_top_pos") + 1).drop("_top_pos")
+    # At most n rows remain, so numbering them in one task is bounded by n.
+    return head.withColumn(position_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
