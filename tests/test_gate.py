@@ -107,3 +107,32 @@ def test_jobs_reject_bad_config_before_work(spark, workdir):
             gate_jobs.apply_readiness_gate(spark, folder, config_id=cid)
     sweep = {r["config_id"]: r["status"] for r in gate_jobs.gate_config_sweep(spark, folder, ks=[1]).collect()}
     assert sweep == {"v3": "rejected", "half": "rejected", "ok": "ok"}
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+_score = st.one_of(st.none(), st.sampled_from([0.0, 0.05, 0.1, 0.5, 0.9, 0.95, 1.0, 1.2]))
+
+
+@settings(max_examples=12, deadline=None)
+@given(scores=st.lists(st.tuples(_score, _score, _score), min_size=1, max_size=14), extra=st.integers(0, 6))
+def test_gate_laws_with_unique_keys(spark, scores, extra):
+    """Unique keys: ready + deferred = baseline per K, sets nest, verdicts ignore K."""
+    n = len(scores)
+    selection = spark.createDataFrame([(i + 1, f"T-{i + 1}") for i in range(n)], "rank_priority_only bigint, issue_key string")
+    sheet_rows = [(i + 1, f"T-{i + 1}", *v) for i, v in enumerate(scores)] + [(100 + j, f"X-{j}", 0.5, 0.5, 0.5) for j in range(extra)]
+    sheet = spark.createDataFrame(sheet_rows, "line_no bigint, issue_key string, C double, S double, V double")
+    ks = sorted({1, max(1, n // 2), n, n + 3})
+    for cfg in (V1, V2):
+        gated_df = g.gate_by_k(attach_scores(selection, sheet, max(ks)), cfg, g.thresholds_for(cfg, sheet), ks)
+        gated = gated_df.collect()
+        summary = {r["K"]: r for r in g.gate_summary(spark, ks, selection, gated_df).collect()}
+        for k in ks:
+            assert summary[k]["ready_count"] + summary[k]["deferred_count"] == summary[k]["baseline_count"] == min(k, n)
+        by_key = {}
+        for r in gated:
+            by_key.setdefault(r["issue_key"], set()).add((tuple(r["gate_reasons"]), r["is_ready"]))
+        assert all(len(v) == 1 for v in by_key.values())
+        sets = {k: {r["issue_key"] for r in gated if r["K"] == k} for k in ks}
+        assert all(sets[a] <= sets[b] for a, b in zip(ks, ks[1:]))

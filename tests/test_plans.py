@@ -6,7 +6,10 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+import pytest
+
 from triagebox.operators.baseline import rank_order, rank_top
+from triagebox.plans import catalog
 from triagebox.plans import gate_jobs, text_jobs
 from triagebox.plans.stages import Stages
 
@@ -49,3 +52,11 @@ def test_full_rank_is_range_partitioned(spark, sf001):
     plan = _plan(valid.orderBy(*rank_order()))
     assert "rangepartitioning" in plan
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", sorted(n for n in catalog.jobs() if not n.startswith("stream_") and n not in catalog.REFUSING_JOBS))
+def test_no_python_in_any_job_plan(spark, sf001, name):
+    plan = _plan(catalog.jobs()[name](spark, sf001))
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
+        assert python_node not in plan, f"{name} runs Python: {python_node}"
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
