@@ -29,7 +29,8 @@ def test_gate_plan_is_native_and_bounded(spark, sf001):
 
 
 def test_selection_is_a_bounded_top_k(spark, sf001):
-    plan = _plan(rank_top(Stages(spark, sf001).valid, 500))
+    stages = Stages(spark, sf001)
+    plan = _plan(rank_top(stages.valid, 500, stages.export_partitions))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan  # no full sort of the table for a top-K
 

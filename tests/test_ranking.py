@@ -67,7 +67,7 @@ def test_top_rows_paths_agree(spark, monkeypatch, merge_rows, window_limit):
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", window_limit)
     try:
         df = spark.range(0, 500, 1, 23).select((F.col("id") * 7919 % 500).alias("v"), (F.col("id") % 3).alias("w"))
-        out = sorted((r["pos"], r["v"]) for r in top_rows(df, [F.col("w").desc(), F.col("v")], 20, "pos").collect())
+        out = sorted((r["pos"], r["v"]) for r in top_rows(df, [F.col("w").desc(), F.col("v")], 20, "pos", 23).collect())
     finally:
         spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     expected = sorted(((w, v) for v, w in ((i * 7919 % 500, i % 3) for i in range(500))), key=lambda t: (-t[0], t[1]))[:20]

@@ -121,9 +121,12 @@ def rank_all(valid: DataFrame) -> DataFrame:
     return _project_baseline(indexed.withColumn("rank_priority_only", F.col("_pos") + 1))
 
 
-def rank_top(valid: DataFrame, n: int) -> DataFrame:
-    """The baseline rows ranked 1..n without ranking the rest of the table."""
-    return _project_baseline(top_rows(valid, rank_order(), int(n), "rank_priority_only"))
+def rank_top(valid: DataFrame, n: int, partitions: int | None = None) -> DataFrame:
+    """The baseline rows ranked 1..n without ranking the rest of the table.
+
+    ``partitions``: how many partitions ``valid`` is read as, when known (see ``top_rows``).
+    """
+    return _project_baseline(top_rows(valid, rank_order(), int(n), "rank_priority_only", partitions))
 
 
 def expand_ks(selection: DataFrame, ks, rank_col: str = "rank_priority_only") -> DataFrame:

@@ -61,14 +61,19 @@ def ordered_index(df: DataFrame, order: list[Column], index_col: str = "_pos") -
     )
 
 
-def _input_partitions(df: DataFrame) -> int | None:
+def scan_partitions(df: DataFrame) -> int | None:
+    """Partitions a plain scan (no shuffle in its plan) is read as: file splits only, no job.
+
+    None when the session has no RDD view (Spark Connect). Never call it on a plan with a
+    shuffle: under adaptive execution that would run the shuffle to count its partitions.
+    """
     try:
         return df.rdd.getNumPartitions()
-    except Exception:  # no RDD view (Spark Connect): assume a large input
+    except Exception:
         return None
 
 
-def top_rows(df: DataFrame, order: list[Column], n: int, position_col: str) -> DataFrame:
+def top_rows(df: DataFrame, order: list[Column], n: int, position_col: str, partitions: int | None = None) -> DataFrame:
     """The ``n`` first rows in ``order`` with their 1-based position (all rows if fewer).
 
     * Few input partitions: Spark's top-k (TakeOrderedAndProject): each task keeps its first
@@ -79,12 +84,13 @@ def top_rows(df: DataFrame, order: list[Column], n: int, position_col: str) -> D
       sqrt(partitions) x n at each level instead of partitions x n in one task.
     * n above the window group limit: a distributed sort (``ordered_index``).
 
-    The order must be total, so the rows chosen never depend on how the input is split.
+    ``partitions`` is how many partitions ``df`` is read as (see ``scan_partitions``); when
+    unknown the input is treated as large. The order must be total, so the rows chosen never
+    depend on how the input is split.
     """
     n = int(n)
     if n <= 0:
         return df.limit(0).withColumn(position_col, F.lit(None).cast("bigint"))
-    partitions = _input_partitions(df)
     window_limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if partitions is not None and partitions * n <= SINGLE_MERGE_ROWS:
         head = df.orderBy(*order).limit(n)
