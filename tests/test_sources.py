@@ -62,3 +62,24 @@ def test_report_keeps_null_fields(spark, workdir):
     write_report(spark.createDataFrame([(1, None)], "n bigint, S_q double"), out)
     lines = [line for f in os.listdir(out) if f.endswith(".json") for line in open(os.path.join(out, f))]
     assert json.loads(lines[0]) == {"n": 1, "S_q": None}
+
+
+def test_line_numbers_follow_file_order_across_files(spark, workdir):
+    folder = os.path.join(workdir, "parts")
+    os.makedirs(folder)
+    # The later file is the larger one, so the reader's own split order differs from path order.
+    _write(os.path.join(folder, "part-1.csv"), "".join(f"{i},A-{i},A,1,2,Bug,Open,Major,s{i},\n" for i in range(1, 4)))
+    _write(os.path.join(folder, "part-2.csv"), "".join(f"{i},A-{i},A,1,2,Bug,Open,Major,{'x' * 50},\n" for i in range(4, 30)))
+    rows = read_issue_export_csv(spark, folder).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == list(range(1, 30))
+    assert [r["issue_key"] for r in rows] == [f"A-{i}" for i in range(1, 30)]
+
+
+def test_score_table_csv(spark, workdir):
+    from triagebox.sources.files import read_score_table_csv
+
+    path = os.path.join(workdir, "scores.csv")
+    _write(path, "issue_key,C,S,V,reason_C\nA-1,0.5,7.341e-01,NaN,why\nA-2,bad,,0.2,NA\n")
+    rows = read_score_table_csv(spark, path).orderBy("line_no").collect()
+    assert [(r["line_no"], r["issue_key"], r["C"], r["S"], r["V"], r["reason_C"], r["reason_S"]) for r in rows] == [
+        (1, "A-1", 0.5, 0.7341, None, "why", None), (2, "A-2", None, None, 0.2, None, None)]

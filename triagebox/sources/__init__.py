@@ -5,6 +5,7 @@ from triagebox.sources.configs import GateConfig, gate_config, load_gate_configs
 from triagebox.sources.export import EXPORT_COLUMNS, load_issue_export, read_issue_export
 from triagebox.sources.files import (
     read_issue_export_csv,
+    read_score_table_csv,
     read_stage_table,
     write_report,
     write_sets,
@@ -31,6 +32,7 @@ __all__ = [
     "load_score_sheet",
     "read_issue_export",
     "read_issue_export_csv",
+    "read_score_table_csv",
     "read_score_sheet",
     "read_scorer_output",
     "read_stage_table",

@@ -58,13 +58,28 @@ def read_issue_export_csv(spark: SparkSession, path: str) -> DataFrame:
     overflow = raw.where(F.col(_OVERFLOW).isNotNull()).limit(1).count()
     if overflow:
         raise ValidationError(f"{path} has rows with more than {len(EXPORT_COLUMNS)} fields")
+    return load_issue_export(with_file_order(raw.drop(_OVERFLOW)))
+
+
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Add ``line_no``: 1-based position of each row in file order (files in path order).
+
+    Rows are marked with their file and scan sequence right at the read, before anything
+    can reorder them, then positioned by a distributed sort on (file, sequence).
+    """
     from triagebox.operators.ordering import ordered_index
 
-    marked = raw.drop(_OVERFLOW).withColumn("_file", F.input_file_name()).withColumn(
-        "_seq", F.monotonically_increasing_id()
-    )
-    numbered = ordered_index(marked, [F.col("_file"), F.col("_seq")], "line_no")
-    return load_issue_export(numbered.withColumn("line_no", F.col("line_no") + 1))
+    marked = df.withColumn("_file", F.input_file_name()).withColumn("_seq", F.monotonically_increasing_id())
+    numbered = ordered_index(marked, [F.col("_file"), F.col("_seq")], "_line")
+    return numbered.withColumn("line_no", F.col("_line") + 1).drop("_file", "_seq", "_line")
+
+
+def read_score_table_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a score table saved as CSV with a header (issue_key, C, S, V and optional
+    reasons), keeping file order as ``line_no`` and parsing scores by the number rule."""
+    from triagebox.sources.score_sheet import load_score_sheet
+
+    return load_score_sheet(with_file_order(read_stage_table(spark, path)))
 
 
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
