@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from triagebox.errors import SchemaError, ValidationError
 from triagebox.operators import audit
 from triagebox.operators import scores as sc
-from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks
+from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks, rank_top
 from triagebox.operators.profile import null_profile
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import require_columns
@@ -79,18 +79,21 @@ def attach_scores_left(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K)
     return joined.select("rank_priority_only", "issue_key", "score_line_no", "C", "S", "V")
 
 
-def duplicate_score_keys(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
-    """Keys repeated in the selection or anywhere in the sheet; empty means a strict join may run."""
-    stages = Stages(spark, tables_dir)
+def _duplicate_score_keys(stages: Stages, K: int) -> DataFrame:
     sel = sc.repeated_keys(_selection(stages, K)).select(F.lit("selection").alias("side"), "issue_key", "n")
     sheet = sc.repeated_keys(stages.score_sheet).select(F.lit("scores").alias("side"), "issue_key", "n")
     return sel.unionByName(sheet)
 
 
+def duplicate_score_keys(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
+    """Keys repeated in the selection or anywhere in the sheet; empty means a strict join may run."""
+    return _duplicate_score_keys(Stages(spark, tables_dir), K)
+
+
 def attach_scores_strict(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K, out_dir: str | None = None) -> DataFrame:
     """Attach the sheet to the top-K selection, insisting on a one-to-one, complete join."""
     stages = Stages(spark, tables_dir)
-    dups = duplicate_score_keys(spark, tables_dir, K).limit(1000).collect()
+    dups = _duplicate_score_keys(stages, K).limit(1000).collect()
     if dups:
         listed = ", ".join(f"{r['side']}:{r['issue_key']}x{r['n']}" for r in dups)
         raise ValidationError(f"strict score join refused, repeated keys: {listed}")
@@ -191,9 +194,14 @@ def distinct_scoring_classes(spark: SparkSession, tables_dir: str, K: int = DEFA
 
 
 def scoring_preflight(spark: SparkSession, tables_dir: str, prepared: DataFrame | None = None) -> DataFrame:
-    """(scorer, missing_column) for each column a scorer needs that the input lacks."""
+    """(scorer, missing_column) for each column a scorer needs that the input lacks.
+
+    Only column names are compared: the prepared input's plan is built but never run.
+    """
     if prepared is None:
-        prepared = prepare_scoring_input(spark, tables_dir)
+        stages = Stages(spark, tables_dir)
+        lazy_selection = rank_top(stages.valid, DEFAULT_K, stages.export_partitions)
+        prepared = sc.prepare_scoring_input(lazy_selection, DEFAULT_SYSTEM_LABEL, DEFAULT_SOURCE_LABEL)
     return _names_frame(spark, sc.missing_scorer_columns(prepared.columns), "scorer string, missing_column string")
 
 
