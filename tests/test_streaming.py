@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tables import EXPORT_SCHEMA, export_rows
 from triagebox.plans import export_jobs, text_jobs
 from triagebox.streaming import stream_jobs
@@ -86,20 +88,23 @@ def test_merge_streams_resume_and_match_batch(spark, workdir):
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
-def test_streaming_gate_resumes_and_matches_batch(spark, workdir):
+@pytest.mark.parametrize("config_id", ["q_decile", "abs"])
+def test_streaming_gate_resumes_and_matches_batch(spark, workdir, config_id):
     from tables import CONFIG_SCHEMA, SHEET_SCHEMA
     from triagebox.plans import gate_jobs
 
     tables, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
     export = export_rows([(f"G-{i}", ["Blocker", "Major"][i % 2], str(500 - i)) for i in range(30)])
     _write_parts(spark, tables, "issue_export", export, EXPORT_SCHEMA, 1)
-    configs = [("q_decile", "LOCKED_GATE_V2", None, None, None, 0.1, 0.9, None)]
+    configs = [("q_decile", "LOCKED_GATE_V2", None, None, None, 0.1, 0.9, None),
+               ("abs", "LOCKED_GATE_V1", 0.2, 0.3, 0.8, None, None, None)]
     _write_parts(spark, tables, "gate_configs", configs, CONFIG_SCHEMA, 1)
     sheet = [(i + 1, f"G-{i % 34}", f"0.{i % 9}", f"0.{(i * 7) % 10}", "bad" if i == 4 else f"0.{(i * 3) % 10}", None, None, None)
              for i in range(45)]
     _write_parts(spark, tables, "score_sheet", sheet[:20], SHEET_SCHEMA, 2)
-    stream_jobs.stream_readiness_gate(spark, tables, ks=[5, 10, 20], out_dir=out, max_files_per_trigger=1).collect()
+    run = dict(config_id=config_id, ks=[5, 10, 20], out_dir=out, max_files_per_trigger=1)
+    stream_jobs.stream_readiness_gate(spark, tables, **run).collect()
     _write_parts(spark, tables, "score_sheet", sheet[20:], SHEET_SCHEMA, 3)
-    final = stream_jobs.stream_readiness_gate(spark, tables, ks=[5, 10, 20], out_dir=out, max_files_per_trigger=1)
-    batch = gate_jobs.apply_readiness_gate(spark, tables, ks=[5, 10, 20])
+    final = stream_jobs.stream_readiness_gate(spark, tables, **run)
+    batch = gate_jobs.apply_readiness_gate(spark, tables, config_id=config_id, ks=[5, 10, 20])
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)

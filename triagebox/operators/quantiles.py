@@ -72,18 +72,27 @@ def _by_positions(values: DataFrame, levels) -> dict[float, float | None]:
     return {p: interpolate(at[lo], at[hi], h) for p, (h, lo, hi) in wanted.items()}
 
 
-def exact_quantiles_by_column(df: DataFrame, levels_by_column: dict[str, list[float]]) -> dict[str, dict[float, float | None]]:
-    """Exact quantiles of several numeric columns, each at its own levels, in one pass
-    when every column's histogram fits under ``HISTOGRAM_LIMIT``."""
+def value_histogram(df: DataFrame, columns) -> DataFrame:
+    """(c, v, n): rows per distinct non-missing value of each column, combined map-side."""
+    columns = list(columns)
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])).alias("_x")
+    ).select("_x.c", "_x.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
+    return long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+
+
+def quantiles_from_histogram(
+    histogram: DataFrame, levels_by_column: dict[str, list[float]], values: DataFrame | None = None
+) -> dict[str, dict[float, float | None]]:
+    """Exact quantiles from a (c, v, n) histogram whose rows may repeat a value (their
+    counts add up). A column with more than ``HISTOGRAM_LIMIT`` distinct values falls back to
+    distributed positions over ``values`` (the raw rows), which must then be given."""
     columns = [c for c, levels in levels_by_column.items() if levels]
     out = {c: {} for c in levels_by_column}
     if not columns:
         return out
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])).alias("_x")
-    ).select("_x.c", "_x.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
-    hist = long.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    rows = hist.limit(len(columns) * HISTOGRAM_LIMIT + 1).collect()
+    merged = histogram.where(F.col("c").isin(columns)).groupBy("c", "v").agg(F.sum("n").alias("n"))
+    rows = merged.limit(len(columns) * HISTOGRAM_LIMIT + 1).collect()
     per_column: dict[str, list[tuple[float, int]]] = {c: [] for c in columns}
     for r in rows:
         per_column[r["c"]].append((r["v"], r["n"]))
@@ -92,11 +101,22 @@ def exact_quantiles_by_column(df: DataFrame, levels_by_column: dict[str, list[fl
         if len(rows) <= len(columns) * HISTOGRAM_LIMIT and len(per_column[c]) <= HISTOGRAM_LIMIT:
             out[c] = _from_histogram(per_column[c], levels)
         else:
-            values = long.where(F.col("c") == c).select(F.col("v").alias("_v"))
-            out[c] = _by_positions(values, levels)
+            if values is None:
+                raise ValueError(f"column {c} has too many distinct values for its histogram; pass the raw values")
+            raw = values.select(F.col(c).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+            out[c] = _by_positions(raw, levels)
     return out
 
 
+def exact_quantiles_by_column(df: DataFrame, levels_by_column: dict[str, list[float]]) -> dict[str, dict[float, float | None]]:
+    """Exact quantiles of several numeric columns, each at its own levels, in one pass
+    when every column's histogram fits under ``HISTOGRAM_LIMIT``."""
+    columns = [c for c, levels in levels_by_column.items() if levels]
+    if not columns:
+        return {c: {} for c in levels_by_column}
+    return quantiles_from_histogram(value_histogram(df, columns), levels_by_column, df)
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, levels) -> dict[float, float | None]:
     """Exact quantiles of one numeric column at each level."""
     if not isinstance(value, str):

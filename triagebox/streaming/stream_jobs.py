@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from triagebox.operators import gate as g
 from triagebox.operators.baseline import DEFAULT_KS, normalize_ks
+from triagebox.operators.quantiles import quantiles_from_histogram, value_histogram
 from triagebox.operators.scores import attach_scores
 from triagebox.operators.text import DEFAULT_MIN_LEN, keep_min_length, with_text
 from triagebox.plans.gate_jobs import DEFAULT_CONFIG, GATED_COLUMNS
@@ -125,32 +126,54 @@ def stream_readiness_gate(
 ) -> DataFrame:
     """Gate the top-K selections while score-sheet rows stream in.
 
-    Each batch's sheet rows are saved under its batch id, then the gate is recomputed over
-    all sheet rows consumed so far -- V2 thresholds need the whole sheet -- and saved as
-    that batch's result; the job returns the latest result. The selection (at most the
-    largest K rows) is fixed once, so batches do not re-rank the export.
+    The selection (at most the largest K rows) is fixed once. Each micro-batch saves three
+    things under its batch id: its sheet rows, the rows whose key is selected (a semi-join
+    against the broadcast selection keys), and, for the quantile rule, its S and V value
+    histograms. The gate is then recomputed from the selected rows of all batches so far and
+    thresholds from the summed histograms -- V2 thresholds need the whole sheet, but only
+    through its value counts -- so a batch's work grows with the selection and the number of
+    distinct score values, not with the sheet. The raw rows are read again only if a
+    histogram grows past the exact-histogram limit. The job returns the latest result.
     """
     stages = Stages(spark, tables_dir)
     cfg = stages.config(config_id)
     ks = normalize_ks(ks)
     selection = stages.top(max(ks))
+    keys = F.broadcast(selection.select(F.col("issue_key").alias("_sel_key")).distinct())
     folder = run_folder(spark, out_dir, "stream_readiness_gate")
-    consumed, results = f"{folder}/sheet", f"{folder}/gated"
+    consumed, matched, histograms, results = (f"{folder}/{name}" for name in ("sheet", "matched", "histograms", "gated"))
     sheet_stream = load_score_sheet(stream_table(spark, tables_dir, "score_sheet", max_files_per_trigger))
     sheet_schema = sheet_stream.schema
-
-    def gated_for(sheet: DataFrame) -> DataFrame:
-        gated = g.gate_by_k(attach_scores(selection, sheet, max(ks)), cfg, g.thresholds_for(cfg, sheet), ks)
+    hist_schema = "c string, v double, n bigint"
+
+    def thresholds_so_far() -> g.Thresholds | None:
+        if not cfg.is_quantile:
+            return None
+        levels = {"S": [cfg.S_min_quantile], "V": [cfg.V_max_quantile]}
+        hist = read_batches(spark, histograms, hist_schema)
+        q = quantiles_from_histogram(hist, levels, values=read_batches(spark, consumed, sheet_schema))
+        return g.Thresholds(q["S"][cfg.S_min_quantile], q["V"][cfg.V_max_quantile])
+
+    def gated_for(selected_scores: DataFrame, thresholds) -> DataFrame:
+        gated = g.gate_by_k(attach_scores(selection, selected_scores, max(ks)), cfg, thresholds, ks)
         return gated.select(*GATED_COLUMNS)
 
     def gate_batch(batch: DataFrame, batch_id: int) -> None:
         # Each attempt of a batch gets its own folders; readers take one completed attempt
         # per batch, so a batch re-run after a failure neither repeats nor loses rows.
-        batch.write.mode("errorifexists").parquet(attempt_path(consumed, batch_id))
-        sheet = read_batches(spark, consumed, sheet_schema)
-        gated_for(sheet).write.mode("errorifexists").parquet(attempt_path(results, batch_id))
+        rows_path = attempt_path(consumed, batch_id)
+        batch.write.mode("errorifexists").parquet(rows_path)
+        saved = spark.read.schema(sheet_schema).parquet(rows_path)
+        selected = saved.join(keys, saved["issue_key"].eqNullSafe(keys["_sel_key"]), "left_semi")
+        selected.write.mode("errorifexists").parquet(attempt_path(matched, batch_id))
+        if cfg.is_quantile:
+            value_histogram(saved, ["S", "V"]).write.mode("errorifexists").parquet(attempt_path(histograms, batch_id))
+        selected_all = read_batches(spark, matched, sheet_schema)
+        gated_for(selected_all, thresholds_so_far()).write.mode("errorifexists").parquet(attempt_path(results, batch_id))
 
     run_batches(sheet_stream, folder, gate_batch)
     if not completed_attempts(spark, results):
-        return gated_for(spark.createDataFrame([], sheet_schema))  # no sheet rows yet: all missing
-    return read_batches(spark, results, gated_for(spark.createDataFrame([], sheet_schema)).schema, latest_only=True)
+        empty = spark.createDataFrame([], sheet_schema)
+        return gated_for(empty, g.thresholds_for(cfg, empty))  # no sheet rows yet: all missing
+    schema = gated_for(spark.createDataFrame([], sheet_schema), None if not cfg.is_quantile else g.Thresholds(None, None)).schema
+    return read_batches(spark, results, schema, latest_only=True)
