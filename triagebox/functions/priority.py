@@ -17,7 +17,9 @@ PRIORITY_ORDINALS: dict[str, int] = {
 
 def priority_ordinal(col: Column) -> Column:
     """Ordinal (BIGINT) of an exact, case-sensitive label; NULL for anything else."""
-    expr = None
-    for label, ordinal in PRIORITY_ORDINALS.items():
-        expr = (F if expr is None else expr).when(col == label, F.lit(ordinal).cast("bigint"))
-    return expr
+    labels = list(PRIORITY_ORDINALS.items())
+    first_label, first_ordinal = labels[0]
+    expr = F.when(col == first_label, F.lit(first_ordinal))
+    for label, ordinal in labels[1:]:
+        expr = expr.when(col == label, F.lit(ordinal))
+    return expr.cast("bigint")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from triagebox.operators.ordering import ordered_index
 
-# Most distinct values per column whose histogram may be brought to the driver.
+# Most distinct values per column whose histogram may be brought to the Spark driver.
 HISTOGRAM_LIMIT = 200_000
 
 

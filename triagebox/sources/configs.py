@@ -113,7 +113,7 @@ def gate_config(configs: DataFrame, config_id: str, validate: bool = True) -> Ga
 
 def all_gate_configs(configs: DataFrame, max_configs: int = 10_000) -> list[GateConfig]:
     """Every stored configuration, unvalidated. Config tables are small and do not grow with
-    the data; ``max_configs`` guards that assumption before anything reaches the driver."""
+    the data; ``max_configs`` guards that assumption before anything reaches the Spark driver."""
     rows = load_gate_configs(configs).limit(max_configs + 1).collect()
     if len(rows) > max_configs:
         raise ConfigError(f"more than {max_configs} gate configs; sweep them in batches")
