@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from triagebox.functions.numbers import parse_number
 from triagebox.functions.priority import priority_ordinal
 from triagebox.operators import profile as prof
+from triagebox.operators.ordering import top_rows
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import EXPORT_COLUMNS
 from triagebox.sources.files import write_report, write_table
@@ -25,7 +26,8 @@ def load_issue_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def preview_export(spark: SparkSession, tables_dir: str, n: int = 50, out_dir: str | None = None) -> DataFrame:
     """The first ``n`` lines in file order, without internal_id and description."""
-    preview = Stages(spark, tables_dir).export.orderBy("line_no").limit(int(n)).select(*PREVIEW_COLUMNS)
+    stages = Stages(spark, tables_dir)
+    preview = top_rows(stages.export, [F.col("line_no")], int(n), "_pos", stages.export_partitions).select(*PREVIEW_COLUMNS)
     if out_dir:
         write_table(preview, f"{out_dir}/preview", order_by=["line_no"], fmt="csv")
     return preview

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagebox.operators.ordering import top_rows
 from triagebox.operators.text import DEFAULT_MIN_LEN, filter_counts, length_histogram, length_stats_from_histogram
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import EXPORT_COLUMNS
@@ -40,15 +41,14 @@ def describe_text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return length_stats_from_histogram(hist)
 
 
-def _shortest(processed_all: DataFrame, n: int) -> DataFrame:
+def _shortest(stages: Stages, n: int) -> DataFrame:
     order = [F.col("text_len").asc(), F.col("line_no").asc()]
-    head = processed_all.orderBy(*order).limit(n)
-    return head.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return top_rows(stages.processed_all, order, n, "pos", stages.export_partitions)
 
 
 def shortest_texts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` shortest texts of all export rows, ties by line number."""
-    head = _shortest(Stages(spark, tables_dir).processed_all, n)
+    head = _shortest(Stages(spark, tables_dir), n)
     return head.select("pos", "line_no", "issue_key", "priority", "issue_type", "status", "text_len", "text")
 
 
@@ -72,8 +72,8 @@ def text_report(
 ) -> DataFrame:
     """One row: filter counts, text_len statistics before the filter, and the five shortest
     texts of all rows (not only removed ones), ties by line number."""
-    processed_all = Stages(spark, tables_dir, min_len).processed_all
-    hist = length_histogram(processed_all)
+    stages = Stages(spark, tables_dir, min_len)
+    hist = length_histogram(stages.processed_all)
     stats = length_stats_from_histogram(hist).select(
         F.col("count").alias("rows_before"),
         F.col("count").alias("len_count"),
@@ -88,7 +88,7 @@ def text_report(
     kept = hist.agg(
         F.coalesce(F.sum(F.when(F.col("text_len") >= int(min_len), F.col("_cnt"))), F.lit(0)).cast("bigint").alias("rows_after")
     )
-    shortest = _shortest(processed_all, 5).agg(
+    shortest = _shortest(stages, 5).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("pos", *SHORTEST_FIELDS))),
             lambda s: F.struct(*[s[f].alias(f) for f in SHORTEST_FIELDS]),
