@@ -53,3 +53,20 @@ def test_command_line_runs_a_job(spark, sf001, workdir):
     rows = sorted(_json_lines(result), key=lambda r: r["K"])
     assert [r["K"] for r in rows] == [50, 100]
     assert main(["rank_baseline", sf001]) == 2  # the shipped export holds unmapped priorities
+
+
+def test_storage_fallbacks_without_jvm_view(spark, workdir, monkeypatch):
+    """The DataFrame-reader fallbacks answer like the file-system calls."""
+    from triagebox.sources import storage
+
+    path = os.path.join(workdir, "t")
+    spark.range(3).write.parquet(os.path.join(path, "batch_id=0", "attempt=a1"))
+    spark.range(3).write.parquet(os.path.join(path, "batch_id=1", "attempt=a2"))
+    with_jvm = (storage.exists(spark, path), storage.is_complete(spark, f"{path}/batch_id=0/attempt=a1"),
+                sorted(storage.children(spark, path)), storage.completed_attempts(spark, path))
+    monkeypatch.setattr(storage, "_filesystem", lambda spark, p: None)
+    without = (storage.exists(spark, path), storage.is_complete(spark, f"{path}/batch_id=0/attempt=a1"),
+               sorted(storage.children(spark, path)), storage.completed_attempts(spark, path))
+    assert with_jvm == without
+    assert without[2] == ["batch_id=0", "batch_id=1"] and len(without[3]) == 2
+    assert not storage.exists(spark, os.path.join(workdir, "missing"))

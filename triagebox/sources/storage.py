@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from triagebox.errors import TriageError
 
@@ -24,23 +25,56 @@ class IncompleteOutputError(TriageError):
 
 
 def _filesystem(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+    """Hadoop FileSystem and Path for ``path``; None in sessions without a JVM view (Spark
+    Connect), where the DataFrame-reader fallbacks below are used instead."""
+    try:
+        jvm = spark._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+    except Exception:
+        return None
+
+
+def _readable(spark: SparkSession, path: str, recursive: bool) -> bool:
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    try:
+        reader.load(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _filesystem(spark, path)
+    handle = _filesystem(spark, path)
+    if handle is None:
+        return _readable(spark, path, recursive=True)
+    fs, jpath = handle
     return bool(fs.exists(jpath))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
+    marker = f"{path.rstrip('/')}/{SUCCESS}"
+    if _filesystem(spark, marker) is None:
+        return _readable(spark, marker, recursive=False)
+    return exists(spark, marker)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it does not exist)."""
-    fs, jpath = _filesystem(spark, path)
+    handle = _filesystem(spark, path)
+    if handle is None:
+        if not _readable(spark, path, recursive=True):
+            return []
+        base = path.rstrip("/") + "/"
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+        names = set()
+        for row in files.collect():
+            rest = row["path"].split(base, 1)[-1]
+            names.add(rest.split("/", 1)[0])
+        return sorted(names)
+    fs, jpath = handle
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
