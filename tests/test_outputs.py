@@ -70,3 +70,20 @@ def test_storage_fallbacks_without_jvm_view(spark, workdir, monkeypatch):
     assert with_jvm == without
     assert without[2] == ["batch_id=0", "batch_id=1"] and len(without[3]) == 2
     assert not storage.exists(spark, os.path.join(workdir, "missing"))
+
+
+def test_written_baseline_files_follow_rank_order(spark, sf001, workdir):
+    from triagebox.plans import baseline_jobs
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep several ranges
+    try:
+        baseline_jobs.rank_baseline_quarantined(spark, sf001, out_dir=workdir)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = os.path.join(workdir, "baseline")
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    ranks = []
+    for name in parts:
+        ranks += [r[0] for r in spark.read.parquet(os.path.join(folder, name)).select("rank_priority_only").collect()]
+    assert len(parts) > 1
+    assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) > 1000
