@@ -20,8 +20,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("*", shuffle_partitions=8, app_name="triagebox-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="triagebox-test-ckpt-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="triagebox-test-ckpt-"))
     yield session
 
 

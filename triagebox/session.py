@@ -31,22 +31,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder where jobs save intermediate tables, from ``spark.checkpoint.dir``.
 
     On a cluster it must be set (to a folder every executor can reach). Only a local-mode
     session without the setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running triage jobs")
-        root = tempfile.mkdtemp(prefix="triagebox-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if current:
+        return configured or current
+    if configured:
+        context.setCheckpointDir(configured)
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running triage jobs")
+    root = tempfile.mkdtemp(prefix="triagebox-ckpt-")
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
