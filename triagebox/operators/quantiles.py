@@ -65,8 +65,14 @@ def _by_positions(values: DataFrame, levels) -> dict[float, float | None]:
         return {p: None for p in levels}
     wanted = _positions(n, levels)
     positions = sorted({i for _, lo, hi in wanted.values() for i in (lo, hi)})
+    # The row id breaks ties so a value held by a large share of the rows is still split
+    # across range partitions; tied rows carry the same value, so their order is immaterial.
+    spread = values.withColumn("_tie", F.monotonically_increasing_id())
     picked = (
-        ordered_index(values, [F.col("_v")], "_pos").where(F.col("_pos").isin(positions)).select("_pos", "_v").collect()
+        ordered_index(spread, [F.col("_v"), F.col("_tie")], "_pos")
+        .where(F.col("_pos").isin(positions))
+        .select("_pos", "_v")
+        .collect()
     )
     at = {r["_pos"]: r["_v"] for r in picked}
     return {p: interpolate(at[lo], at[hi], h) for p, (h, lo, hi) in wanted.items()}
