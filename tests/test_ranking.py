@@ -105,7 +105,9 @@ def test_rank_within_groups_beyond_window_limit(spark):
     """Above the window group limit the distributed path must give the same ranks."""
     rows = [(f"K-{i % 23}", ["Major", "Minor"][i % 2], str(300 - i % 50), ["HOT", "HOT", "X", None][i % 4]) for i in range(200)]
     df = _issues(spark, rows).repartition(5)
-    small = {(r["line_no"], r["group_rank"]) for r in rank_within_groups(df, "project", 40).collect()}
+    small = {(r["line_no"], r["group_rank"]) for r in rank_within_groups(df, "project", 40, partitions=5).collect()}
+    salted = {(r["line_no"], r["group_rank"]) for r in rank_within_groups(df, "project", 40, partitions=None).collect()}
+    assert salted == small
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
     try:
         large = {(r["line_no"], r["group_rank"]) for r in rank_within_groups(df, "project", 40).collect()}

@@ -8,13 +8,15 @@ the input was split.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagebox.errors import ValidationError
 from triagebox.functions.numbers import parse_number
 from triagebox.functions.priority import priority_ordinal
-from triagebox.operators.ordering import ordered_index, top_rows
+from triagebox.operators.ordering import SINGLE_MERGE_ROWS, ordered_index, top_rows
 
 DEFAULT_KS: tuple[int, ...] = (50, 100, 250, 500)
 
@@ -145,20 +147,35 @@ def expand_ks(selection: DataFrame, ks, rank_col: str = "rank_priority_only") ->
 WINDOW_GROUP_LIMIT = 1000
 
 
-def rank_within_groups(valid: DataFrame, group_col: str, n: int, rank_col: str = "group_rank") -> DataFrame:
+def rank_within_groups(
+    valid: DataFrame, group_col: str, n: int, rank_col: str = "group_rank", partitions: int | None = None
+) -> DataFrame:
     """Rows ranked 1..n inside each group, in baseline order.
 
     For n up to the window group limit, filtering ``row_number() <= n`` lets Spark keep only n
     rows per group in every task before the shuffle, so a hot group ships at most n rows per
-    task. Beyond it, rows are positioned in one distributed sort on (group, rank order),
-    which splits a hot group across many tasks, and each group's rank is its position minus
-    the group's first position.
+    task. When the input has many partitions (``partitions`` unknown counts as many), a hot
+    group's reducer would still receive n rows from every task, so rows are first ranked
+    within (group, task group) -- task groups of about sqrt(partitions) input partitions --
+    and only those survivors are ranked within the group. Beyond the window group limit,
+    rows are positioned in one distributed sort on (group, rank order), which splits a hot
+    group across many tasks, and each group's rank is its position minus the group's first.
     """
     n = int(n)
     limit = int(valid.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_GROUP_LIMIT)))
     if n <= limit:
+        source = valid
+        if partitions is None or partitions * n > SINGLE_MERGE_ROWS:
+            salt = F.spark_partition_id() % F.lit(max(1, math.isqrt(partitions or 1_000_000)))
+            first = Window.partitionBy(group_col, "_salt").orderBy(*rank_order())
+            source = (
+                valid.withColumn("_salt", salt)
+                .withColumn("_r1", F.row_number().over(first))
+                .where(F.col("_r1") <= F.lit(n))
+                .drop("_salt", "_r1")
+            )
         w = Window.partitionBy(group_col).orderBy(*rank_order())
-        return valid.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= F.lit(n))
+        return source.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= F.lit(n))
     indexed = ordered_index(valid, [F.col(group_col).asc_nulls_first(), *rank_order()], "_gpos")
     starts = indexed.groupBy(group_col).agg(F.min("_gpos").alias("_gstart")).withColumnRenamed(group_col, "_g")
     joined = indexed.join(starts, indexed[group_col].eqNullSafe(starts["_g"]))

@@ -320,7 +320,7 @@ def triage_per_project(spark: SparkSession, tables_dir: str, config_id: str = DE
     thresholds = g.thresholds_for(cfg, sheet)
     checkpoint_root(spark)
     selection = (
-        rank_within_groups(stages.valid, "project", max(ks), "group_rank")
+        rank_within_groups(stages.valid, "project", max(ks), "group_rank", stages.export_partitions)
         .select("project", "group_rank", "issue_key")
         .checkpoint(eager=True)
     )
