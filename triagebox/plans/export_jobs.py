@@ -10,6 +10,7 @@ from triagebox.functions.priority import priority_ordinal
 from triagebox.operators import profile as prof
 from triagebox.operators.ordering import top_rows
 from triagebox.plans.stages import Stages
+from triagebox.session import checkpoint_root
 from triagebox.sources.export import EXPORT_COLUMNS
 from triagebox.sources.files import write_report, write_table
 
@@ -86,17 +87,44 @@ def _measure(df: DataFrame, measure: str, item, n) -> DataFrame:
 
 def profile_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Schema report as (measure, item, n) rows: row count, missing per column, priority and
-    project frequencies, the ten most frequent issue types and statuses, key uniqueness."""
+    project frequencies, the ten most frequent issue types and statuses, key uniqueness.
+
+    Counts, missing values and the four frequency tables come from one aggregation with
+    grouping sets over narrow columns (a missing flag per text column, never the text
+    itself); only the distinct-key count needs a second pass. Both results are small (one
+    row per distinct value) and saved once, so the report's branches do not each rescan the
+    export.
+    """
     export = Stages(spark, tables_dir).export
-    missing = prof.null_profile(export, EXPORT_COLUMNS)
-    uniq = prof.key_uniqueness(export, "issue_key")
+    checkpoint_root(spark)
+    valued = ("priority", "project", "issue_type", "status")
+    flags = export.select(*valued, *[F.col(c).isNull().cast("int").alias(f"_m_{c}") for c in EXPORT_COLUMNS])
+    grouped = flags.groupingSets([[c] for c in valued] + [[]], *valued).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(f"_m_{c}").alias(f"_m_{c}") for c in EXPORT_COLUMNS],
+        *[F.grouping(c).alias(f"_g_{c}") for c in valued],
+    ).checkpoint(eager=True)
+    total = grouped.where(sum(F.col(f"_g_{c}") for c in valued) == len(valued))
+    missing = total.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"_m_{c}").alias("m")) for c in EXPORT_COLUMNS])).alias("_x")
+    )
+
+    def frequencies(column: str) -> DataFrame:
+        return grouped.where((F.col(f"_g_{column}") == 0) & F.col(column).isNotNull()).select(
+            F.col(column), F.col("_n").alias("n")
+        )
+
+    def top10(column: str) -> DataFrame:
+        return frequencies(column).orderBy(F.col("n").desc(), F.col(column).asc()).limit(10)
+
+    uniq = prof.key_uniqueness(export, "issue_key").checkpoint(eager=True)
     parts = [
-        _measure(uniq, "rows", F.lit(None), F.col("rows")),
-        _measure(missing, "missing", F.col("column_name"), F.col("missing")),
-        _measure(prof.value_counts(export, "priority"), "priority", F.col("priority"), F.col("n")),
-        _measure(prof.value_counts(export, "project"), "project", F.col("project"), F.col("n")),
-        _measure(prof.top_values(export, "issue_type"), "issue_type_top10", F.col("issue_type"), F.col("n")),
-        _measure(prof.top_values(export, "status"), "status_top10", F.col("status"), F.col("n")),
+        _measure(total, "rows", F.lit(None), F.col("_n")),
+        _measure(missing, "missing", F.col("_x.c"), F.col("_x.m")),
+        _measure(frequencies("priority"), "priority", F.col("priority"), F.col("n")),
+        _measure(frequencies("project"), "project", F.col("project"), F.col("n")),
+        _measure(top10("issue_type"), "issue_type_top10", F.col("issue_type"), F.col("n")),
+        _measure(top10("status"), "status_top10", F.col("status"), F.col("n")),
         _measure(uniq, "unique_issue_keys", F.lit(None), F.col("unique_issue_keys")),
         _measure(uniq, "duplicate_issue_keys", F.lit(None), F.col("duplicate_issue_keys")),
     ]
