@@ -43,8 +43,9 @@ def length_histogram(processed: DataFrame, *group_cols: str) -> DataFrame:
     return processed.groupBy(*group_cols, "text_len").agg(F.count(F.lit(1)).alias("_cnt"))
 
 
-def length_stats_from_histogram(hist: DataFrame, *group_cols: str) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max of text_len.
+def length_stats_from_histogram(hist: DataFrame, *group_cols: str, min_len: int | None = None) -> DataFrame:
+    """count, mean, sample std, min, interpolated quartiles and max of text_len, and with
+    ``min_len`` also ``kept``, the rows at least that long -- all in one aggregation.
 
     Works on the histogram, so every buffer is bounded by the number of distinct lengths.
     The variance is computed exactly in decimal arithmetic before the final division.
@@ -55,7 +56,12 @@ def length_stats_from_histogram(hist: DataFrame, *group_cols: str) -> DataFrame:
     sx = F.sum(c * x)
     sxx = F.sum(c * x * x)
     var = (n * sxx - sx * sx).cast("double") / (n * (n - F.lit(1))).cast("double")
+    kept = []
+    if min_len is not None:
+        long_enough = F.when(F.col("text_len") >= F.lit(int(min_len)), F.col("_cnt")).otherwise(F.lit(0))
+        kept = [F.sum(long_enough).cast("bigint").alias("kept")]
     return hist.groupBy(*group_cols).agg(
+        *kept,
         n.cast("bigint").alias("count"),
         (sx.cast("double") / n.cast("double")).alias("mean"),
         F.when(n > 1, F.sqrt(var)).alias("std"),

@@ -74,7 +74,8 @@ def text_report(
     texts of all rows (not only removed ones), ties by line number."""
     stages = Stages(spark, tables_dir, min_len)
     hist = length_histogram(stages.processed_all)
-    stats = length_stats_from_histogram(hist).select(
+    stats = length_stats_from_histogram(hist, min_len=min_len).select(
+        F.col("kept").alias("rows_after"),
         F.col("count").alias("rows_before"),
         F.col("count").alias("len_count"),
         F.col("mean").alias("len_mean"),
@@ -85,16 +86,13 @@ def text_report(
         F.col("p75").alias("len_p75"),
         F.col("max").alias("len_max"),
     )
-    kept = hist.agg(
-        F.coalesce(F.sum(F.when(F.col("text_len") >= int(min_len), F.col("_cnt"))), F.lit(0)).cast("bigint").alias("rows_after")
-    )
     shortest = _shortest(stages, 5).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("pos", *SHORTEST_FIELDS))),
             lambda s: F.struct(*[s[f].alias(f) for f in SHORTEST_FIELDS]),
         ).alias("shortest5")
     )
-    row = combine_single_rows(stats, kept, shortest)
+    row = combine_single_rows(stats, shortest)
     report = row.select(
         F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
         F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
