@@ -64,7 +64,7 @@ def test_storage_fallbacks_without_jvm_view(spark, workdir, monkeypatch):
     spark.range(3).write.parquet(os.path.join(path, "batch_id=1", "attempt=a2"))
     with_jvm = (storage.exists(spark, path), storage.is_complete(spark, f"{path}/batch_id=0/attempt=a1"),
                 sorted(storage.children(spark, path)), storage.completed_attempts(spark, path))
-    monkeypatch.setattr(storage, "_filesystem", lambda spark, p: None)
+    monkeypatch.setattr(storage, "hadoop_filesystem", lambda spark, p: None)
     without = (storage.exists(spark, path), storage.is_complete(spark, f"{path}/batch_id=0/attempt=a1"),
                sorted(storage.children(spark, path)), storage.completed_attempts(spark, path))
     assert with_jvm == without

@@ -108,3 +108,15 @@ def test_streaming_gate_resumes_and_matches_batch(spark, workdir, config_id):
     final = stream_jobs.stream_readiness_gate(spark, tables, **run)
     batch = gate_jobs.apply_readiness_gate(spark, tables, config_id=config_id, ks=[5, 10, 20])
     assert sorted(map(tuple, final.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_single_file_detection_without_jvm_view(spark, sf001, workdir, monkeypatch):
+    from triagebox.sources.tables import table_path
+    from triagebox.streaming import sources
+
+    folder_table = os.path.join(workdir, "t.parquet")
+    spark.range(3).coalesce(1).write.parquet(folder_table)
+    with_jvm = (sources._is_single_file(spark, table_path(sf001, "issue_export")), sources._is_single_file(spark, folder_table))
+    monkeypatch.setattr(sources, "hadoop_filesystem", lambda spark, p: None)
+    without = (sources._is_single_file(spark, table_path(sf001, "issue_export")), sources._is_single_file(spark, folder_table))
+    assert with_jvm == without == (True, False)

@@ -24,7 +24,7 @@ class IncompleteOutputError(TriageError):
     """An output folder exists but its write never completed."""
 
 
-def _filesystem(spark: SparkSession, path: str):
+def hadoop_filesystem(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path for ``path``; None in sessions without a JVM view (Spark
     Connect), where the DataFrame-reader fallbacks below are used instead."""
     try:
@@ -47,7 +47,7 @@ def _readable(spark: SparkSession, path: str, recursive: bool) -> bool:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    handle = _filesystem(spark, path)
+    handle = hadoop_filesystem(spark, path)
     if handle is None:
         return _readable(spark, path, recursive=True)
     fs, jpath = handle
@@ -56,14 +56,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     marker = f"{path.rstrip('/')}/{SUCCESS}"
-    if _filesystem(spark, marker) is None:
+    if hadoop_filesystem(spark, marker) is None:
         return _readable(spark, marker, recursive=False)
     return exists(spark, marker)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty when it does not exist)."""
-    handle = _filesystem(spark, path)
+    handle = hadoop_filesystem(spark, path)
     if handle is None:
         if not _readable(spark, path, recursive=True):
             return []

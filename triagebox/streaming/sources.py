@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from triagebox.session import scratch_path
+from triagebox.sources.storage import hadoop_filesystem
 from triagebox.sources.tables import table_path
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one file rather than a folder of part files."""
-    try:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        return fs.getFileStatus(jpath).isFile()
-    except Exception:
-        return False
+    handle = hadoop_filesystem(spark, path)
+    if handle is not None:
+        fs, jpath = handle
+        return bool(fs.getFileStatus(jpath).isFile())
+    # Without a JVM view: a file lists as itself, a folder as the part files inside it.
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(listed) == 1 and listed[0]["path"].rstrip("/").endswith("/" + name)
 
 
 def stream_table(
