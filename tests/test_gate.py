@@ -135,3 +135,19 @@ def test_gate_laws_with_unique_keys(spark, scores, extra):
         assert all(len(v) == 1 for v in by_key.values())
         sets = {k: {r["issue_key"] for r in gated if r["K"] == k} for k in ks}
         assert all(sets[a] <= sets[b] for a, b in zip(ks, ks[1:]))
+
+
+def test_single_rule_jobs_refuse_the_other_rule(spark, sf001):
+    with pytest.raises(ConfigError):
+        gate_jobs.gate_absolute_rule(spark, sf001, config_id="q_decile")
+    with pytest.raises(ConfigError):
+        gate_jobs.gate_quantile_rule(spark, sf001, config_id="abs_strict")
+    # A NULL rule means the absolute rule, with its default thresholds.
+    assert gate_jobs.gate_absolute_rule(spark, sf001, config_id="default").count() > 0
+
+
+def test_reports_carry_thresholds_only_for_the_quantile_rule(spark, sf001):
+    v2 = gate_jobs.gate_report(spark, sf001, config_id="q_decile", ks=[50]).collect()[0]
+    v1 = gate_jobs.gate_report(spark, sf001, config_id="abs_strict", ks=[50]).collect()[0]
+    assert v2["gate_rule"] == "LOCKED_GATE_V2" and v2["S_q"] is not None and v2["S_min_quantile"] == 0.1
+    assert v1["gate_rule"] == "LOCKED_GATE_V1" and v1["S_q"] is None and v1["V_max_quantile"] is None
