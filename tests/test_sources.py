@@ -83,3 +83,18 @@ def test_score_table_csv(spark, workdir):
     rows = read_score_table_csv(spark, path).orderBy("line_no").collect()
     assert [(r["line_no"], r["issue_key"], r["C"], r["S"], r["V"], r["reason_C"], r["reason_S"]) for r in rows] == [
         (1, "A-1", 0.5, 0.7341, None, "why", None), (2, "A-2", None, None, 0.2, None, None)]
+
+
+def test_csv_export_converted_once_then_used_by_jobs(spark, workdir):
+    from triagebox.plans import export_jobs, text_jobs
+    from triagebox.sources.tables import table_path
+
+    path = os.path.join(workdir, "export.csv")
+    _write(path, MESSY + '5,AB-5,AB,108,109,Bug,Open,NA,"a summary that is clearly longer than thirty characters",\n')
+    tables = os.path.join(workdir, "tables")
+    assert write_table(read_issue_export_csv(spark, path), table_path(tables, "issue_export"), order_by=["line_no"])
+    counts = text_jobs.text_filter_counts(spark, tables).collect()[0]
+    assert (counts["rows_before"], counts["rows_after"], counts["removed_short_text"]) == (5, 1, 4)
+    assert dict(export_jobs.priority_counts(spark, tables).collect()) == {"Major": 2, "Minor": 1, "Trivial": 1}
+    # A second conversion into the same folder keeps the completed table instead of replacing it.
+    assert not write_table(read_issue_export_csv(spark, path), table_path(tables, "issue_export"))
