@@ -7,16 +7,10 @@ import tempfile
 
 import pytest
 
+from tables import data_root
 from triagebox.session import local_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("*", shuffle_partitions=8, app_name="triagebox-tests")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 EXPORT_SCHEMA = (
     "line_no bigint, internal_id string, issue_key string, project string, created_ts string, updated_ts string, "
     "issue_type string, status string, priority string, summary string, description string"
@@ -16,6 +18,13 @@ CONFIG_SCHEMA = (
 LONG = "an issue summary long enough to pass the length filter"
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def export_rows(specs):
     """Export rows from (key, priority, created_ts[, project]) tuples, in file order."""
     rows = []

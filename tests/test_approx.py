@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
+from tables import data_root
 from triagebox.plans import approx_jobs, export_jobs, gate_jobs, text_jobs
 from triagebox.plans.stages import Stages
 from triagebox.operators.quantiles import exact_quantiles
@@ -37,10 +42,12 @@ def test_text_length_quantile_ranks(spark, sf001):
         assert sum(1 for x in lengths if x <= r["value"]) >= (r["p"] - 0.01) * n
 
 
-def test_gate_thresholds_within_band(spark, sf001):
-    sheet = Stages(spark, sf001).score_sheet
-    exact = {r["config_id"]: r for r in gate_jobs.gate_thresholds(spark, sf001).collect()}
-    for r in approx_jobs.approx_gate_thresholds(spark, sf001).collect():
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_gate_thresholds_within_band(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    sheet = Stages(spark, folder).score_sheet
+    exact = {r["config_id"]: r for r in gate_jobs.gate_thresholds(spark, folder).collect()}
+    for r in approx_jobs.approx_gate_thresholds(spark, folder).collect():
         for col, level in (("S", r["S_min_quantile"]), ("V", r["V_max_quantile"])):
             lo = exact_quantiles(sheet, col, [max(0.0, level - 0.005)])[max(0.0, level - 0.005)]
             hi = exact_quantiles(sheet, col, [min(1.0, level + 0.005)])[min(1.0, level + 0.005)]

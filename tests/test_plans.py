@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from triagebox.operators.baseline import rank_order, rank_top
+from triagebox.operators.scores import attach_scores
 from triagebox.plans import catalog
 from triagebox.plans import gate_jobs, text_jobs
 from triagebox.plans.stages import Stages
@@ -24,8 +25,20 @@ def _plan(df) -> str:
 def test_gate_plan_is_native_and_bounded(spark, sf001):
     plan = _plan(gate_jobs.apply_readiness_gate(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan and "BuildLeft" in plan  # the bounded selection is broadcast
-    assert "SortMergeJoin" not in plan
+
+
+def test_score_table_stays_where_it_lies(spark, sf001):
+    """Without automatic broadcasts, as for a large table, only score rows of selected issues move."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stages = Stages(spark, sf001)
+        plan = attach_scores(stages.top(50), stages.score_sheet, 50)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    semi = next(line for line in plan.splitlines() if "LeftSemi" in line)
+    assert "BroadcastHashJoin" in semi and "BuildRight" in semi
+    below = plan[plan.index(semi) :].splitlines()
+    assert any("FileScan parquet" in line for line in below) and not any("Exchange" in line for line in below)
 
 
 def test_selection_is_a_bounded_top_k(spark, sf001):

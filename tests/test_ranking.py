@@ -58,12 +58,9 @@ def test_ordered_index_matches_python_sort(spark):
     assert [v for _, v in got] == sorted(values)
 
 
-@pytest.mark.parametrize("merge_rows,window_limit", [(10**6, "1000"), (1, "1000"), (1, "5")])
-def test_top_rows_paths_agree(spark, monkeypatch, merge_rows, window_limit):
-    """One-level top-k, the two-level tree and the distributed sort give the same rows."""
-    import triagebox.operators.ordering as ordering
-
-    monkeypatch.setattr(ordering, "SINGLE_MERGE_ROWS", merge_rows)
+@pytest.mark.parametrize("window_limit", ["1000", "5"])
+def test_top_rows_paths_agree(spark, window_limit):
+    """The two-level tree and the distributed sort give the same rows."""
     spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", window_limit)
     try:
         df = spark.range(0, 500, 1, 23).select((F.col("id") * 7919 % 500).alias("v"), (F.col("id") % 3).alias("w"))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import diff, duckdb_rows, spark_rows
-from conftest import data_root
+from tables import data_root
 from triagebox.plans import catalog
 
 JOBS = catalog.jobs()

@@ -20,7 +20,8 @@ from pyspark.sql import SparkSession
 
 from triagebox.errors import TriageError
 from triagebox.plans import catalog
-from triagebox.sources.files import write_table
+from triagebox.sources.files import read_issue_export_csv, write_table
+from triagebox.sources.tables import table_path
 
 
 def _parse_params(items: list[str]) -> dict:
@@ -34,7 +35,28 @@ def _parse_params(items: list[str]) -> dict:
     return params
 
 
+def import_export(argv: list[str]) -> int:
+    """Convert a tracker's CSV export to the table the jobs read."""
+    parser = argparse.ArgumentParser(prog="triagebox import_export", description=import_export.__doc__)
+    parser.add_argument("csv", help="CSV file or folder of CSV files, without a header")
+    parser.add_argument("tables_dir", help="folder to hold the input tables")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("triagebox-import").getOrCreate()
+    try:
+        issues = read_issue_export_csv(spark, args.csv)
+        if not write_table(issues, table_path(args.tables_dir, "issue_export"), order_by=["line_no"]):
+            print(f"{args.tables_dir} already holds an export; kept as it is", file=sys.stderr)
+            return 2
+    except TriageError as exc:
+        print(f"import refused: {exc}", file=sys.stderr)
+        return 2
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["import_export"]:
+        return import_export(argv[1:])
     jobs = catalog.jobs()
     parser = argparse.ArgumentParser(prog="triagebox", description="Run one issue-triage job.")
     parser.add_argument("job", choices=sorted(jobs))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from triagebox.errors import ValidationError
 from triagebox.functions.numbers import parse_number
 from triagebox.functions.priority import priority_ordinal
-from triagebox.operators.ordering import SINGLE_MERGE_ROWS, ordered_index, top_rows
+from triagebox.operators.ordering import ordered_index, top_rows
 
 DEFAULT_KS: tuple[int, ...] = (50, 100, 250, 500)
 
@@ -36,8 +36,8 @@ BASELINE_COLUMNS: tuple[str, ...] = (
 )
 
 RANK_ORDER_DESCRIPTION = {
-    "primary": "priority (Blocker > Critical > Major > Minor > Trivial)",
-    "tie_breakers": ["created_ts (older first)", "issue_key (asc)", "line_no (asc)"],
+    "primary": "priority, most urgent first: Blocker down to Trivial",
+    "tie_breakers": ["earliest creation time", "issue key in alphabetical order", "position in the export"],
 }
 
 
@@ -106,7 +106,7 @@ def require_rankable(annotated: DataFrame) -> None:
         F.count_if(F.col("priority").isNotNull() & F.col("priority_ordinal").isNull()).alias("unknown"),
     ).first()
     if bad["missing_priority"] or bad["bad_created"] or bad["unknown"]:
-        counts = {r["priority"]: r["n"] for r in unknown_priorities(annotated).limit(1000).collect()}
+        counts = {r["priority"]: r["n"] for r in unknown_priorities(annotated).collect()}
         raise ValidationError(
             f"unknown priority values {counts}; {bad['missing_priority']} kept rows lack a priority; "
             f"{bad['bad_created']} kept rows have a missing or non-numeric created_ts"
@@ -119,7 +119,8 @@ def _project_baseline(df: DataFrame) -> DataFrame:
 
 def rank_all(valid: DataFrame) -> DataFrame:
     """Every valid row with ``rank_priority_only`` 1..n, computed by a distributed sort."""
-    indexed = ordered_index(valid, rank_order(), "_pos")
+    needed = [c for c in BASELINE_COLUMNS if c != "rank_priority_only"]
+    indexed = ordered_index(valid.select(*needed, "created_num"), rank_order(), "_pos")
     return _project_baseline(indexed.withColumn("rank_priority_only", F.col("_pos") + 1))
 
 
@@ -154,8 +155,7 @@ def rank_within_groups(
 
     For n up to the window group limit, filtering ``row_number() <= n`` lets Spark keep only n
     rows per group in every task before the shuffle, so a hot group ships at most n rows per
-    task. When the input has many partitions (``partitions`` unknown counts as many), a hot
-    group's reducer would still receive n rows from every task, so rows are first ranked
+    task. A hot group's reducer would still receive n rows from every task, so rows are first ranked
     within (group, task group) -- task groups of about sqrt(partitions) input partitions --
     and only those survivors are ranked within the group. Beyond the window group limit,
     rows are positioned in one distributed sort on (group, rank order), which splits a hot
@@ -164,16 +164,14 @@ def rank_within_groups(
     n = int(n)
     limit = int(valid.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_GROUP_LIMIT)))
     if n <= limit:
-        source = valid
-        if partitions is None or partitions * n > SINGLE_MERGE_ROWS:
-            salt = F.spark_partition_id() % F.lit(max(1, math.isqrt(partitions or 1_000_000)))
-            first = Window.partitionBy(group_col, "_salt").orderBy(*rank_order())
-            source = (
-                valid.withColumn("_salt", salt)
-                .withColumn("_r1", F.row_number().over(first))
-                .where(F.col("_r1") <= F.lit(n))
-                .drop("_salt", "_r1")
-            )
+        salt = F.spark_partition_id() % F.lit(max(1, math.isqrt(partitions or 1_000_000)))
+        first = Window.partitionBy(group_col, "_salt").orderBy(*rank_order())
+        source = (
+            valid.withColumn("_salt", salt)
+            .withColumn("_r1", F.row_number().over(first))
+            .where(F.col("_r1") <= F.lit(n))
+            .drop("_salt", "_r1")
+        )
         w = Window.partitionBy(group_col).orderBy(*rank_order())
         return source.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= F.lit(n))
     indexed = ordered_index(valid, [F.col(group_col).asc_nulls_first(), *rank_order()], "_gpos")

@@ -27,13 +27,6 @@ from triagebox.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-# Largest selection a job broadcasts or materialises as a whole (rows, all columns).
-TOP_N_LIMIT = 50_000
-
-# Most rows a single task may merge when a top-n is taken in one level: every input task
-# sends its own first n rows to that task.
-SINGLE_MERGE_ROWS = 1_000_000
-
 
 def ordered_index(df: DataFrame, order: list[Column], index_col: str = "_pos") -> DataFrame:
     """Add ``index_col``: the 0-based position of each row in ``order`` (distributed)."""
@@ -76,9 +69,7 @@ def scan_partitions(df: DataFrame) -> int | None:
 def top_rows(df: DataFrame, order: list[Column], n: int, position_col: str, partitions: int | None = None) -> DataFrame:
     """The ``n`` first rows in ``order`` with their 1-based position (all rows if fewer).
 
-    * Few input partitions: Spark's top-k (TakeOrderedAndProject): each task keeps its first
-      n rows and one task merges partitions x n rows.
-    * Many input partitions: a two-level tree. Tasks are grouped by input partition;
+    * A two-level tree: tasks are grouped by input partition;
       ``row_number() <= n`` per group lets every task keep its first n rows before the
       shuffle, each group then keeps n, and the final merge sees groups x n rows -- about
       sqrt(partitions) x n at each level instead of partitions x n in one task.
@@ -92,9 +83,7 @@ def top_rows(df: DataFrame, order: list[Column], n: int, position_col: str, part
     if n <= 0:
         return df.limit(0).withColumn(position_col, F.lit(None).cast("bigint"))
     window_limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if partitions is not None and partitions * n <= SINGLE_MERGE_ROWS:
-        head = df.orderBy(*order).limit(n)
-    elif n <= window_limit:
+    if n <= window_limit:
         groups = max(1, math.isqrt(partitions or 1_000_000))
         tagged = df.withColumn("_grp", F.spark_partition_id() % F.lit(groups))
         per_group = tagged.withColumn("_grank", F.row_number().over(Window.partitionBy("_grp").orderBy(*order)))

@@ -1,8 +1,7 @@
 """Attaching, merging and reconciling readiness scores.
 
 Key matching is exact text, and a missing key matches a missing key (``<=>``). A selection
-is bounded by its largest K, so it is the side that gets broadcast: the score table is then
-streamed once with no shuffle, whatever its size or key skew.
+is bounded by its largest K, so its keys are broadcast to cut the score table where it lies.
 """
 
 from __future__ import annotations
@@ -10,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triagebox.operators.ordering import TOP_N_LIMIT
 from triagebox.sources.score_sheet import REASON_COLUMNS
 from triagebox.sources.scorers import read_scorer_output
 
+# Most selected issue keys sent to every task: some tens of bytes each.
+BROADCAST_KEYS = 100_000
+
 # Columns each scorer needs in its input (exact names).
 SCORER_REQUIREMENTS: dict[str, tuple[str, ...]] = {
     "criticality": ("system", "class"),
@@ -34,10 +35,10 @@ def attach_scores(
     """Left join of a selection with a score table on ``issue_key`` (NULL matches NULL).
 
     A key on m score rows gives m rows; a selection row with no match appears once with NULL
-    scores and NULL ``score_line_no``. ``selection_rows_bound`` is a proven upper bound of
-    the selection's size (such as its largest K): under ``TOP_N_LIMIT`` the selection is
-    broadcast and the score table streamed; otherwise both sides are shuffled and adaptive
-    execution picks the join at run time.
+    scores and NULL ``score_line_no``. The score table is first cut to the selection's keys where
+    it lies, so only the few matching rows are shuffled for the join. ``selection_rows_bound``
+    is a proven upper bound of the selection's size (such as its largest K): keys of more than
+    ``BROADCAST_KEYS`` rows are not forced into a broadcast, and Spark sizes that step itself.
     """
     right = scores.select(
         F.col("issue_key").alias("_score_key"),
@@ -47,11 +48,11 @@ def attach_scores(
         "V",
         *extra_score_columns,
     )
-    cond = F.col("_score_key").eqNullSafe(F.col("issue_key"))
-    if selection_rows_bound is not None and selection_rows_bound <= TOP_N_LIMIT:
-        joined = right.join(F.broadcast(selection), cond, "right_outer")
-    else:
-        joined = selection.join(right, cond, "left_outer")
+    keys = selection.select(F.col("issue_key").alias("_selected"))
+    if selection_rows_bound is not None and selection_rows_bound <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    right = right.join(keys, F.col("_score_key").eqNullSafe(F.col("_selected")), "left_semi")
+    joined = selection.join(right, F.col("_score_key").eqNullSafe(F.col("issue_key")), "left_outer")
     return joined.select(*selection.columns, "score_line_no", "C", "S", "V", *extra_score_columns)
 
 
@@ -68,7 +69,8 @@ def merge_scorer_outputs(c_raw: DataFrame, s_raw: DataFrame, v_raw: DataFrame) -
     """Inner join of the three scorer outputs on ``req_id`` (NULL matches NULL).
 
     A key absent from any output is dropped and repeated keys multiply, as in any inner
-    join. Adaptive execution splits a skewed key's partitions across tasks.
+    join. Both joins share one key, and Spark only splits a hot key of such a pair across tasks when
+    ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on, as in ``session.DEFAULT_CONF``.
     """
     c = read_scorer_output(c_raw, "C", "c_line_no").withColumnRenamed("key", "issue_key")
     s = read_scorer_output(s_raw, "S", "s_line_no").withColumnRenamed("key", "_s_key")

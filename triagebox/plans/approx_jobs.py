@@ -5,7 +5,7 @@ Each job states the error it guarantees; none of them drops or samples rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagebox.plans.stages import Stages
@@ -60,25 +60,34 @@ def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_gate_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """S_q and V_q of every complete quantile config from sketches, in one aggregation."""
+    """S_q and V_q of every complete quantile config from sketches, interpolated between neighbouring ranks."""
     stages = Stages(spark, tables_dir)
     configs = [c for c in all_gate_configs(stages.gate_configs) if c.rule == QUANTILE_RULE and c.problem() is None]
     schema = "config_id string, S_min_quantile double, V_max_quantile double, S_q double, V_q double"
     if not configs:
         return spark.createDataFrame([], schema)
-    s_levels = [c.S_min_quantile for c in configs]
-    v_levels = [c.V_max_quantile for c in configs]
-    row = stages.score_sheet.agg(
-        F.percentile_approx("S", s_levels, PERCENTILE_ACCURACY).alias("_s"),
-        F.percentile_approx("V", v_levels, PERCENTILE_ACCURACY).alias("_v"),
-    )
+    sizes = stages.score_sheet.agg(F.count("S").alias("S"), F.count("V").alias("V")).first()
+    levels = {"S": [c.S_min_quantile for c in configs], "V": [c.V_max_quantile for c in configs]}
+
+    def ranks(score: str) -> list[float]:
+        """The levels at which the sketch gives the two values around each quantile."""
+        n = max(1, sizes[score])
+        below = [int((n - 1) * p) for p in levels[score]]
+        return [(min(k, n - 1) + 0.5) / n for low in below for k in (low, low + 1)]
+
+    row = stages.score_sheet.agg(*(F.percentile_approx(s, ranks(s), PERCENTILE_ACCURACY).alias(s) for s in levels))
+
+    def quantile(score: str, i: int) -> Column:
+        low, high = F.col(score)[2 * i], F.col(score)[2 * i + 1]
+        return low + (high - low) * F.lit((max(1, sizes[score]) - 1) * levels[score][i] % 1.0)
+
     entries = [
         F.struct(
             F.lit(c.config_id).alias("config_id"),
             F.lit(c.S_min_quantile).cast("double").alias("S_min_quantile"),
             F.lit(c.V_max_quantile).cast("double").alias("V_max_quantile"),
-            F.col("_s")[i].alias("S_q"),
-            F.col("_v")[i].alias("V_q"),
+            quantile("S", i).alias("S_q"),
+            quantile("V", i).alias("V_q"),
         )
         for i, c in enumerate(configs)
     ]

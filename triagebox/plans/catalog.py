@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import DataFrame
 
 from triagebox.plans import approx_jobs, baseline_jobs, export_jobs, gate_jobs, score_jobs, text_jobs
@@ -30,7 +32,7 @@ def jobs() -> dict:
     for module in _MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            code = getattr(fn, "__code__", None)
+            code = getattr(inspect.unwrap(fn), "__code__", None) if callable(fn) else None
             if name.startswith("_") or code is None or getattr(fn, "__module__", None) != module.__name__:
                 continue
             returns = getattr(fn, "__annotations__", {}).get("return")

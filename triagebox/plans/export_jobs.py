@@ -13,10 +13,12 @@ from triagebox.plans.stages import Stages
 from triagebox.session import checkpoint_root
 from triagebox.sources.export import EXPORT_COLUMNS
 from triagebox.sources.files import write_report, write_table
+from triagebox.sources.runs import records_settings
 
 PREVIEW_COLUMNS = ("line_no", "issue_key", "project", "created_ts", "updated_ts", "issue_type", "status", "priority", "summary")
 
 
+@records_settings
 def load_issue_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The export with its fixed schema, missing tokens as NULL, every line kept."""
     export = Stages(spark, tables_dir).export
@@ -25,6 +27,7 @@ def load_issue_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     return export
 
 
+@records_settings
 def preview_export(spark: SparkSession, tables_dir: str, n: int = 50, out_dir: str | None = None) -> DataFrame:
     """The first ``n`` lines in file order, without internal_id and description."""
     stages = Stages(spark, tables_dir)
@@ -85,6 +88,7 @@ def _measure(df: DataFrame, measure: str, item, n) -> DataFrame:
     return df.select(F.lit(measure).alias("measure"), item.cast("string").alias("item"), n.cast("bigint").alias("n"))
 
 
+@records_settings
 def profile_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Schema report as (measure, item, n) rows: row count, missing per column, priority and
     project frequencies, the ten most frequent issue types and statuses, key uniqueness.
@@ -104,7 +108,9 @@ def profile_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         *[F.sum(f"_m_{c}").alias(f"_m_{c}") for c in EXPORT_COLUMNS],
         *[F.grouping(c).alias(f"_g_{c}") for c in valued],
     ).checkpoint(eager=True)
-    total = grouped.where(sum(F.col(f"_g_{c}") for c in valued) == len(valued))
+    whole = grouped.where(sum(F.col(f"_g_{c}") for c in valued) == len(valued))
+    # Adding up the one row of the whole table gives zeros for an empty export.
+    total = whole.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", *(f"_m_{c}" for c in EXPORT_COLUMNS))])
     missing = total.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"_m_{c}").alias("m")) for c in EXPORT_COLUMNS])).alias("_x")
     )

@@ -24,6 +24,7 @@ from triagebox.plans.text_jobs import build_text
 from triagebox.session import checkpoint_root
 from triagebox.sources.configs import QUANTILE_RULE, GateConfig, all_gate_configs
 from triagebox.sources.files import write_report, write_sets
+from triagebox.sources.runs import records_settings
 
 DEFAULT_CONFIG = "q_decile"
 DEFAULT_ABSOLUTE_CONFIG = "abs_strict"
@@ -78,6 +79,7 @@ def gate_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@records_settings
 def apply_readiness_gate(
     spark: SparkSession,
     tables_dir: str,
@@ -135,6 +137,7 @@ def gate_quantile_rule(
     return _single_k_gate(spark, tables_dir, config_id, K, QUANTILE_RULE)
 
 
+@records_settings
 def deferred_issues(
     spark: SparkSession, tables_dir: str, config_id: str = DEFAULT_CONFIG, ks=DEFAULT_KS, out_dir: str | None = None
 ) -> DataFrame:
@@ -146,6 +149,7 @@ def deferred_issues(
     return deferred
 
 
+@records_settings
 def ready_issues(
     spark: SparkSession, tables_dir: str, config_id: str = DEFAULT_CONFIG, ks=DEFAULT_KS, out_dir: str | None = None
 ) -> DataFrame:
@@ -189,6 +193,7 @@ def deferral_reason_sets(spark: SparkSession, tables_dir: str, config_id: str =
     return g.reason_sets(gate_run(spark, tables_dir, config_id, ks).gated)
 
 
+@records_settings
 def gate_report(
     spark: SparkSession, tables_dir: str, config_id: str = DEFAULT_CONFIG, ks=DEFAULT_KS, out_dir: str | None = None
 ) -> DataFrame:
@@ -340,6 +345,7 @@ def triage_per_project(spark: SparkSession, tables_dir: str, config_id: str = DE
     )
 
 
+@records_settings
 def readiness_triage(
     spark: SparkSession,
     tables_dir: str,

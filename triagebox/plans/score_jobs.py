@@ -16,6 +16,7 @@ from triagebox.operators.profile import null_profile
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import require_columns
 from triagebox.sources.files import write_table
+from triagebox.sources.runs import records_settings
 from triagebox.sources.storage import saved_or_built
 from triagebox.sources.score_sheet import REASON_COLUMNS
 from triagebox.sources.scorers import SCORER_TABLES, resolve_score_column
@@ -26,6 +27,7 @@ DEFAULT_SYSTEM_LABEL = "tracker"
 DEFAULT_SOURCE_LABEL = "tracker_export"
 
 
+@records_settings
 def load_score_sheet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The score sheet with C, S, V parsed by the number rule and missing tokens as NULL."""
     sheet = Stages(spark, tables_dir).score_sheet
@@ -90,20 +92,21 @@ def duplicate_score_keys(spark: SparkSession, tables_dir: str, K: int = DEFAULT_
     return _duplicate_score_keys(Stages(spark, tables_dir), K)
 
 
+@records_settings
 def attach_scores_strict(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K, out_dir: str | None = None) -> DataFrame:
     """Attach the sheet to the top-K selection, insisting on a one-to-one, complete join."""
     stages = Stages(spark, tables_dir)
-    dups = _duplicate_score_keys(stages, K).limit(1000).collect()
-    if dups:
-        listed = ", ".join(f"{r['side']}:{r['issue_key']}x{r['n']}" for r in dups)
-        raise ValidationError(f"strict score join refused, repeated keys: {listed}")
-    selection = _selection(stages, K)
-    joined = sc.attach_scores(selection, stages.score_sheet, K, REASON_COLUMNS)
-    # The selection holds at most K rows, so listing every incomplete key is bounded by K.
-    incomplete = joined.where(sc.any_score_missing()).orderBy("rank_priority_only").select("issue_key").collect()
+    repeated = _duplicate_score_keys(stages, K).orderBy("side", "issue_key").collect()
+    joined = sc.attach_scores(_selection(stages, K), stages.score_sheet, K, REASON_COLUMNS)
+    incomplete = joined.where(sc.any_score_missing()).select("rank_priority_only", "issue_key").distinct()
+    incomplete = [r["issue_key"] for r in incomplete.orderBy("rank_priority_only").collect()]
+    faults = []
+    if repeated:
+        faults.append("repeated keys: " + ", ".join(f"{r['side']}:{r['issue_key']}x{r['n']}" for r in repeated))
     if incomplete:
-        keys = [r["issue_key"] for r in incomplete]
-        raise ValidationError(f"{len(keys)} selected issues lack a C, S or V score: {keys}")
+        faults.append(f"{len(incomplete)} selected issues lack a C, S or V score: {incomplete}")
+    if faults:
+        raise ValidationError("strict score join refused, " + "; ".join(faults))
     annotated = sc.strict_annotation(joined, F.lit(f"baseline_topk_{int(K)}"))
     if out_dir:
         write_table(annotated, f"{out_dir}/annotated_topk_{int(K)}", order_by=["rank_priority_only"])
@@ -141,6 +144,7 @@ def _scorer_tables(stages: Stages) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(stages.table(SCORER_TABLES[s]) for s in ("C", "S", "V"))
 
 
+@records_settings
 def merge_scorer_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The merged score table: the three scorer outputs inner-joined on req_id.
 
@@ -173,6 +177,7 @@ def audit_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.score_stats(merged, ["c_line_no", "s_line_no", "v_line_no"])
 
 
+@records_settings
 def prepare_scoring_input(
     spark: SparkSession,
     tables_dir: str,

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from triagebox.operators.baseline import annotate_rank_keys, rank_top, split_valid
-from triagebox.operators.ordering import TOP_N_LIMIT, scan_partitions
+from triagebox.operators.ordering import scan_partitions
 from triagebox.operators.text import DEFAULT_MIN_LEN, keep_min_length, with_text
 from triagebox.session import checkpoint_root
 from triagebox.sources.configs import gate_config, read_gate_configs
@@ -20,25 +20,6 @@ from triagebox.sources.score_sheet import read_score_sheet
 from triagebox.sources.tables import read_table
 
 
-def spread_small_input(df: DataFrame, key: str) -> tuple[DataFrame, int | None]:
-    """Spread an input read as fewer partitions than the session has cores.
-
-    A single large file with one row group is read by one task, leaving the other cores
-    idle during the per-row text work. Such input is hash-partitioned on ``key`` (a unique
-    column, so the split is balanced and a retried task gets the same rows). Input made of
-    many files or row groups -- every large export -- is left exactly as read. Returns the
-    frame and the number of partitions it is read as (None when unknown).
-    """
-    partitions = scan_partitions(df)
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # sessions without a SparkContext (Spark Connect) keep the scan as is
-        return df, partitions
-    if partitions is None or partitions >= cores:
-        return df, partitions
-    return df.repartition(cores, key), cores
-
-
 class Stages:
     """Lazy stage plans over the tables in ``tables_dir``."""
 
@@ -53,18 +34,14 @@ class Stages:
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property
-    def _export_and_partitions(self) -> tuple[DataFrame, int | None]:
-        return spread_small_input(read_issue_export(self.spark, self.tables_dir), "line_no")
-
-    @property
     def export(self) -> DataFrame:
         """The export as loaded: fixed schema, missing tokens as NULL, every line kept."""
-        return self._export_and_partitions[0]
+        return read_issue_export(self.spark, self.tables_dir)
 
-    @property
+    @cached_property
     def export_partitions(self) -> int | None:
         """How many partitions the export (and every stage derived from it) is read as."""
-        return self._export_and_partitions[1]
+        return scan_partitions(self.export)
 
     @cached_property
     def processed_all(self) -> DataFrame:
@@ -95,17 +72,13 @@ class Stages:
     def top(self, n: int) -> DataFrame:
         """Baseline rows ranked 1..n.
 
-        A selection of at most ``TOP_N_LIMIT`` rows is materialised once in the checkpoint
-        folder: it is read by several branches of a gate plan (join, counts, reports), and
+        The selection is materialised once in the checkpoint folder: it is read by several branches of a gate plan (join, counts, reports), and
         this way the export is scanned and ranked once per run, not once per branch.
         """
         n = int(n)
         if n not in self._tops:
-            top = rank_top(self.valid, n, self.export_partitions)
-            if n <= TOP_N_LIMIT:
-                checkpoint_root(self.spark)
-                top = top.checkpoint(eager=True)
-            self._tops[n] = top
+            checkpoint_root(self.spark)
+            self._tops[n] = rank_top(self.valid, n, self.export_partitions).checkpoint(eager=True)
         return self._tops[n]
 
     @cached_property

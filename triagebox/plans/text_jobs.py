@@ -10,6 +10,7 @@ from triagebox.operators.text import DEFAULT_MIN_LEN, filter_counts, length_hist
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import EXPORT_COLUMNS
 from triagebox.sources.files import write_report, write_table
+from triagebox.sources.runs import records_settings
 
 SHORTEST_FIELDS = ("issue_key", "priority", "issue_type", "status", "text_len", "text")
 
@@ -19,6 +20,7 @@ def normalize_issue_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Stages(spark, tables_dir).processed_all.select("line_no", "issue_key", "text", "text_len")
 
 
+@records_settings
 def build_text(
     spark: SparkSession, tables_dir: str, min_len: int = DEFAULT_MIN_LEN, out_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
     return union.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
 
 
+@records_settings
 def text_report(
     spark: SparkSession, tables_dir: str, min_len: int = DEFAULT_MIN_LEN, out_dir: str | None = None
 ) -> DataFrame:

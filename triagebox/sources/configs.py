@@ -111,13 +111,9 @@ def gate_config(configs: DataFrame, config_id: str, validate: bool = True) -> Ga
     return cfg.validated() if validate else cfg
 
 
-def all_gate_configs(configs: DataFrame, max_configs: int = 10_000) -> list[GateConfig]:
-    """Every stored configuration, unvalidated. Config tables are small and do not grow with
-    the data; ``max_configs`` guards that assumption before anything reaches the Spark driver."""
-    rows = load_gate_configs(configs).limit(max_configs + 1).collect()
-    if len(rows) > max_configs:
-        raise ConfigError(f"more than {max_configs} gate configs; sweep them in batches")
-    return [GateConfig.from_row(r) for r in rows]
+def all_gate_configs(configs: DataFrame) -> list[GateConfig]:
+    """Every stored configuration, unvalidated. People write them by hand; they do not grow with the data."""
+    return [GateConfig.from_row(r) for r in load_gate_configs(configs).collect()]
 
 
 def read_gate_configs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagebox.errors import ValidationError
+from triagebox.functions.missing import null_if_missing
 from triagebox.sources.export import EXPORT_COLUMNS, load_issue_export
 from triagebox.sources.storage import write_once
 
@@ -37,7 +38,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_OVERFLOW = "_overflow"
+_RECORD = "_record"
 
 
 def read_issue_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -47,18 +48,17 @@ def read_issue_export_csv(spark: SparkSession, path: str) -> DataFrame:
     number is the row's position in file order (files in path order). Multi-line CSV cannot be
     split, so each file is one task: save the result as Parquet before heavy work.
     """
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS] + [T.StructField(_OVERFLOW, T.StringType())]
-    )
-    reader = spark.read.schema(schema)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*EXPORT_COLUMNS, _RECORD)])
+    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", _RECORD)
     for key, value in CSV_READ_OPTIONS.items():
         if value is not None:
             reader = reader.option(key, value)
     raw = reader.csv(path)
-    overflow = raw.where(F.col(_OVERFLOW).isNotNull()).limit(1).count()
-    if overflow:
+    # Spark keeps the source text of rows that do not have ten fields; commas outside quotes tell how many.
+    commas = F.length(F.regexp_replace(F.regexp_replace(_RECORD, '"[^"]*"', ""), "[^,]", ""))
+    if raw.where(commas >= len(EXPORT_COLUMNS)).head(1):
         raise ValidationError(f"{path} has rows with more than {len(EXPORT_COLUMNS)} fields")
-    return load_issue_export(with_file_order(raw.drop(_OVERFLOW)))
+    return load_issue_export(with_file_order(raw.drop(_RECORD)))
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
@@ -83,12 +83,13 @@ def read_score_table_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV stage file with a header; every column is text, nothing is inferred."""
+    """Read a CSV stage file with a header: every column is text, and missing tokens become NULL."""
     reader = spark.read.option("header", "true").option("inferSchema", "false")
     for key, value in CSV_READ_OPTIONS.items():
         if value is not None:
             reader = reader.option(key, value)
-    return reader.csv(path)
+    raw = reader.csv(path)
+    return raw.select(*(null_if_missing(raw[f"`{name}`"]).alias(name) for name in raw.columns))
 
 
 def _csv_safe(df: DataFrame) -> DataFrame:
