@@ -45,7 +45,7 @@ def test_preflight_without_source():
 
 
 @pytest.mark.parametrize("values,expected", [([1, 1, 2], True), ([3, 2, 2], True), ([1, 3, 2], False),
-                                             ([1, None, 2], False), ([5], True), ([], True), ([None], True)])
+                                             ([1, None, 2], False), ([5], True), ([], True), ([None], False)])
 def test_monotonic_examples(spark, values, expected):
     rows = [(i, None if v is None else float(v), 0.0, 0.0) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "line_no bigint, C double, S double, V double")
@@ -53,6 +53,15 @@ def test_monotonic_examples(spark, values, expected):
     assert out["C"] is expected
 
 
+@pytest.mark.parametrize("values,expected", [([1, 2, 2, 3, 5], True), ([5, 4, 4, 1, 0], True), ([1, 2, 1, 2, 3], False), ([1, 5, 2, 3, 4], False)])
+def test_monotonic_across_ranges(spark, monkeypatch, values, expected):
+    """A change of direction shows inside a range of lines and between two ranges."""
+    monkeypatch.setattr("triagebox.operators.audit.RANGE_LINES", 2)
+    df = spark.createDataFrame([(i, float(v), 0.0, 0.0) for i, v in enumerate(values)], "line_no bigint, C double, S double, V double")
+    out = {r["score"]: r["monotonic"] for r in score_stats(df, ["line_no"]).collect()}
+    assert out == {"C": expected, "S": True, "V": True}
+
+
 def _strict_folder(spark, workdir, sheet):
     export = export_rows([("A-1", "Blocker", "1"), ("A-2", "Major", "2")])
     return write_tables(spark, workdir, export=export, sheet=sheet, configs=[])

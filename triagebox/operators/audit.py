@@ -6,54 +6,65 @@ healthy one does not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagebox.operators.ordering import ordered_index
-
 SCORES = ("C", "S", "V")
+RANGE_LINES = 1_000_000
 
 
 def score_stats(df: DataFrame, order_cols: list[str], scores=SCORES) -> DataFrame:
     """Per score: rows, nulls, min, max and ``monotonic`` along ascending ``order_cols``.
 
     Monotonic means never decreasing or never increasing (ties allowed); any NULL makes it
-    false; zero or one row makes it true. Each row is compared with its successor: rows are
-    positioned by a distributed sort and joined to the row one position later, so no task
-    holds more than its share of the table.
+    false, and an empty table gives true. The first order column is a line number. Each range of
+    ``RANGE_LINES`` lines is checked by a task of its own; the ranges' first and last values, one row
+    each, are then compared in turn.
     """
     scores = list(scores)
+    order = F.struct(*order_cols)
     narrow = df.select(*[F.col(s).cast("double").alias(s) for s in scores], *order_cols)
-    indexed = ordered_index(narrow, [F.col(c).asc() for c in order_cols], "_pos").select("_pos", *scores)
-    following = indexed.select((F.col("_pos") - 1).alias("_pos"), *[F.col(s).alias(f"_next_{s}") for s in scores])
-    pairs = indexed.join(following, "_pos", "left")
+    narrow = narrow.withColumn("_range", F.floor(F.col(order_cols[0]) / RANGE_LINES))
+    inside = Window.partitionBy("_range").orderBy(*order_cols)
+    rows = narrow.withColumns({f"_before_{s}": F.lag(s).over(inside) for s in scores})
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for s in scores:
-        cur, nxt = F.col(s), F.col(f"_next_{s}")
+        value, before = F.col(s), F.col(f"_before_{s}")
         aggs += [
-            F.count_if(cur.isNull()).alias(f"_nulls_{s}"),
-            F.min(cur).alias(f"_min_{s}"),
-            F.max(cur).alias(f"_max_{s}"),
-            F.coalesce(F.bool_and(nxt >= cur), F.lit(True)).alias(f"_inc_{s}"),
-            F.coalesce(F.bool_and(nxt <= cur), F.lit(True)).alias(f"_dec_{s}"),
+            F.count_if(value.isNull()).alias(f"_nulls_{s}"),
+            F.min(value).alias(f"_min_{s}"),
+            F.max(value).alias(f"_max_{s}"),
+            F.bool_and(value >= before).alias(f"_up_{s}"),
+            F.bool_and(value <= before).alias(f"_down_{s}"),
+            F.min_by(value, order).alias(f"_first_{s}"),
+            F.max_by(value, order).alias(f"_last_{s}"),
         ]
-    wide = pairs.agg(*aggs)
-    rows = []
+    ranges = rows.groupBy("_range").agg(*aggs)
+    between = Window.orderBy("_range")
+    ranges = ranges.withColumns({f"_before_{s}": F.lag(f"_last_{s}").over(between) for s in scores})
+    totals = [F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows")]
     for s in scores:
-        monotonic = (F.col("_rows") <= 1) | (
-            (F.col(f"_nulls_{s}") == 0) & (F.col(f"_inc_{s}") | F.col(f"_dec_{s}"))
-        )
-        rows.append(
-            F.struct(
-                F.lit(s).alias("score"),
-                F.col("_rows").alias("rows"),
-                F.col(f"_nulls_{s}").cast("bigint").alias("nulls"),
-                F.col(f"_min_{s}").alias("min_value"),
-                F.col(f"_max_{s}").alias("max_value"),
-                monotonic.alias("monotonic"),
-            )
+        first, before = F.col(f"_first_{s}"), F.col(f"_before_{s}")
+        rising = F.coalesce(F.col(f"_up_{s}"), F.lit(True)) & F.coalesce(first >= before, F.lit(True))
+        falling = F.coalesce(F.col(f"_down_{s}"), F.lit(True)) & F.coalesce(first <= before, F.lit(True))
+        totals += [
+            F.coalesce(F.sum(f"_nulls_{s}"), F.lit(0)).alias(f"_nulls_{s}"),
+            F.min(f"_min_{s}").alias(f"_min_{s}"),
+            F.max(f"_max_{s}").alias(f"_max_{s}"),
+            (F.coalesce(F.bool_and(rising), F.lit(True)) | F.coalesce(F.bool_and(falling), F.lit(True))).alias(f"_one_way_{s}"),
+        ]
+    report = [
+        F.struct(
+            F.lit(s).alias("score"),
+            F.col("_rows").alias("rows"),
+            F.col(f"_nulls_{s}").alias("nulls"),
+            F.col(f"_min_{s}").alias("min_value"),
+            F.col(f"_max_{s}").alias("max_value"),
+            ((F.col(f"_nulls_{s}") == 0) & F.col(f"_one_way_{s}")).alias("monotonic"),
         )
-    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+        for s in scores
+    ]
+    return ranges.agg(*totals).select(F.explode(F.array(*report)).alias("_r")).select("_r.*")
 
 
 def score_ranges(df: DataFrame, scores=SCORES) -> DataFrame:

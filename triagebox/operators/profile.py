@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagebox.operators.joins import restrict_to_keys
-
 
 def null_profile(df: DataFrame, columns, name_col: str = "column_name", missing_col: str = "missing") -> DataFrame:
     """One row per column: ``rows`` and the number of NULL values, from a single aggregation."""
@@ -43,49 +41,40 @@ def key_uniqueness(df: DataFrame, key: str = "issue_key") -> DataFrame:
     ).withColumn("duplicate_issue_keys", F.col("rows") - F.col("unique_issue_keys"))
 
 
-def content(columns) -> "F.Column":
-    """A row's content as one struct, so NULLs compare equal in grouping and distinct."""
-    return F.struct(*[F.col(c) for c in columns])
+def content_hash(columns) -> Column:
+    """SHA-256 of a row's content. As JSON with its nulls, different contents give different texts."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
 
 
 def duplicate_keys(df: DataFrame, key: str, content_columns) -> DataFrame:
     """Keys on two or more lines: line count, distinct contents, first and last line.
 
-    Line counts come from a narrow aggregation of (key, line number); only the lines of
-    repeated keys are then compared by full content, so the wide text is shuffled for those
-    lines alone.
+    Only keys, hashes and line numbers are shuffled, and a hot key is combined in every task first.
     """
-    keyed = df.where(F.col(key).isNotNull())
-    repeated = (
-        keyed.groupBy(key)
+    versions = (
+        df.where(F.col(key).isNotNull())
+        .select(key, "line_no", content_hash(content_columns).alias("_hash"))
+        .groupBy(key, "_hash")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+    )
+    return (
+        versions.groupBy(key)
         .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
+            F.sum("_n").alias("n_lines"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.min("_first").alias("first_line_no"),
+            F.max("_last").alias("last_line_no"),
         )
         .where(F.col("n_lines") > 1)
     )
-    versions = (
-        restrict_to_keys(keyed, repeated, key)
-        .groupBy(key)
-        .agg(F.count_distinct(content(content_columns)).alias("n_versions"))
-    )
-    return repeated.join(versions, key)
 
 
 def duplicate_rows(df: DataFrame, content_columns, key: str = "issue_key") -> DataFrame:
-    """Groups of two or more lines alike in every content column (NULLs equal).
-
-    Lines are first grouped by a 64-bit hash of their content, a narrow shuffle; only lines
-    whose hash repeats are grouped again by their exact content, so hash collisions cannot
-    merge different lines and the wide text is shuffled only for candidate lines.
-    """
-    hashed = df.withColumn("_h", F.xxhash64(content(content_columns)))
-    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    """Groups of two or more lines alike in every content column (NULLs equal), found by hash."""
     return (
-        restrict_to_keys(hashed, candidates, "_h")
-        .groupBy(*content_columns)
-        .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n_lines"))
+        df.select(key, "line_no", content_hash(content_columns).alias("_hash"))
+        .groupBy("_hash")
+        .agg(F.min("line_no").alias("first_line_no"), F.min(key).alias(key), F.count(F.lit(1)).alias("n_lines"))
         .where(F.col("n_lines") > 1)
-        .select("first_line_no", key, "n_lines")
+        .drop("_hash")
     )

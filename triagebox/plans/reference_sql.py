@@ -355,7 +355,7 @@ SCORE_RANGES_SQL = _with(
 def _monotonic(table: str, order: str, with_stats: bool) -> str:
     parts = []
     for c in "CSV":
-        mono = f"""(count(*) <= 1) OR (count(*) FILTER (WHERE {c} IS NULL) = 0 AND
+        mono = f"""(count(*) FILTER (WHERE {c} IS NULL) = 0 AND
                     (coalesce(bool_and(nxt_{c} >= {c}), true) OR coalesce(bool_and(nxt_{c} <= {c}), true)))"""
         stats = (
             f"CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
