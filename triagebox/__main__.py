@@ -20,8 +20,7 @@ from pyspark.sql import SparkSession
 
 from triagebox.errors import TriageError
 from triagebox.plans import catalog
-from triagebox.sources.files import read_issue_export_csv, write_table
-from triagebox.sources.tables import table_path
+from triagebox.sources.files import import_issue_export, write_table
 
 
 def _parse_params(items: list[str]) -> dict:
@@ -36,21 +35,21 @@ def _parse_params(items: list[str]) -> dict:
 
 
 def import_export(argv: list[str]) -> int:
-    """Convert a tracker's CSV export to the table the jobs read."""
+    """Convert a tracker's CSV export to the table the jobs read. Files with over-long records are left out and reported."""
     parser = argparse.ArgumentParser(prog="triagebox import_export", description=import_export.__doc__)
     parser.add_argument("csv", help="CSV file or folder of CSV files, without a header")
     parser.add_argument("tables_dir", help="folder to hold the input tables")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("triagebox-import").getOrCreate()
     try:
-        issues = read_issue_export_csv(spark, args.csv)
-        if not write_table(issues, table_path(args.tables_dir, "issue_export"), order_by=["line_no"]):
-            print(f"{args.tables_dir} already holds an export; kept as it is", file=sys.stderr)
-            return 2
+        _, files = import_issue_export(spark, args.csv, args.tables_dir)
+        refused = [row["file"] for row in files.where("refused").orderBy("file").collect()]
+        for file in refused:
+            print(f"refused, has records of more than ten fields: {file}", file=sys.stderr)
     except TriageError as exc:
         print(f"import refused: {exc}", file=sys.stderr)
         return 2
-    return 0
+    return 1 if refused else 0
 
 
 def main(argv: list[str] | None = None) -> int:

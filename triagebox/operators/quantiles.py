@@ -129,3 +129,18 @@ def exact_quantiles(df: DataFrame, value: str | Column, levels) -> dict[float, f
         df = df.select(value.alias("_q"))
         value = "_q"
     return exact_quantiles_by_column(df, {value: [float(p) for p in levels]})[value]
+
+
+def grouped_median(df: DataFrame, groups: list[str], value: str, unique: list[str]) -> DataFrame:
+    """``groups``, n and median: the exact median of the non-NULL values of each group.
+
+    All rows are positioned by one distributed sort, so a group of any size spreads over tasks; only
+    the middle one or two rows of each group are then read. ``unique`` columns tell tied rows apart.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*groups, *unique, F.col(value).alias("_v"))
+    placed = ordered_index(rows, [F.col(c) for c in (*groups, "_v", *unique)], "_pos")
+    sizes = placed.groupBy(*groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n"))
+    sizes = sizes.withColumns({f"_g{i}": F.col(c) for i, c in enumerate(groups)}).drop(*groups)
+    same = [placed[c].eqNullSafe(sizes[f"_g{i}"]) for i, c in enumerate(groups)]
+    twice = 2 * (F.col("_pos") - F.col("_first")) - (F.col("n") - 1)
+    return placed.join(sizes, same).where(F.abs(twice) <= 1).groupBy(*groups).agg(F.first("n").alias("n"), F.avg("_v").alias("median"))

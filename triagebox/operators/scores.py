@@ -38,7 +38,8 @@ def attach_scores(
     scores and NULL ``score_line_no``. The score table is first cut to the selection's keys where
     it lies, so only the few matching rows are shuffled for the join. ``selection_rows_bound``
     is a proven upper bound of the selection's size (such as its largest K): keys of more than
-    ``BROADCAST_KEYS`` rows are not forced into a broadcast, and Spark sizes that step itself.
+    ``BROADCAST_KEYS`` rows are not forced into a broadcast, and Spark sizes that step itself. None
+    stands for a whole table, for which the score table is not cut first.
     """
     right = scores.select(
         F.col("issue_key").alias("_score_key"),
@@ -48,10 +49,11 @@ def attach_scores(
         "V",
         *extra_score_columns,
     )
-    keys = selection.select(F.col("issue_key").alias("_selected"))
-    if selection_rows_bound is not None and selection_rows_bound <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    right = right.join(keys, F.col("_score_key").eqNullSafe(F.col("_selected")), "left_semi")
+    if selection_rows_bound is not None:
+        keys = selection.select(F.col("issue_key").alias("_selected"))
+        if selection_rows_bound <= BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        right = right.join(keys, F.col("_score_key").eqNullSafe(F.col("_selected")), "left_semi")
     joined = selection.join(right, F.col("_score_key").eqNullSafe(F.col("issue_key")), "left_outer")
     return joined.select(*selection.columns, "score_line_no", "C", "S", "V", *extra_score_columns)
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagebox.errors import ConfigError
+from triagebox.functions.numbers import parse_number
 from triagebox.operators import gate as g
+from triagebox.operators.agreement import is_finite
 from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks, rank_within_groups
-from triagebox.operators.quantiles import exact_quantiles_by_column
+from triagebox.operators.quantiles import exact_quantiles_by_column, grouped_median
 from triagebox.operators.scores import attach_scores
 from triagebox.plans.baseline_jobs import rank_baseline_quarantined
 from triagebox.plans.score_jobs import merge_scorer_outputs
@@ -214,6 +216,28 @@ def ready_issues_by_project(spark: SparkSession, tables_dir: str, config_id: str
     )
 
 
+def gate_outcomes(spark: SparkSession, tables_dir: str, config_id: str = DEFAULT_CONFIG) -> DataFrame:
+    """What became of the issues the gate would find ready, deferred or unscored, over the whole baseline.
+
+    Per verdict and status: gated rows, those with both times known, and the median time from
+    creation to last update. Every valid row is gated, so no rank is worked out.
+    """
+    stages = Stages(spark, tables_dir)
+    cfg = stages.config(config_id)
+    issues = stages.valid.select("line_no", "issue_key", "status", "created_num", parse_number(F.col("updated_ts")).alias("updated_num"))
+    gated = g.apply_gate(attach_scores(issues, stages.score_sheet, None), cfg, g.thresholds_for(cfg, stages.score_sheet))
+    unscored = F.array_contains("gate_reasons", g.MISSING_SCORES)
+    verdict = F.when(F.col("is_ready"), "ready").when(unscored, "unscored").otherwise("deferred")
+    dated = is_finite(F.col("created_num")) & is_finite(F.col("updated_num"))
+    span = F.when(dated, F.col("updated_num") - F.col("created_num"))
+    checkpoint_root(spark)
+    rows = gated.select(verdict.alias("verdict"), "status", span.alias("span"), "line_no", "score_line_no").checkpoint(eager=True)
+    middle = grouped_median(rows, ["verdict", "status"], "span", ["line_no", "score_line_no"])
+    counts = rows.groupBy("verdict", "status").agg(F.count(F.lit(1)).alias("n"), F.count("span").alias("n_dated"))
+    same = (counts["verdict"] == middle["verdict"]) & counts["status"].eqNullSafe(middle["status"])
+    return counts.join(middle, same, "left").select(counts["verdict"], counts["status"], counts["n"], "n_dated", F.col("median").alias("p50_span"))
+
+
 def _verdict(cfg: GateConfig, thresholds) -> F.Column:
     return F.size(g.gate_reasons(cfg, thresholds)) == 0
 

@@ -591,3 +591,31 @@ TRIAGE_PER_PROJECT_SQL = _with(
               CAST(cnt.ready_count AS BIGINT) AS ready_count, CAST(cnt.deferred_count AS BIGINT) AS deferred_count
        FROM base JOIN cnt ON cnt.project IS NOT DISTINCT FROM base.project AND cnt.K = base.K""",
 )
+
+GATE_OUTCOMES_SQL = _with(
+    BASE_CTES + [SHEET_CTE] + _gate_ctes("q_decile", max_k=2**60),
+    f"""SELECT verdict, status, CAST(count(*) AS BIGINT) AS n, CAST(count(span) AS BIGINT) AS n_dated, quantile_cont(span, 0.5) AS p50_span
+        FROM (SELECT CASE WHEN is_ready THEN 'ready' WHEN gate_reasons = ['missing_scores'] THEN 'unscored' ELSE 'deferred' END AS verdict,
+                     status, CASE WHEN isfinite(updated) AND isfinite(created) THEN updated - created END AS span
+              FROM (SELECT *, {_number('updated_ts')} AS updated, {_number('created_ts')} AS created FROM gt1))
+        GROUP BY verdict, status""",
+)
+
+_AUTOMATIC = "\nUNION ALL ".join(
+    f"SELECT '{score}' AS score, {_missing_to_null('req_id')} AS key, line_no, {_number(column)} AS value FROM {table}"
+    for score, column, table in (("C", "criticality", "criticality_scored"), ("S", "S_final_sys", "specificity_scores"), ("V", "V_final", "volatility_scores"))
+)
+_MANUAL = " UNION ALL ".join(f"SELECT '{score}' AS score, issue_key AS key, line_no, {score} AS value FROM sh" for score in "CSV")
+_LATEST = "SELECT score, key, arg_max(value, line_no) AS value FROM ({}) WHERE key IS NOT NULL AND isfinite(value) GROUP BY score, key"
+SCORER_AGREEMENT_SQL = _with(
+    [
+        SHEET_CTE,
+        f"""pairs AS (SELECT a.score, a.value AS a, m.value AS m FROM ({_LATEST.format(_AUTOMATIC)}) a
+                      JOIN ({_LATEST.format(_MANUAL)}) m ON a.score = m.score AND a.key = m.key)""",
+        """ranked AS (SELECT *, rank() OVER (PARTITION BY score ORDER BY a) + (count(*) OVER (PARTITION BY score, a) - 1) / 2 AS ra,
+                             rank() OVER (PARTITION BY score ORDER BY m) + (count(*) OVER (PARTITION BY score, m) - 1) / 2 AS rm FROM pairs)""",
+    ],
+    """SELECT s.score, CAST(count(a) AS BIGINT) AS n_pairs, avg(a - m) AS mean_diff, avg(abs(a - m)) AS mean_abs_diff,
+              CASE WHEN min(a) < max(a) AND min(m) < max(m) THEN corr(ra, rm) END AS rank_corr
+       FROM (VALUES ('C'), ('S'), ('V')) s(score) LEFT JOIN ranked ON ranked.score = s.score GROUP BY s.score""",
+)

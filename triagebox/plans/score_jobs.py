@@ -4,13 +4,16 @@ top-K selections."""
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagebox.errors import SchemaError, ValidationError
+from triagebox.functions.missing import null_if_missing
 from triagebox.operators import audit
 from triagebox.operators import scores as sc
+from triagebox.operators.agreement import agreement
 from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks, rank_top
 from triagebox.operators.profile import null_profile
 from triagebox.plans.stages import Stages
@@ -19,7 +22,7 @@ from triagebox.sources.files import write_table
 from triagebox.sources.runs import records_settings
 from triagebox.sources.storage import saved_or_built
 from triagebox.sources.score_sheet import REASON_COLUMNS
-from triagebox.sources.scorers import SCORER_TABLES, resolve_score_column
+from triagebox.sources.scorers import SCORER_TABLES, read_scorer_output, resolve_score_column
 
 DEFAULT_K = 500
 # Constant grouping labels the scorers receive unless the caller gives others.
@@ -170,6 +173,18 @@ def scorer_key_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     return sc.scorer_key_reconciliation(*_scorer_tables(stages), stages.export)
 
 
+def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the automatic scorers agree with the hand-kept sheet, per score."""
+    stages = Stages(spark, tables_dir)
+
+    def long(df: DataFrame, score: str, key: str, line: str) -> DataFrame:
+        return df.select(F.lit(score).alias("score"), null_if_missing(F.col(key)).alias("key"), F.col(line).alias("line_no"), F.col(score).alias("value"))
+
+    outputs = [long(read_scorer_output(stages.table(table), score, "line"), score, "key", "line") for score, table in SCORER_TABLES.items()]
+    sheet = [long(stages.score_sheet, score, "issue_key", "line_no") for score in SCORER_TABLES]
+    return agreement(reduce(DataFrame.unionByName, outputs), reduce(DataFrame.unionByName, sheet), tuple(SCORER_TABLES))
+
+
 def audit_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, nulls, range and monotonicity of each merged score; fails only on missing columns."""
     merged = merge_scorer_outputs(spark, tables_dir)

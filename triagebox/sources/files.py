@@ -6,14 +6,19 @@ exchanging files with people and other tools.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triagebox.errors import ValidationError
+from triagebox.errors import SchemaError, ValidationError
 from triagebox.functions.missing import null_if_missing
+from triagebox.session import checkpoint_root
 from triagebox.sources.export import EXPORT_COLUMNS, load_issue_export
-from triagebox.sources.storage import write_once
+from triagebox.sources.storage import hadoop_filesystem, is_complete, write_once
+from triagebox.sources.tables import table_path
 
 # Options that make Spark's CSV reader keep quoted line breaks and doubled quotes as data.
 CSV_READ_OPTIONS = {
@@ -41,24 +46,69 @@ CSV_WRITE_OPTIONS = {
 _RECORD = "_record"
 
 
-def read_issue_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headerless ten-column export CSV with embedded quotes and line breaks.
-
-    Short rows are padded with NULL; a row with more than ten fields fails the read. The line
-    number is the row's position in file order (files in path order). Multi-line CSV cannot be
-    split, so each file is one task: save the result as Parquet before heavy work.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*EXPORT_COLUMNS, _RECORD)])
+def _csv_reader(spark: SparkSession, fields: list[str]) -> DataFrameReader:
+    """A reader of text fields that keeps the source text of records with more or fewer of them."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*fields, _RECORD)])
     reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", _RECORD)
     for key, value in CSV_READ_OPTIONS.items():
         if value is not None:
             reader = reader.option(key, value)
-    raw = reader.csv(path)
-    # Spark keeps the source text of rows that do not have ten fields; commas outside quotes tell how many.
+    return reader
+
+
+def _too_long(fields: int) -> Column:
+    """Whether a record has more than ``fields`` fields, by the commas outside its quotes."""
     commas = F.length(F.regexp_replace(F.regexp_replace(_RECORD, '"[^"]*"', ""), "[^,]", ""))
-    if raw.where(commas >= len(EXPORT_COLUMNS)).head(1):
-        raise ValidationError(f"{path} has rows with more than {len(EXPORT_COLUMNS)} fields")
-    return load_issue_export(with_file_order(raw.drop(_RECORD)))
+    return F.coalesce(commas >= fields, F.lit(False))
+
+
+def read_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Headerless ten-column export files as (records, files).
+
+    ``records`` has each record's file, its place there from 1 (blank lines not counted), its
+    ``line_no`` over all files in path order, and the ten columns; short records end in NULLs. A file
+    with an over-long record is refused whole: ``files`` (file, records, refused) lists every file.
+
+    Multi-line CSV cannot be split, so each file is read by one task, once: the parsed records are
+    saved in the checkpoint folder.
+    """
+    checkpoint_root(spark)
+    raw = _csv_reader(spark, list(EXPORT_COLUMNS)).csv(path)
+    marks = [F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("_seq"), _too_long(len(EXPORT_COLUMNS)).alias("_long")]
+    parsed = raw.select(*marks, *EXPORT_COLUMNS).checkpoint(eager=True)
+    files = parsed.groupBy("file").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("records"), F.bool_or("_long").alias("refused"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    accepted = files.where("NOT refused").withColumn("_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+    record_no = F.col("_seq") - F.col("_first") + 1
+    records = parsed.join(accepted, "file").select(
+        "file",
+        record_no.alias("record_no"),
+        (F.col("_before") + record_no).alias("line_no"),
+        *(null_if_missing(F.col(c)).alias(c) for c in EXPORT_COLUMNS),
+    )
+    return records, files.select("file", "records", "refused")
+
+
+def read_issue_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The issue table of an export given as CSV files; a record with more than ten fields fails the read."""
+    records, files = read_export_files(spark, path)
+    refused = [row["file"] for row in files.where("refused").orderBy("file").collect()]
+    if refused:
+        raise ValidationError(f"files with records of more than {len(EXPORT_COLUMNS)} fields: {refused}")
+    return load_issue_export(records)
+
+
+def import_issue_export(spark: SparkSession, path: str, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the issue table the jobs read from the export files at ``path``, leaving out refused files.
+
+    Returns ``read_export_files``'s records and files. A completed table in ``tables_dir`` is an error.
+    """
+    table = table_path(tables_dir, "issue_export")
+    if is_complete(spark, table):
+        raise ValidationError(f"{tables_dir} already holds an issue export")
+    records, files = read_export_files(spark, path)
+    write_table(load_issue_export(records), table, order_by=["line_no"])
+    return records, files
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
@@ -82,14 +132,41 @@ def read_score_table_csv(spark: SparkSession, path: str) -> DataFrame:
     return load_score_sheet(with_file_order(read_stage_table(spark, path)))
 
 
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path`` (a file, a folder or a pattern of either) by the names in their first record."""
+    files, root = hadoop_filesystem(spark, path)
+    found: dict[tuple[str, ...], list[str]] = {}
+    inputs = [status for match in files.globStatus(root) or () for status in files.listStatus(match.getPath())]
+    for status in sorted(inputs, key=lambda status: status.getPath().toString()):
+        if status.isDirectory() or status.getPath().getName().startswith(("_", ".")):
+            continue
+        jvm = spark._jvm
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(files.open(status.getPath()), "UTF-8"))
+        header = next(csv.reader(line + "\n" for line in iter(lines.readLine, None)), None)
+        lines.close()
+        if header:
+            found.setdefault(tuple(header), []).append(status.getPath().toString())
+    return found
+
+
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV stage file with a header: every column is text, and missing tokens become NULL."""
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
-    for key, value in CSV_READ_OPTIONS.items():
-        if value is not None:
-            reader = reader.option(key, value)
-    raw = reader.csv(path)
-    return raw.select(*(null_if_missing(raw[f"`{name}`"]).alias(name) for name in raw.columns))
+    """Read CSV files with a header: every column is text, and missing tokens become NULL.
+
+    Columns are matched by exact name, in whatever order each file has them; a file without a column
+    gives NULL. A record with more fields than its header fails the read.
+    """
+    headers = csv_headers(spark, path)
+    if not headers:
+        raise SchemaError(f"no CSV file with a header at {path}")
+    names = list(dict.fromkeys(name for header in headers for name in header))
+    parts = []
+    for header, files in headers.items():
+        fields = [f"_f{i}" for i in range(len(header))]  # names may differ in case only
+        raw = _csv_reader(spark, fields).option("header", "true").csv(files)
+        if raw.where(_too_long(len(header))).head(1):
+            raise ValidationError(f"records with more fields than the header {list(header)} in {files}")
+        parts.append(raw.select(*(null_if_missing(F.col(f"_f{header.index(n)}") if n in header else F.lit(None).cast("string")).alias(n) for n in names)))
+    return reduce(DataFrame.union, parts)
 
 
 def _csv_safe(df: DataFrame) -> DataFrame:
