@@ -98,3 +98,39 @@ def test_csv_export_converted_once_then_used_by_jobs(spark, workdir):
     assert dict(export_jobs.priority_counts(spark, tables).collect()) == {"Major": 2, "Minor": 1, "Trivial": 1}
     # A second conversion into the same folder keeps the completed table instead of replacing it.
     assert not write_table(read_issue_export_csv(spark, path), table_path(tables, "issue_export"))
+
+
+def test_one_bad_file_is_refused_and_the_others_are_imported(spark, workdir):
+    from triagebox.sources.files import import_issue_export
+
+    _write(os.path.join(workdir, "a.csv"), '1,A-1,A,1,2,Bug,Open,Major,"two\r\nlines",d\n\n2,A-2,A,1,2,Bug,Open,NA\n')
+    _write(os.path.join(workdir, "b.csv"), "3,A-3,A,1,2,Bug,Open,Major,s,d\n4,A-4,A,1,2,Bug,Open,Major,s,d,\n")
+    _write(os.path.join(workdir, "c.csv"), "5,A-5,A,1,2,Bug,Open,Major,s,d\n")
+    tables = os.path.join(workdir, "tables")
+    records, files = import_issue_export(spark, os.path.join(workdir, "*.csv"), tables)
+    assert [(os.path.basename(r["file"]), r["records"], r["refused"]) for r in files.orderBy("file").collect()] == [("a.csv", 2, False), ("b.csv", 2, True), ("c.csv", 1, False)]
+    assert [(r["issue_key"], r["record_no"], r["line_no"]) for r in records.orderBy("line_no").collect()] == [("A-1", 1, 1), ("A-2", 2, 2), ("A-5", 1, 3)]
+    table = spark.read.parquet(f"{tables}/issue_export.parquet").orderBy("line_no").collect()
+    assert [(r["summary"], r["priority"]) for r in table] == [("two\r\nlines", "Major"), (None, None), ("s", "Major")]
+    with pytest.raises(ValidationError):
+        import_issue_export(spark, os.path.join(workdir, "*.csv"), tables)
+
+
+def test_stage_columns_match_by_exact_name(spark, workdir):
+    _write(os.path.join(workdir, "a.csv"), "issue_key,C,c\nA-1,0.5,x\n")
+    _write(os.path.join(workdir, "b.csv"), 'rater,"C",issue_key\nr1,NaN,"A\n2"\n')
+    table = read_stage_table(spark, workdir)
+    assert table.columns == ["issue_key", "C", "c", "rater"]
+    assert sorted(map(tuple, table.collect())) == [("A\n2", None, None, "r1"), ("A-1", "0.5", "x", None)]
+    _write(os.path.join(workdir, "c.csv"), "issue_key,C\nA-1,0.5,\n")
+    with pytest.raises(ValidationError):
+        read_stage_table(spark, workdir)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_line_ends_inside_quotes_do_not_end_records(spark, workdir, end):
+    records = ['1,A-1,A,1,2,Bug,Open,Major,"a\r\nb\nc",d', "", '2,A-2,A,1,2,Bug,Open,Major,s,"e\nf\r\ng"', "3,A-3,A,1,2,Bug,Open,Major,s,last"]
+    path = os.path.join(workdir, "export.csv")
+    _write(path, "".join(record + end for record in records))
+    rows = read_issue_export_csv(spark, path).orderBy("line_no").collect()
+    assert [(r["summary"], r["description"]) for r in rows] == [("a\r\nb\nc", "d"), ("s", "e\nf\r\ng"), ("s", "last")]

@@ -16,6 +16,7 @@ from triagebox.operators import scores as sc
 from triagebox.operators.agreement import agreement
 from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks, rank_top
 from triagebox.operators.profile import null_profile
+from triagebox.operators.scorers import apply_scorer, learn_scorer
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import require_columns
 from triagebox.sources.files import write_table
@@ -225,6 +226,29 @@ def scoring_preflight(spark: SparkSession, tables_dir: str, prepared: DataFrame
     return _names_frame(spark, sc.missing_scorer_columns(prepared.columns), "scorer string, missing_column string")
 
 
+def learned_scorer(rated: DataFrame, score: str, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A scorer learned from rated issues; its output names the score ``name``."""
+    return lambda prepared: apply_scorer(learn_scorer(rated, score), prepared, name)
+
+
+def score_criticality(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
+    """A criticality score for each of the top-K issues, learned from ``rated_issues``."""
+    rated = Stages(spark, tables_dir).table("rated_issues")
+    return learned_scorer(rated, "C", "criticality")(prepare_scoring_input(spark, tables_dir, K))
+
+
+def score_specificity(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
+    """A specificity score for each of the top-K issues, learned from ``rated_issues``."""
+    rated = Stages(spark, tables_dir).table("rated_issues")
+    return learned_scorer(rated, "S", "specificity")(prepare_scoring_input(spark, tables_dir, K))
+
+
+def score_volatility(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
+    """A volatility score for each of the top-K issues, learned from ``rated_issues``."""
+    rated = Stages(spark, tables_dir).table("rated_issues")
+    return learned_scorer(rated, "V", "volatility")(prepare_scoring_input(spark, tables_dir, K))
+
+
 def stored_output_scorer(stored: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A scorer that looks up outputs a scoring service already produced, for the prepared
     issues only (a semi-join on req_id)."""
@@ -245,7 +269,7 @@ def run_readiness_scoring(
     """Run the three scorers on the prepared top-K input and merge their outputs.
 
     ``scorers`` maps ``criticality``, ``specificity`` and ``volatility`` to table-to-table
-    functions; by default they replay the stored scorer outputs. The run stops before
+    functions, such as ``learned_scorer`` gives; by default they replay the stored scorer outputs. The run stops before
     scoring when the preflight finds a missing column. With ``cache_dir`` a scorer whose
     output was saved completely by an earlier run is not run again.
     """

@@ -7,6 +7,8 @@ exchanging files with people and other tools.
 from __future__ import annotations
 
 import csv
+import re
+from collections.abc import Callable, Hashable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -44,12 +46,49 @@ CSV_WRITE_OPTIONS = {
 }
 
 _RECORD = "_record"
+PEEK_BYTES = 1 << 16
+FIRST_RECORD = re.compile(rb'[\r\n]*+(?:[^"\n]++|"[^"]*+")*+\n')
 
 
-def _csv_reader(spark: SparkSession, fields: list[str]) -> DataFrameReader:
+def first_records(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first record, with its line end, of each CSV file at ``path`` (a file, a folder or a pattern of either)."""
+    files, root = hadoop_filesystem(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(files.getConf())
+    inputs = [status.getPath() for match in files.globStatus(root) or () for status in files.listStatus(match.getPath()) if status.isFile()]
+    found = {}
+    for file in sorted(inputs, key=str):
+        if file.getName().startswith(("_", ".")):
+            continue
+        stream, codec = files.open(file), codecs.getCodec(file)
+        if codec:
+            stream = codec.createInputStream(stream)
+        text, record = b"", None
+        while not record and (more := bytes(stream.readNBytes(PEEK_BYTES))):
+            text += more
+            record = FIRST_RECORD.match(text)
+        stream.close()
+        if text:
+            found[file.toString()] = (record[0] if record else text).decode(errors="replace").removeprefix("\ufeff")
+    return found
+
+
+def line_end(record: str) -> str:
+    """How a file ends its records. Spark would take the first line end it meets, even one inside quotes."""
+    return "\r\n" if record.endswith("\r\n") else "\n"
+
+
+def files_by(records: dict[str, str], layout: Callable[[str], Hashable]) -> dict:
+    """The files of ``first_records`` that share a layout."""
+    groups: dict = {}
+    for file, record in records.items():
+        groups.setdefault(layout(record), []).append(file)
+    return groups
+
+
+def _csv_reader(spark: SparkSession, fields: list[str], end: str) -> DataFrameReader:
     """A reader of text fields that keeps the source text of records with more or fewer of them."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*fields, _RECORD)])
-    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", _RECORD)
+    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", _RECORD).option("lineSep", end)
     for key, value in CSV_READ_OPTIONS.items():
         if value is not None:
             reader = reader.option(key, value)
@@ -73,9 +112,12 @@ def read_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     saved in the checkpoint folder.
     """
     checkpoint_root(spark)
-    raw = _csv_reader(spark, list(EXPORT_COLUMNS)).csv(path)
     marks = [F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("_seq"), _too_long(len(EXPORT_COLUMNS)).alias("_long")]
-    parsed = raw.select(*marks, *EXPORT_COLUMNS).checkpoint(eager=True)
+    layouts = files_by(first_records(spark, path), line_end)
+    if not layouts:
+        raise ValidationError(f"no records at {path}")
+    parts = [_csv_reader(spark, list(EXPORT_COLUMNS), end).csv(files).select(*marks, *EXPORT_COLUMNS) for end, files in layouts.items()]
+    parsed = reduce(DataFrame.union, parts).checkpoint(eager=True)
     files = parsed.groupBy("file").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("records"), F.bool_or("_long").alias("refused"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     accepted = files.where("NOT refused").withColumn("_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
@@ -132,37 +174,20 @@ def read_score_table_csv(spark: SparkSession, path: str) -> DataFrame:
     return load_score_sheet(with_file_order(read_stage_table(spark, path)))
 
 
-def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files at ``path`` (a file, a folder or a pattern of either) by the names in their first record."""
-    files, root = hadoop_filesystem(spark, path)
-    found: dict[tuple[str, ...], list[str]] = {}
-    inputs = [status for match in files.globStatus(root) or () for status in files.listStatus(match.getPath())]
-    for status in sorted(inputs, key=lambda status: status.getPath().toString()):
-        if status.isDirectory() or status.getPath().getName().startswith(("_", ".")):
-            continue
-        jvm = spark._jvm
-        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(files.open(status.getPath()), "UTF-8"))
-        header = next(csv.reader(line + "\n" for line in iter(lines.readLine, None)), None)
-        lines.close()
-        if header:
-            found.setdefault(tuple(header), []).append(status.getPath().toString())
-    return found
-
-
 def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header: every column is text, and missing tokens become NULL.
 
     Columns are matched by exact name, in whatever order each file has them; a file without a column
     gives NULL. A record with more fields than its header fails the read.
     """
-    headers = csv_headers(spark, path)
-    if not headers:
+    layouts = files_by(first_records(spark, path), lambda record: (tuple(next(csv.reader([record.strip("\r\n")]))), line_end(record)))
+    if not layouts:
         raise SchemaError(f"no CSV file with a header at {path}")
-    names = list(dict.fromkeys(name for header in headers for name in header))
+    names = list(dict.fromkeys(name for header, _ in layouts for name in header))
     parts = []
-    for header, files in headers.items():
+    for (header, end), files in layouts.items():
         fields = [f"_f{i}" for i in range(len(header))]  # names may differ in case only
-        raw = _csv_reader(spark, fields).option("header", "true").csv(files)
+        raw = _csv_reader(spark, fields, end).option("header", "true").csv(files)
         if raw.where(_too_long(len(header))).head(1):
             raise ValidationError(f"records with more fields than the header {list(header)} in {files}")
         parts.append(raw.select(*(null_if_missing(F.col(f"_f{header.index(n)}") if n in header else F.lit(None).cast("string")).alias(n) for n in names)))
