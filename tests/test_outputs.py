@@ -87,3 +87,15 @@ def test_written_baseline_files_follow_rank_order(spark, sf001, workdir):
         ranks += [r[0] for r in spark.read.parquet(os.path.join(folder, name)).select("rank_priority_only").collect()]
     assert len(parts) > 1
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) > 1000
+
+
+def test_selection_without_ready_issues_gets_an_empty_set(spark, workdir):
+    from tables import export_rows, write_tables
+
+    configs = [("q_decile", None, None, None, None, None, None, None)]
+    sheet = [(1, "A-2", "0.5", "0.5", "0.5", None, None, None)]  # the first issue has no scores
+    folder = write_tables(spark, f"{workdir}/in", export=export_rows([("A-1", "Blocker", "1"), ("A-2", "Major", "2")]), sheet=sheet, configs=configs)
+    gate_jobs.ready_issues(spark, folder, ks=[1, 2], out_dir=f"{workdir}/out").collect()
+    assert {d for d in os.listdir(f"{workdir}/out/ready") if d.startswith("K=")} == {"K=1", "K=2"}
+    assert spark.read.parquet(f"{workdir}/out/ready/K=1").count() == 0
+    assert [r["issue_key"] for r in spark.read.parquet(f"{workdir}/out/ready").collect()] == ["A-2"]

@@ -102,7 +102,7 @@ def _ready_rows(run: GateRun) -> DataFrame:
 
 
 def _write_gate_outputs(spark: SparkSession, run: GateRun, out_dir: str) -> None:
-    write_sets(_ready_rows(run), f"{out_dir}/ready", order_by=["rank_priority_only", "score_line_no"])
+    write_sets(_ready_rows(run), f"{out_dir}/ready", order_by=["rank_priority_only", "score_line_no"], sets=run.ks)
     report = _report(spark, run)
     write_sets(report, f"{out_dir}/gate_report_per_k", fmt="json")
     write_report(report, f"{out_dir}/gate_report_all")
@@ -147,7 +147,7 @@ def deferred_issues(
     run = gate_run(spark, tables_dir, config_id, ks)
     deferred = run.gated.where(~F.col("is_ready")).select(*GATED_COLUMNS)
     if out_dir:
-        write_sets(deferred, f"{out_dir}/deferred", order_by=["rank_priority_only", "score_line_no"])
+        write_sets(deferred, f"{out_dir}/deferred", order_by=["rank_priority_only", "score_line_no"], sets=run.ks)
     return deferred
 
 
@@ -179,7 +179,7 @@ def ready_issues(
         "is_ready",
     )
     if out_dir:
-        write_sets(ready, f"{out_dir}/ready", order_by=["rank_priority_only", "score_line_no"])
+        write_sets(ready, f"{out_dir}/ready", order_by=["rank_priority_only", "score_line_no"], sets=run.ks)
     return ready
 
 

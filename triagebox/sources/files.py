@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -225,22 +225,23 @@ def write_table(df: DataFrame, path: str, order_by: list[str | Column] | None =
     return write_once(df.sparkSession, path, write)
 
 
-def write_sets(df: DataFrame, path: str, set_col: str = "K", order_by: list[str] | None = None, fmt: str = "parquet") -> bool:
+def write_sets(
+    df: DataFrame, path: str, set_col: str = "K", order_by: list[str] | None = None, fmt: str = "parquet", sets: Iterable = ()
+) -> bool:
     """Write one folder per selection (``K=50/``, ``K=100/`` ...) in one partitioned write
-    (Parquet, CSV or JSON lines), each folder in ``order_by`` order."""
+    (Parquet, CSV or JSON lines), each folder in ``order_by`` order. Each of ``sets`` gets a folder even
+    if it has no rows."""
     keys = [set_col, *(order_by or [])]
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    options = {"csv": CSV_WRITE_OPTIONS, "json": {"ignoreNullFields": "false"}}.get(fmt, {})
+    if fmt == "csv":
+        out = _csv_safe(out)
 
     def write(target: str) -> None:
-        if fmt == "csv":
-            writer = _csv_safe(out).write.mode("errorifexists").partitionBy(set_col)
-            for key, value in CSV_WRITE_OPTIONS.items():
-                writer = writer.option(key, value)
-            writer.csv(target)
-        elif fmt == "json":
-            out.write.mode("errorifexists").partitionBy(set_col).option("ignoreNullFields", "false").json(target)
-        else:
-            out.write.mode("errorifexists").partitionBy(set_col).parquet(target)
+        empty = df.sparkSession.createDataFrame([], out.drop(set_col).schema)
+        for value in sets:
+            empty.write.format(fmt).options(**options).save(f"{target}/{set_col}={value}")
+        out.write.format(fmt).options(**options).mode("append").partitionBy(set_col).save(target)
 
     return write_once(df.sparkSession, path, write)
 
