@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
-from corpora import documents, odd_rows
+from corpora import documents, odd_rows, prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -126,6 +126,24 @@ def test_near_copies_match_all_pairs(docs):
     assert got == {i: (p, label[i]) for i, p in zip(ids, prints, strict=True)}
 
 
+def test_stages_tell_rows_with_shared_or_missing_ids_apart(spark):
+    rng = random.Random(1)
+    x, y, z, w, v = (prose(rng, 200) for _ in range(5))
+    near = w + " end"
+    rows = [(1, x, "a"), (1, y, "a"), (2, x, "a"), (None, z, "a"), (None, w, None), (7, z, "a"), (9, near, "a"), (5, v, "a"), (5, v, "a"), (6, None, "a"), (8, "", "a")]
+    docs = documents(spark, rows)
+    kept = exact_copies.drop_copies(docs)
+    assert kept.columns == docs.columns
+    expected = [(1, y), (2, x), (None, w), (7, z), (9, near), (5, v), (8, "")]
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(expected, key=str)
+    kept = near_copies.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    prints = {text: slow_fingerprint(text) for text in (w, near)}
+    linked = (prints[w] ^ prints[near]).bit_count() <= 4
+    found = [(r["doc_id"], r["text"] or "") for r in kept.collect()]
+    assert linked and sorted(found, key=str) == sorted([(1, x), (1, y), (7, z), (9, near), (5, v), (6, "")], key=str)
+
+
 def test_every_close_pair_shares_a_mask():
     rng = random.Random(1)
     masks = near_copies.covering_masks(4)

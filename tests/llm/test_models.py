@@ -44,6 +44,16 @@ def test_toxicity_learns_unlisted_insults(spark):
     assert accuracy(toxicity.score_toxicity(docs, labels, F.col("doc_id") % 2 == 1), lambda i: int(i % 8 < 2)) > 0.95
 
 
+def test_toxic_rows_go_by_their_own_text(spark):
+    docs, labels = labelled(spark, lambda rng, text: text.replace(" ", " zorgling ", 3))  # an invented insult
+    clean, toxic = (docs.where(F.col("doc_id") == i).first()["text"] for i in (2, 0))
+    extra = documents(spark, [(None, clean, "a"), (None, toxic, "a"), (2000, clean, "a"), (2000, toxic, None)])
+    kept = toxicity.drop_toxic(docs.union(extra), labels)
+    assert kept.columns == docs.columns
+    assert [r["text"] for r in kept.where("doc_id = 2000 OR doc_id IS NULL").collect()] == [clean, clean]
+    assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
+
+
 def test_page_text_leaves_furniture_out(spark):
     body = "".join(f"<p>Paragraph {i} says\n something &amp; more, at some length, about its topic." for i in range(6))
     html = (

@@ -23,6 +23,28 @@ def id_remainder(doc_id: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
+def text_digest(text: str = "text") -> Column:
+    """SHA-256 of a text; a missing one counts as empty."""
+    return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+
+
+def chosen_rows(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """``docs`` without the rows ``decided`` drops; of rows that repeat an id and its text, one stays.
+
+    ``decided`` has doc_id, text_sha256, kept and count for each different pair of id and text.
+    Rows go by both, as ids may be missing or stand for several texts.
+    """
+    key = ["doc_id", "text_sha256"]
+    changed = saved(decided.where("NOT kept OR count > 1").select(*key, "kept"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("text_sha256")).alias("r")
+    same = F.expr("r.doc_id <=> c.doc_id AND r.text_sha256 = c.text_sha256")
+    left = rows.join(changed.alias("c"), same, "left_anti")
+    repeated = changed.where("kept")
+    if not repeated.isEmpty():
+        left = left.union(rows.join(repeated.alias("c"), same, "left_semi").dropDuplicates(key))
+    return left.select("row.*")
+
+
 def with_running_total(rows: DataFrame, group: str, value: Column, order: list[str], splits: int = 256) -> DataFrame:
     """Add ``before``: the sum of ``value`` over the rows of the same ``group`` that come earlier
     in a fixed pseudo-random order of the ``order`` columns.

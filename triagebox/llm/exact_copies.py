@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagebox.llm.common import saved
+from triagebox.llm.common import chosen_rows, saved
 from triagebox.sources.tables import read_table
 
 LEAST_CHARS = 512
@@ -66,9 +66,12 @@ def find_copies(docs: DataFrame, identify=identifier) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps."""
-    dropped = find_copies(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """One row of ``docs`` for each different text: the one with the largest id.
+
+    A missing text counts as empty. A row without an id stays only where no copy has one.
+    """
+    decided = find_copies(docs).groupBy("doc_id", "text_sha256").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("count"))
+    return chosen_rows(docs, decided)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

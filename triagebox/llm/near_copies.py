@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagebox.llm.common import saved
+from triagebox.llm.common import chosen_rows, saved, text_digest
 from triagebox.llm.components import connected_components
 from triagebox.sources.tables import read_table
 
@@ -46,14 +46,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, fp for every row."""
+    """doc_id, fp, text_sha256 for every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(text.as_py() or b"", shingle_words) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.int64())], ["doc_id", "fp"])
+            columns = [batch.column("doc_id"), pa.array(values, pa.int64()), batch.column("text_sha256")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fp", "text_sha256"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(compute, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), text_digest().alias("text_sha256"))
+    return rows.mapInArrow(compute, "doc_id long, fp long, text_sha256 string")
 
 
 def covering_masks(radius: int = RADIUS) -> list[int]:
@@ -86,16 +88,16 @@ def spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[label[moved]]
 
 
-def links_in_groups(group: np.ndarray, fp: np.ndarray, node: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def links_in_groups(group: np.ndarray, fp: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links among rows that share a group and differ in at most ``radius`` bits. Rows lie by group.
 
     Compares each row with the next of its group, then the one after it, and so on, for all groups at once.
     """
-    a, b = np.empty(0, np.int64), np.empty(0, np.int64)
+    a, b, bits = np.empty(0, np.int64), np.empty(0, np.int64), fp.view(np.uint64)
     lag, at = 1, np.flatnonzero(group[1:] == group[:-1])
     while len(at):
-        near = at[np.bitwise_count(fp[at] ^ fp[at + lag]) <= radius]
-        a, b = np.concatenate([a, node[near]]), np.concatenate([b, node[near + lag]])
+        near = at[np.bitwise_count(bits[at] ^ bits[at + lag]) <= radius]
+        a, b = np.concatenate([a, fp[near]]), np.concatenate([b, fp[near + lag]])
         if len(a) > MANY_LINKS:
             a, b = spanning(a, b)
         lag += 1
@@ -105,21 +107,21 @@ def links_in_groups(group: np.ndarray, fp: np.ndarray, node: np.ndarray, radius:
 
 
 def similar_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """a, b: links that connect all nodes whose fingerprints differ in at most ``radius`` bits.
+    """a, b: links that connect all fingerprints which differ in at most ``radius`` bits.
 
-    ``distinct`` has a row (fp, node) per fingerprint. Equal texts count once here, so a group only
+    ``distinct`` has a row (fp) per fingerprint. Equal texts count once here, so a group only
     holds different fingerprints that agree in about half of their bits.
     """
     masked = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("rest")) for i, m in enumerate(covering_masks(radius))))
-    grouped = distinct.select("fp", "node", F.explode(masked).alias("g")).select("g.mask", "g.rest", "fp", "node")
+    grouped = distinct.select("fp", F.explode(masked).alias("g")).select("g.mask", "g.rest", "fp")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((4, 0), np.int64)
+        kept = np.empty((3, 0), np.int64)
 
         def links(rows: np.ndarray) -> pa.RecordBatch:
-            mask, rest, fp, node = rows
+            mask, rest, fp = rows
             group = np.concatenate([[0], np.cumsum((mask[1:] != mask[:-1]) | (rest[1:] != rest[:-1]))])[: len(fp)]
-            a, b = links_in_groups(group, fp.view(np.uint64), node, radius)
+            a, b = links_in_groups(group, fp, radius)
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
@@ -138,28 +140,35 @@ def similar_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """doc_id, fingerprint, component_id for every row of ``docs``.
+    """doc_id, fingerprint, component_id, component, text_sha256 for every row of ``docs``.
 
-    ``component_id`` is the smallest doc_id that links reach, the row's own included. Missing, empty
-    and blank texts have fingerprint zero and link like any other. A row without an id takes the
-    component of rows with the same fingerprint and carries no links of its own. An empty table
-    gives an empty result. Other columns of ``docs`` are ignored.
+    ``component`` numbers the groups that links connect; ``component_id`` is the smallest doc_id in the
+    row's group, missing if no row there has one. Missing, empty and blank texts have fingerprint zero
+    and link like any other. Texts link by their fingerprints alone, so ids may repeat or be missing.
+    An empty table gives an empty result. Other columns of ``docs`` are ignored.
     """
     prints = saved(fingerprints(docs, shingle_words))
-    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("node")))
-    components = connected_components(similar_fingerprints(distinct.where("node IS NOT NULL"), radius))
-    labels = saved(
-        distinct.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("least")))
+    components = connected_components(similar_fingerprints(distinct.select("fp"), radius))
+    grouped = saved(
+        distinct.join(components, distinct["fp"] == components["node"], "left").select("fp", "least", F.coalesce("component", "fp").alias("component"))
     )
+    labels = saved(grouped.join(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component").drop("least"))
     # Both sides are plain tables here, so adaptive execution can split a fingerprint with very many rows.
     digits = F.lpad(F.lower(F.hex("fp")), 16, "0")
-    return prints.join(labels, "fp").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return prints.join(labels, "fp").select("doc_id", digits.alias("fingerprint"), "component_id", "component", "text_sha256")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest id."""
-    dropped = find_near_copies(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*(docs[c] for c in docs.columns))
+    """One row of ``docs`` for each group of near copies: the one with the smallest id.
+
+    Where several texts of a group share that id, the one with the smallest hash stays. A row
+    without an id stays only where no row of its group has one.
+    """
+    texts = saved(find_near_copies(docs).groupBy("doc_id", "text_sha256", "component").count())
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_sha256")
+    first = texts.groupBy("component").agg(F.min(place).alias("first"))
+    return chosen_rows(docs, texts.join(first, "component").withColumn("kept", place.eqNullSafe(F.col("first"))))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

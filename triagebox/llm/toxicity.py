@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from triagebox.llm.common import id_remainder, saved
 from triagebox.sources.tables import read_table
@@ -96,8 +98,7 @@ def with_tone(docs: DataFrame, learned: dict[bytes, float]) -> DataFrame:
             kept = [batch.column(field.name) for field in others]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(values, pa.list_(pa.float64()))], [*(f.name for f in others), "features"])
 
-    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in others)
-    return docs.mapInArrow(compute, f"{schema}, features array<double>")
+    return docs.mapInArrow(compute, StructType([*others, StructField("features", ArrayType(DoubleType()))]))
 
 
 def learn_stems(sample: DataFrame) -> dict[bytes, float]:
@@ -127,32 +128,55 @@ def learn_stems(sample: DataFrame) -> dict[bytes, float]:
     return {bytes(row["stem"]): row["w"] for row in telling.collect()}
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """doc_id, held_out, score, predicted for every row of ``docs``.
+def raw_score() -> Column:
+    return vector_to_array("probability")[1].alias("raw")
+
+
+@dataclass(frozen=True)
+class Classifier:
+    stems: dict[bytes, float]
+    trees: GBTClassificationModel
+    calibration: IsotonicRegressionModel
 
-    ``labels`` (doc_id, toxic) are learned where ``held_out``, a condition on doc_id, is false. Half of
-    these rows give the lexicon, three tenths the trees and two tenths the calibration. Missing and
-    blank texts are scored by their all-zero features. Rows with missing or other labels teach
-    nothing; unless trees and calibration see both labels, every score is 0. Repeated rows are
-    scored alike. An empty table gives an empty result. Other columns are ignored.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """row, score: every row of ``docs`` as a struct with the toxicity of its text."""
+        rows = with_tone(docs.select(F.struct("*").alias("row"), "text"), self.stems)
+        raw = self.trees.transform(rows.select("row", array_to_vector("features").alias("features"))).select("row", raw_score())
+        return self.calibration.transform(raw).select("row", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("score"))
+
+
+def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Classifier | None:
+    """Learn from ``labels`` (doc_id, toxic), or None if trees or calibration lack one of the labels.
+
+    Half of the labelled rows give the lexicon, three tenths the trees and two tenths the
+    calibration. Rows with missing or other labels teach nothing.
     """
-    docs = docs.select("doc_id", "text")
-    known = labels.where("toxic IN (0, 1)").where(~held_out).select("doc_id", F.col("toxic").cast("double").alias("label"))
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("double").alias("label"))
     known = known.orderBy(F.xxhash64(F.lit(1), "doc_id"), "doc_id").limit(training_rows)  # few enough to broadcast
     part = F.pmod(F.xxhash64("doc_id"), F.lit(10))
-    sample = docs.join(F.broadcast(known.withColumn("part", part)), "doc_id")
-    learned = learn_stems(sample.where("part < 5"))
-    sample = saved(with_tone(sample.where("part >= 5"), learned))
+    sample = docs.select("doc_id", "text").join(F.broadcast(known.withColumn("part", part)), "doc_id")
+    stems = learn_stems(sample.where("part < 5"))
+    sample = saved(with_tone(sample.where("part >= 5"), stems))
     sample = sample.select(array_to_vector("features").alias("features"), "label", "part").coalesce(1)
     if sample.select("label", F.col("part") < 8).distinct().count() < 4:
-        return docs.select("doc_id", held_out.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return None
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(sample.where("part < 8"))
-    raw = vector_to_array("probability")[1]
-    calibration = IsotonicRegression(featuresCol="raw").fit(trees.transform(sample.where("part >= 8")).select(raw.alias("raw"), "label"))
-    rows = with_tone(docs, learned).select("doc_id", array_to_vector("features").alias("features"))
-    scored = calibration.transform(trees.transform(rows).select("doc_id", raw.alias("raw")))
-    score = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"))
+    calibration = IsotonicRegression(featuresCol="raw").fit(trees.transform(sample.where("part >= 8")).select(raw_score(), "label"))
+    return Classifier(stems, trees, calibration)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """doc_id, held_out, score, predicted for every row of ``docs``.
+
+    ``labels`` (doc_id, toxic) are learned where ``held_out``, a condition on doc_id, is false.
+    Missing and blank texts are scored by their all-zero features. Without enough labels to learn
+    from every score is 0. Repeated rows are scored alike. An empty table gives an empty result.
+    Other columns are ignored.
+    """
+    docs = docs.select("doc_id", "text")
+    model = train(docs, labels.where(~held_out), training_rows)
+    scored = model.score(docs).select("row.doc_id", "score") if model else docs.select("doc_id", F.lit(0.0).alias("score"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +186,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be toxic."""
-    toxic = score_toxicity(docs, labels, F.lit(False)).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+    """``docs`` without the rows predicted to be toxic, each judged by its own text; all stay if there are
+    too few labels to learn from."""
+    model = train(docs, labels)
+    return model.score(docs).where(F.col("score") < THRESHOLD).select("row.*") if model else docs
