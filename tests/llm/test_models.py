@@ -72,6 +72,20 @@ def test_open_markup_ends_as_in_browsers():
     assert [text for text in page.text if text] == ["one two", "three", "a", "b", "four"]
 
 
+def test_silent_element_left_open_ends_with_what_holds_it():
+    for tag in "button select video audio object iframe noscript canvas svg".split():
+        for holder in ("div", "nav", "span", "p"):
+            page = PageTree(f"<article><{holder}><{tag}>no</{holder}><p>one</p><p>two</p></article>")
+            assert [text for text in page.text if text] == ["one", "two"], (tag, holder)
+    page = PageTree("<div>one <button><span>no</span><p>no<p>no</button>two<button>no<button>no</button> three</div><p><video src=x><p>four")
+    assert [text for text in page.text if text] == ["one", "two three", "four"]
+
+
+def test_formulas_belong_to_the_text():
+    page = PageTree("<p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math> hold.</p>")
+    assert [text for text in page.text if text] == ["Let x=2 hold."]
+
+
 def test_patterns_and_returning_numbers(spark):
     # Invented addresses and numbers.
     texts = [f"word {i} call +1 (988) 555-{1000 + i} or mail x{i}@mail.example.org from 10.0.0.{i} now 3.5 of 12" for i in range(60)]

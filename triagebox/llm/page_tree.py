@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
-SILENT = frozenset("script style template noscript svg math iframe object canvas audio video textarea select button title".split())
+INLINE |= frozenset(
+    """math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle
+    msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split()
+)
+# Browsers show no annotations of formulas, only the formulas.
+SILENT = frozenset("script style template noscript svg iframe object canvas audio video textarea select button title annotation annotation-xml".split())
+MEDIA = frozenset("audio canvas video".split())  # a new block in one of them can end what holds it
+NOT_NESTED = frozenset("button select".split())  # opening one ends an open one
 KEEPS_PARAGRAPH = SILENT | {"body", "html", "head"}
 # What an opening tag ends when it is left open, and how far out it may reach.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "table tr"), "th": ("td th", "table tr")}
@@ -31,7 +39,8 @@ class PageTree(HTMLParser):
     """Elements that form blocks, and runs of text between block boundaries, as one list of nodes.
 
     A node's parent comes before it. ``text`` is None for elements. Markup that is left open ends
-    where browsers end it; text of scripts, styles and controls is left out.
+    where browsers end it; text of scripts, styles and controls is left out. One of these that is left
+    open ends with the element that holds it, so what follows there is kept.
     """
 
     def __init__(self, html: str):
@@ -40,7 +49,10 @@ class PageTree(HTMLParser):
         self.names: list[tuple[int, int]] = [(0, 0)]  # own attribute tokens that suggest furniture, content
         self.linked: list[int] = [0]
         self.marked: set[int] = set()
-        self.open, self.parts, self.in_link, self.link_chars, self.silent = [0], [], 0, 0, 0
+        self.open, self.parts, self.in_link, self.link_chars = [0], [], 0, 0
+        self.inline: Counter[str] = Counter()  # open inline elements by tag
+        # Open silent elements: tag, open blocks and inline elements around it, and the first block that a new block in it may end.
+        self.silent: list[tuple[str, int, Counter[str], int]] = []
         self.feed(html)
         self.close()
         self.end_run()
@@ -63,17 +75,31 @@ class PageTree(HTMLParser):
 
     def end_open(self, tags: frozenset[str], within: frozenset[str] = frozenset()) -> None:
         """Close the innermost open element among ``tags``, unless one of ``within`` holds it."""
-        for depth in range(len(self.open) - 1, 0, -1):
+        first = self.silent[-1][3] if self.silent and within else 1
+        for depth in range(len(self.open) - 1, first - 1, -1):
             tag = self.tag[self.open[depth]]
             if tag in tags:
                 del self.open[depth:]
+                while self.silent and self.silent[-1][1] > depth:
+                    self.silent.pop()
                 return
             if tag in within:
                 return
 
+    def end_silent(self, tag: str) -> None:
+        """Close the innermost silent element of this tag and all that was left open in it."""
+        for i in range(len(self.silent) - 1, -1, -1):
+            if self.silent[i][0] == tag:
+                _, depth, self.inline, _ = self.silent[i]
+                del self.open[depth:], self.silent[i:]
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
-            self.silent += 1
+            if tag in NOT_NESTED:
+                self.end_silent(tag)
+            depth, first = len(self.open), self.silent[-1][3] if self.silent else 1
+            self.silent.append((tag, depth, self.inline.copy(), first if tag in MEDIA else depth))
             return
         if tag in VOID:
             if tag == "hr":
@@ -83,6 +109,7 @@ class PageTree(HTMLParser):
             return
         if tag in INLINE:
             self.in_link += tag == "a"
+            self.inline[tag] += 1
             return
         self.end_run()
         self.in_link = 0
@@ -102,13 +129,18 @@ class PageTree(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag in SILENT:
-            self.silent -= 1
+            self.end_silent(tag)
+        elif tag in INLINE:
+            self.inline[tag] -= 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
+            self.end_silent(tag)
         elif tag in INLINE:
             self.in_link = max(0, self.in_link - (tag == "a"))
+            self.inline[tag] = max(0, self.inline[tag] - 1)
+            while self.silent and self.silent[-1][2][tag] > self.inline[tag]:
+                del self.open[self.silent.pop()[1] :]
         elif tag not in VOID:
             self.end_run()
             self.end_open(frozenset((tag,)))
