@@ -127,3 +127,10 @@ def test_language_model_counts_and_gain(spark):
         assert math.isclose(r["base_score"], sum(math.log10((counts[w] + 1) / (size + kinds + 1)) for w in words), rel_tol=1e-9)
         assert r["score"] < 0
     assert sum(r["score"] for r in result) > sum(r["base_score"] for r in result)
+
+
+def test_language_model_tells_words_with_one_ending_apart(spark):
+    # Made-up texts: "rain" and "train" end alike, but different words follow them.
+    rows = [(i, ("rain falls", "train leaves")[i % 2], "a") for i in range(80)] + [(100, "rain falls", "a"), (101, "rain leaves", "a")]
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(documents(spark, rows), F.col("doc_id") >= 100).collect()}
+    assert got[100] > got[101] + 0.5
