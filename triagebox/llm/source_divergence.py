@@ -12,6 +12,7 @@ import heapq
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,19 @@ LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
-BLOCK_POSTINGS = 300_000  # different terms of a source a task holds before it writes a block
-PAGE_POSTINGS = 4_096
+BLOCK_POSTINGS = 600_000  # different terms of each source a task holds before it writes a block
+PAGE_TERMS = 4_096
 MATRIX_CELLS = 2_000_000
 
 # Letters stay, A to Z in lower case; so does every byte of a character beyond ASCII. The rest separates terms.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
-RUNS = pa.schema({"shard": pa.int32(), "first": pa.binary(), "terms": pa.list_(pa.binary()), "place": pa.int32(), "counts": pa.list_(pa.int64()), "docs": pa.list_(pa.int64())})
-RUNS_DDL = "shard int, first binary, terms array<binary>, place int, counts array<bigint>, docs array<bigint>"
+# A page holds terms in order, joined by spaces. Term i is in docs[i] documents and used by the next widths[i] of ``places``.
+PAGES = pa.schema({
+    "shard": pa.int32(), "first": pa.binary(), "terms": pa.binary(), "docs": pa.list_(pa.int64()),
+    "widths": pa.list_(pa.int32()), "places": pa.list_(pa.int32()), "counts": pa.list_(pa.int64()),
+})
+PAGES_DDL = "shard int, first binary, terms binary, docs array<bigint>, widths array<int>, places array<int>, counts array<bigint>"
 TERMS = pa.schema({"lang": pa.string(), "term": pa.binary(), "places": pa.list_(pa.int32()), "counts": pa.list_(pa.int64())})
 TERMS_DDL = "lang string, term binary, places array<int>, counts array<bigint>"
 
@@ -42,92 +47,128 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(LETTERS).split()
 
 
-def write_runs(counts: dict[int, Counter], docs: dict[int, Counter], langs: list[int], shards: int) -> Iterator[pa.RecordBatch]:
-    """A block as pages in term order. Terms carry the number of their language in front, as equal words of two languages differ."""
-    pages = []
-    for place, found in counts.items():
-        runs = defaultdict(list)
-        for term in sorted(found):
-            runs[zlib.crc32(term) % shards].append(term)
-        lang = langs[place].to_bytes(4, "big")
-        for shard, terms in runs.items():
-            for start in range(0, len(terms), PAGE_POSTINGS):
-                page = terms[start : start + PAGE_POSTINGS]
-                seen = docs[place]
-                pages.append((shard, lang + page[0], [lang + t for t in page], place, [found[t] for t in page], [seen[t] for t in page]))
-    if pages:
-        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*pages), RUNS)], schema=RUNS)
-
-
-def postings_of(docs: DataFrame, groups: list[tuple[str, str]], shards: int, block: int) -> DataFrame:
-    """Runs of term counts and document counts for the groups (language, source) of ``docs``."""
+class Block:
+    """Term counts of the texts read since the last block was written."""
+
+    def __init__(self, langs: list[int]):
+        self.langs = langs  # the number of each place's language
+        self.counts: dict[int, Counter] = defaultdict(Counter)
+        self.docs: dict[int, Counter] = defaultdict(Counter)
+        self.postings = 0
+
+    def add(self, place: int, terms: list[bytes]) -> None:
+        counts = self.counts[place]
+        self.postings -= len(counts)
+        counts.update(terms)
+        self.postings += len(counts)
+        self.docs[self.langs[place]].update(set(terms))
+
+    def pages(self, shards: int) -> Iterator[tuple]:
+        """One run for each shard, in term order. The number of its language goes before a term, as equal words of two languages differ."""
+        keys, docs, found = [], [], []
+        for lang, terms in sorted(self.docs.items()):
+            ordered, prefix = sorted(terms), b"%08x:" % lang
+            index = dict(zip(ordered, range(len(keys), len(keys) + len(ordered))))
+            keys += [prefix + term for term in ordered]
+            docs += map(terms.__getitem__, ordered)
+            for place, counts in self.counts.items():
+                if self.langs[place] == lang:
+                    found.append((np.fromiter(map(index.__getitem__, counts), np.int64), np.full(len(counts), place), np.fromiter(counts.values(), np.int64)))
+        if not keys:
+            return
+        shard = np.fromiter(map(zlib.crc32, keys), np.int64) % shards
+        order = np.argsort(shard, kind="stable")
+        rank = np.empty(len(keys), np.int64)
+        rank[order] = np.arange(len(keys))
+        at, places, counts = map(np.concatenate, zip(*found))
+        by_rank = np.argsort(rank[at], kind="stable")
+        places, counts, widths = places[by_rank], counts[by_rank], np.bincount(rank[at], minlength=len(keys))
+        ends, docs = np.cumsum(widths), np.array(docs)[order]
+        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+        for number in range(shards):
+            for start in range(bounds[number], bounds[number + 1], PAGE_TERMS):
+                part = slice(start, min(start + PAGE_TERMS, bounds[number + 1]))
+                terms, uses = [keys[i] for i in order[part]], slice(ends[start] - widths[start], ends[part.stop - 1])
+                yield number, terms[0], b" ".join(terms), docs[part], widths[part], places[uses], counts[uses]
+
+
+def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([] for _ in schema)
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
+
+
+def plain(value: pa.Scalar) -> int | bytes | list[int]:
+    return value.values.to_numpy().tolist() if isinstance(value, pa.ListScalar) else value.as_py()
+
+
+def runs_of(docs: DataFrame, groups: list[tuple[str, str]], shards: int, postings: int) -> DataFrame:
+    """Pages of term counts for the groups (language, source) of ``docs``."""
     places = {group: place for place, group in enumerate(groups)}
     names = sorted({lang for lang, _ in groups})
     langs = [names.index(lang) for lang, _ in groups]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, docs, held = defaultdict(Counter), defaultdict(Counter), 0
+        block = Block(langs)
         for batch in batches:
             for lang, source, text in zip(*(batch.column(name) for name in ("lang", "source", "text"))):
-                place, terms = places[lang.as_py(), source.as_py()], terms_of(text.as_py())
-                held -= len(counts[place])
-                counts[place].update(terms)
-                docs[place].update(set(terms))
-                held += len(counts[place])
-                if held >= block:
-                    yield from write_runs(counts, docs, langs, shards)
-                    counts, docs, held = defaultdict(Counter), defaultdict(Counter), 0
-        yield from write_runs(counts, docs, langs, shards)
+                block.add(places[lang.as_py(), source.as_py()], terms_of(text.as_py()))
+                if block.postings >= postings:
+                    yield as_batch(list(block.pages(shards)), PAGES)
+                    block = Block(langs)
+        yield as_batch(list(block.pages(shards)), PAGES)
 
-    return docs.mapInArrow(index, RUNS_DDL)
+    return docs.mapInArrow(index, PAGES_DDL)
 
 
-def merged_terms(pages: Iterator[tuple]) -> Iterator[tuple[bytes, dict[int, int], int]]:
-    """term, count by place, documents: each term once, from pages (shard, first, terms, place, counts, docs)
-    sorted by shard and first term.
+def merged_terms(pages: Iterator[tuple], least: int) -> Iterator[tuple[bytes, Counter]]:
+    """term, count by place: each term in ``least`` documents or more, once, from pages sorted by shard and first term.
 
-    Only pages that overlap are open at once. A term is complete when the next page starts beyond it.
+    A heap holds the next term of every page begun. A term is complete when the next page starts beyond it.
     """
-    heap, shard, number = [], None, 0
+    heap, shard = [], None
 
-    def finished(limit: bytes | None) -> Iterator[tuple[bytes, dict[int, int], int]]:
+    def finished(limit: bytes | None) -> Iterator[tuple[bytes, Counter]]:
         while heap and (limit is None or heap[0][0] < limit):
-            term, counts, documents = heap[0][0], Counter(), 0
+            term, documents, uses = heap[0][0], 0, []
             while heap and heap[0][0] == term:
-                _, order, at, page = heap[0]
-                _, _, terms, place, found, docs = page
-                counts[place] += found[at]
+                _, number, at, page = heap[0]
+                terms, docs, starts, _, _ = page
                 documents += docs[at]
+                uses.append((page, at))
                 if at + 1 < len(terms):
-                    heapq.heapreplace(heap, (terms[at + 1], order, at + 1, page))
+                    heapq.heapreplace(heap, (terms[at + 1], number, at + 1, page))
                 else:
                     heapq.heappop(heap)
-            yield term, counts, documents
-
-    for page in pages:
-        yield from finished(page[1] if page[0] == shard else None)
-        shard, number = page[0], number + 1
-        heapq.heappush(heap, (page[1], number, 0, page))
+            if documents >= least:
+                counts = Counter()
+                for (_, _, starts, places, found), at in uses:
+                    for i in range(starts[at], starts[at + 1]):
+                        counts[places[i]] += found[i]
+                yield term, counts
+
+    for number, (page_shard, first, terms, docs, widths, places, counts) in enumerate(pages):
+        yield from finished(first if page_shard == shard else None)
+        shard = page_shard
+        heapq.heappush(heap, (first, number, 0, (terms.split(b" "), docs, [0, *accumulate(widths)], places, counts)))
     yield from finished(None)
 
 
-def term_counts(docs: DataFrame, groups: list[tuple[str, str]], least: int, shards: int, block: int = BLOCK_POSTINGS) -> DataFrame:
+def term_counts(docs: DataFrame, groups: list[tuple[str, str]], least: int, shards: int, postings: int = BLOCK_POSTINGS) -> DataFrame:
     """lang, term, places, counts: every term in at least ``least`` documents of its language, with the groups that use it."""
     names = sorted({lang for lang, _ in groups})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (tuple(column[i].as_py() for column in batch.columns) for batch in batches for i in range(batch.num_rows))
+        pages = (tuple(plain(column[i]) for column in batch.columns) for batch in batches for i in range(batch.num_rows))
         rows = []
-        for key, counts, documents in merged_terms(pages):
-            if documents >= least:
-                rows.append((names[int.from_bytes(key[:4], "big")], key[4:], list(counts), list(counts.values())))
-            if len(rows) == PAGE_POSTINGS:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), TERMS)], schema=TERMS)
+        for key, counts in merged_terms(pages, least):
+            lang, term = key.split(b":", 1)
+            rows.append((names[int(lang, 16)], term, list(counts), list(counts.values())))
+            if len(rows) == PAGE_TERMS:
+                yield as_batch(rows, TERMS)
                 rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), TERMS)], schema=TERMS)
+        yield as_batch(rows, TERMS)
 
-    runs = postings_of(docs, groups, shards, block)
+    runs = runs_of(docs, groups, shards, postings)
     return runs.repartition("shard").sortWithinPartitions("shard", "first").mapInArrow(merge, TERMS_DDL)
 
 
@@ -196,15 +237,13 @@ def typical_terms(terms: DataFrame, totals: dict[int, int], lang_totals: dict[st
             for lang, term, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
                 usual = share(sum(counts), lang_totals[lang], sizes[lang])
                 found += [(p, term, value) for p, n in zip(places, counts) if (value := share(n, totals[p], sizes[lang]) - usual) > 0]
-            columns = zip(*found) if found else ([], [], [])
-            types = (pa.int32(), pa.binary(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["place", "item", "value"])
+            yield as_batch(found, pa.schema({"place": pa.int32(), "item": pa.binary(), "value": pa.int64()}))
 
     found = terms.select("lang", "term", "places", "counts").mapInArrow(excess, "place int, item binary, value bigint")
     return found.withColumn("item", F.col("item").cast("string"))
 
 
-def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS, block: int = BLOCK_POSTINGS) -> DataFrame:
+def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS, postings: int = BLOCK_POSTINGS) -> DataFrame:
     """lang, source, part, item, value, rank for every source of every language.
 
     Part 'pair' compares a source with each other source of its language: the summed differences of their
@@ -220,8 +259,9 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top_terms: int
     empty = F.lit("")
     docs = docs.select(*(F.coalesce(name, empty).alias(name) for name in ("lang", "source")), F.coalesce("text", empty).cast("binary").alias("text"))
     groups = sorted(map(tuple, docs.select("lang", "source").distinct().collect()))
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    terms = saved(term_counts(docs, groups, least, shards, block))
+    # Merging is light work. More shards than this would only cut each block into slivers.
+    shards = max(32, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+    terms = saved(term_counts(docs, groups, least, shards, postings))
 
     sizes = {lang: n for lang, n in terms.groupBy("lang").count().collect()}
     used = terms.select(F.explode(F.arrays_zip("places", "counts")).alias("use")).groupBy("use.places").agg(F.sum("use.counts"))
