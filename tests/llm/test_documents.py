@@ -91,6 +91,20 @@ def test_packing_is_gapless_and_keeps_every_token(docs):
     assert len(bins) <= -(-sum(total.values()) // 1024) + 2
 
 
+def test_packing_takes_very_long_runs_of_one_character(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x" * 2_000_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = {(r["doc_id"], r["start"]): (r["length"], r["ids_crc32"]) for r in packing.pack(docs).collect()}
+    for i, text in enumerate(texts):
+        ids, start = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4"), 0
+        while start < len(ids):
+            length, checksum = pieces.pop((i, start))
+            assert checksum == zlib.crc32(ids[start : start + length].tobytes())
+            start += length
+    assert not pieces
+
+
 @pytest.mark.parametrize("weak_attempts", [0, 2])
 def test_exact_copies_survive_identifier_clashes(docs, weak_attempts):
     def identify(chunk, attempt):

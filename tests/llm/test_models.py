@@ -44,6 +44,11 @@ def test_toxicity_learns_unlisted_insults(spark):
     assert accuracy(toxicity.score_toxicity(docs, labels, F.col("doc_id") % 2 == 1), lambda i: int(i % 8 < 2)) > 0.95
 
 
+def test_disguised_insults_count_at_any_length():
+    disguised = lambda word: toxicity.tone(f"plain words around {word} here", {})[5]
+    assert disguised("1d10t") == disguised("1" + "-" * 500 + "d10t") == 1 and disguised("tidiot") == 0
+
+
 def test_toxic_rows_go_by_their_own_text(spark):
     docs, labels = labelled(spark, lambda rng, text: text.replace(" ", " zorgling ", 3))  # an invented insult
     clean, toxic = (docs.where(F.col("doc_id") == i).first()["text"] for i in (2, 0))

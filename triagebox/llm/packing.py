@@ -21,6 +21,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from triagebox.llm.common import saved, with_running_total
 from triagebox.sources.tables import read_table
@@ -28,6 +29,7 @@ from triagebox.sources.tables import read_table
 CAPACITY = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -42,6 +44,20 @@ def encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def slow_encoding(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
+
+
+def token_ids(text: str, folder: str) -> np.ndarray:
+    """The ids of a whole text. The fast encoder can't match white space of about a million characters in a row; the
+    slow one gives the same ids and takes any text."""
+    try:
+        return encoding(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(slow_encoding(folder).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length, ids_crc32.
 
@@ -51,11 +67,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity: in
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(tokenizer_dir or os.environ["TOKENIZER_DIR"]).encode_to_numpy
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids = np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(text or "", folder), END_ID).astype("<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
                     rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))

@@ -24,7 +24,6 @@ from triagebox.llm.common import id_remainder, saved
 from triagebox.sources.tables import read_table
 
 TRAINING_ROWS = 20_000  # most labelled documents to learn from, chosen by a hash of their id
-LEXICON_ROWS = 5_000
 STEM_BYTES = 6
 LEAST_STEM_BYTES = 4
 TREES = 15
@@ -72,7 +71,7 @@ def tone(text: str, learned: dict[bytes, float]) -> list[float]:
     weights = [w for w in map(learned.get, stems(words)) if w]
     hits = [i for i, word in enumerate(words) if word in LEXICON]
     near = sum(not ADDRESS.isdisjoint(words[max(0, i - NEAR_WORDS) : i + NEAR_WORDS + 1]) for i in hits)
-    odd = {word for word in text.lower().encode().split() if not word.isalpha() and len(word) < 40}
+    odd = {word for word in text.lower().encode().split() if not word.isalpha()}
     uncovered = {word.strip(MARKS).translate(DISGUISE, b".,;:?\"'()*_-") for word in odd if word.strip(MARKS).translate(None, MARKS) not in LEXICON}
     disguised = len(uncovered & LEXICON)
     return [
@@ -105,7 +104,7 @@ def learn_stems(sample: DataFrame) -> dict[bytes, float]:
     """Word beginnings that occur in far more toxic than other documents, with their log ratio.
 
     ``sample`` has columns text and label. A beginning counts once per document, is summed within
-    each task first, and must stand out by several standard errors.
+    each task first, and must stand out by several standard errors. The bounded sample bounds their number.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +123,7 @@ def learn_stems(sample: DataFrame) -> dict[bytes, float]:
     weight = F.log((F.col("toxic") + 0.5) / (every["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (every["clean"] + 1))
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     telling = counts.where((F.length("stem") >= LEAST_STEM_BYTES) & (F.col("toxic") >= 3)).select("stem", weight.alias("w"), (weight / error).alias("z"))
-    telling = telling.where("z > 4 OR z > 3 AND w > 3").orderBy(F.desc("z"), "stem").limit(LEXICON_ROWS)
+    telling = telling.where("z > 4 OR z > 3 AND w > 3")
     return {bytes(row["stem"]): row["w"] for row in telling.collect()}
 
 
