@@ -17,6 +17,7 @@ from triagebox.errors import ValidationError
 from triagebox.functions.numbers import parse_number
 from triagebox.functions.priority import priority_ordinal
 from triagebox.operators.ordering import ordered_index, top_rows
+from triagebox.operators.text import with_text
 
 DEFAULT_KS: tuple[int, ...] = (50, 100, 250, 500)
 
@@ -114,12 +115,13 @@ def require_rankable(annotated: DataFrame) -> None:
 
 
 def _project_baseline(df: DataFrame) -> DataFrame:
-    return df.select(*BASELINE_COLUMNS)
+    """The baseline's columns. Texts are built here, for ranked rows only, unless ``df`` has them."""
+    return (df if "text" in df.columns else with_text(df)).select(*BASELINE_COLUMNS)
 
 
 def rank_all(valid: DataFrame) -> DataFrame:
     """Every valid row with ``rank_priority_only`` 1..n, computed by a distributed sort."""
-    needed = [c for c in BASELINE_COLUMNS if c != "rank_priority_only"]
+    needed = [c for c in (*BASELINE_COLUMNS, "summary") if c in valid.columns]
     indexed = ordered_index(valid.select(*needed, "created_num"), rank_order(), "_pos")
     return _project_baseline(indexed.withColumn("rank_priority_only", F.col("_pos") + 1))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triagebox.functions.text import normalize_text, text_length
@@ -23,15 +23,25 @@ def with_text(export: DataFrame) -> DataFrame:
     return export.select("*", text).withColumn("text_len", text_length(F.col("text")))
 
 
+def long_enough(min_len: int = DEFAULT_MIN_LEN) -> Column:
+    """Whether a row's ``text_len`` would reach ``min_len``, mostly without building its text.
+
+    The beginning of the summary decides if it is long enough by itself, as more text never makes the result
+    shorter. Only otherwise is the whole summary read.
+    """
+    beginning = F.substring("summary", 1, max(200, 4 * int(min_len)))
+    return (text_length(normalize_text(beginning)) >= int(min_len)) | (text_length(normalize_text(F.col("summary"))) >= int(min_len))
+
+
 def keep_min_length(processed: DataFrame, min_len: int = DEFAULT_MIN_LEN) -> DataFrame:
     """The kept rows: ``text_len >= min_len``. Repeated lines and keys are all kept."""
     return processed.where(F.col("text_len") >= F.lit(int(min_len)))
 
 
-def filter_counts(processed: DataFrame, min_len: int = DEFAULT_MIN_LEN) -> DataFrame:
+def filter_counts(export: DataFrame, min_len: int = DEFAULT_MIN_LEN) -> DataFrame:
     """Rows before, after and removed by the length filter, in one pass."""
-    kept = F.col("text_len") >= F.lit(int(min_len))
-    return processed.agg(
+    kept = long_enough(min_len)
+    return export.agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(kept).alias("rows_after"),
         F.count_if(~kept).alias("removed_short_text"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triagebox.operators.baseline import annotate_rank_keys, rank_top, split_valid
 from triagebox.operators.ordering import scan_partitions
-from triagebox.operators.text import DEFAULT_MIN_LEN, keep_min_length, with_text
+from triagebox.operators.text import DEFAULT_MIN_LEN, keep_min_length, long_enough, with_text
 from triagebox.session import checkpoint_root
 from triagebox.sources.configs import gate_config, read_gate_configs
 from triagebox.sources.export import read_issue_export
@@ -54,8 +54,8 @@ class Stages:
 
     @cached_property
     def annotated(self) -> DataFrame:
-        """Kept rows with ``priority_ordinal`` and ``created_num``."""
-        return annotate_rank_keys(self.kept)
+        """Kept rows with ``priority_ordinal`` and ``created_num``, their texts not built yet."""
+        return annotate_rank_keys(self.export.where(long_enough(self.min_len)))
 
     @cached_property
     def _split(self):

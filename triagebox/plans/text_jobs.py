@@ -34,7 +34,7 @@ def build_text(
 
 
 def text_filter_counts(spark: SparkSession, tables_dir: str, min_len: int = DEFAULT_MIN_LEN) -> DataFrame:
-    return filter_counts(Stages(spark, tables_dir).processed_all, min_len)
+    return filter_counts(Stages(spark, tables_dir).export, min_len)
 
 
 def describe_text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
