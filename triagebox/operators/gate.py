@@ -158,6 +158,17 @@ def gate_report(
     )
 
 
+def report_document(report: DataFrame, ks, quantile: bool) -> DataFrame:
+    """The rows of ``gate_report`` as one nested row: the rule, under the quantile rule its thresholds, and a field for each K."""
+    numbers = F.struct("K", "baseline_count", "ready_count", "deferred_count", "deferred_rate", "deferred_reason_counts")
+    levels = F.struct("S_q", "V_q", "S_min_quantile", "V_max_quantile")
+    return report.agg(
+        F.first("gate_rule").alias("gate_rule"),
+        *([F.first(levels).alias("thresholds")] if quantile else []),
+        *(F.first(F.when(F.col("K") == k, numbers), ignorenulls=True).alias(str(k)) for k in normalize_ks(ks)),
+    )
+
+
 def gate_by_k(joined: DataFrame, cfg: GateConfig, thresholds: Thresholds | None, ks) -> DataFrame:
     """Gate the largest selection once, then copy each row into every K it belongs to."""
     return expand_ks(apply_gate(joined, cfg, thresholds), ks)

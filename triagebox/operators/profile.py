@@ -78,3 +78,26 @@ def duplicate_rows(df: DataFrame, content_columns, key: str = "issue_key") -> Da
         .where(F.col("n_lines") > 1)
         .drop("_hash")
     )
+
+
+def schema_document(report: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The (measure, item, n) rows of a schema report as one nested row."""
+
+    def number(measure: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col("n"))).alias(measure)
+
+    def counts(measure: str, name: str) -> Column:
+        entries = F.collect_list(F.when(F.col("measure") == measure, F.struct("item", "n")))
+        return F.map_from_entries(F.array_sort(entries)).alias(name)
+
+    return report.agg(
+        number("rows"),
+        F.array(*map(F.lit, columns)).alias("columns"),
+        counts("missing", "missing_per_column"),
+        counts("issue_type_top10", "issue_type_counts_top10"),
+        counts("priority", "priority_counts"),
+        counts("status_top10", "status_counts_top10"),
+        counts("project", "project_counts"),
+        number("unique_issue_keys"),
+        number("duplicate_issue_keys"),
+    )

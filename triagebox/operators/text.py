@@ -81,3 +81,16 @@ def length_stats_from_histogram(hist: DataFrame, *group_cols: str, min_len: int
         F.percentile("text_len", F.lit(0.75), F.col("_cnt")).alias("p75"),
         F.max("text_len").alias("max"),
     )
+
+
+def text_document(report: DataFrame) -> DataFrame:
+    """The one row of a text report with its length statistics gathered in a field of their own."""
+    names = {"len_count": "count", "len_mean": "mean", "len_std": "std", "len_min": "min", "len_p25": "25%", "len_p50": "50%", "len_p75": "75%", "len_max": "max"}
+    return report.select(
+        "rows_before",
+        "rows_after",
+        "removed_short_text",
+        "min_len",
+        F.struct(*(F.col(column).alias(name) for column, name in names.items())).alias("text_len_describe"),
+        F.coalesce("shortest5", F.array()).alias("removed_examples_shortest5"),
+    )

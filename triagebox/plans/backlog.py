@@ -7,7 +7,7 @@ version in force.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagebox.functions.numbers import parse_number
@@ -23,10 +23,19 @@ def current_issues(lines: DataFrame) -> DataFrame:
     An update time that is missing or no number counts as oldest. A line without an issue key
     stands for itself. Repeated lines count once. The result does not depend on the lines' order.
     """
-    lines = load_issue_export(lines)
-    own_line = F.when(F.col("issue_key").isNull(), F.col("line_no"))
+    return newest_lines(load_issue_export(lines))
+
+
+def issue_identity() -> tuple[Column, Column]:
+    """What tells issues apart: the key, and for a line without one its number. Both may be NULL."""
+    return F.col("issue_key"), F.when(F.col("issue_key").isNull(), F.col("line_no"))
+
+
+def newest_lines(lines: DataFrame) -> DataFrame:
+    """``current_issues`` of lines already loaded, carrying only the columns they have."""
+    key, own_line = issue_identity()
     newest = F.max_by(F.struct(*lines.columns), F.struct(parse_number(F.col("updated_ts")), "line_no"))
-    return lines.groupBy(F.col("issue_key").alias("_key"), own_line.alias("_line")).agg(newest.alias("_row")).select("_row.*")
+    return lines.groupBy(key.alias("_key"), own_line.alias("_line")).agg(newest.alias("_row")).select("_row.*")
 
 
 def _versions(spark: SparkSession, store: str) -> list[int]:

@@ -6,11 +6,11 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from triagebox.plans import approx_jobs, baseline_jobs, export_jobs, gate_jobs, score_jobs, text_jobs
+from triagebox.plans import approx_jobs, baseline_jobs, export_jobs, gate_jobs, report_jobs, score_jobs, text_jobs
 from triagebox.plans import reference_sql as ref
 from triagebox.streaming import stream_jobs
 
-_MODULES = (export_jobs, text_jobs, baseline_jobs, score_jobs, gate_jobs, approx_jobs, stream_jobs)
+_MODULES = (export_jobs, text_jobs, baseline_jobs, score_jobs, gate_jobs, report_jobs, approx_jobs, stream_jobs)
 
 # Streaming jobs end with the same rows as these batch jobs.
 STREAM_EQUIVALENTS = {
@@ -44,9 +44,10 @@ def jobs() -> dict:
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name (default parameters), streaming jobs included."""
     out = {
-        name[: -len("_SQL")].lower(): getattr(ref, name)
-        for name in dir(ref)
-        if name.endswith("_SQL") and isinstance(getattr(ref, name), str)
+        name[: -len("_SQL")].lower(): getattr(module, name)
+        for module in (*_MODULES, ref)
+        for name in dir(module)
+        if name.endswith("_SQL") and not name.startswith("_") and isinstance(getattr(module, name), str)
     }
     for stream, batch in STREAM_EQUIVALENTS.items():
         out[stream] = out[batch]

@@ -138,6 +138,6 @@ def profile_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     for part in parts[1:]:
         report = report.unionByName(part)
     if out_dir:
-        write_report(report, f"{out_dir}/schema_report")
+        write_report(prof.schema_document(report, EXPORT_COLUMNS), f"{out_dir}/schema_report")
         preview_export(spark, tables_dir, out_dir=out_dir)
     return report

@@ -54,13 +54,17 @@ def gate_run(
     ks=DEFAULT_KS,
     scores: DataFrame | None = None,
     stages: Stages | None = None,
+    selection: DataFrame | None = None,
 ) -> GateRun:
-    """Validate the config, fix the thresholds and plan the gated rows of every K."""
+    """Validate the config, fix the thresholds and plan the gated rows of every K.
+
+    ``selection`` holds at least the baseline rows of the largest K; by default they are ranked from the export.
+    """
     stages = stages or Stages(spark, tables_dir)
     cfg = stages.config(config_id)  # validates before any work
     ks = normalize_ks(ks)
     scores = stages.score_sheet if scores is None else scores
-    selection = stages.top(max(ks))
+    selection = stages.top(max(ks)) if selection is None else selection.where(F.col("rank_priority_only") <= max(ks))
     thresholds = g.thresholds_for(cfg, scores)
     joined = attach_scores(selection, scores, max(ks))
     return GateRun(stages, cfg, ks, selection, thresholds, g.gate_by_k(joined, cfg, thresholds, ks))
@@ -93,7 +97,7 @@ def apply_readiness_gate(
     run = gate_run(spark, tables_dir, config_id, ks)
     gated = run.gated.select(*GATED_COLUMNS)
     if out_dir:
-        _write_gate_outputs(spark, run, out_dir)
+        write_gate_outputs(spark, run, out_dir)
     return gated
 
 
@@ -101,11 +105,14 @@ def _ready_rows(run: GateRun) -> DataFrame:
     return run.gated.where(F.col("is_ready"))
 
 
-def _write_gate_outputs(spark: SparkSession, run: GateRun, out_dir: str) -> None:
+def write_gate_outputs(spark: SparkSession, run: GateRun, out_dir: str) -> None:
     write_sets(_ready_rows(run), f"{out_dir}/ready", order_by=["rank_priority_only", "score_line_no"], sets=run.ks)
-    report = _report(spark, run)
+    _write_reports(_report(spark, run), run, out_dir)
+
+
+def _write_reports(report: DataFrame, run: GateRun, out_dir: str) -> None:
     write_sets(report, f"{out_dir}/gate_report_per_k", fmt="json")
-    write_report(report, f"{out_dir}/gate_report_all")
+    write_report(g.report_document(report, run.ks, run.cfg.is_quantile), f"{out_dir}/gate_report_all")
 
 
 def _summary(spark: SparkSession, run: GateRun) -> DataFrame:
@@ -203,8 +210,7 @@ def gate_report(
     run = gate_run(spark, tables_dir, config_id, ks)
     report = _report(spark, run)
     if out_dir:
-        write_sets(report, f"{out_dir}/gate_report_per_k", fmt="json")
-        write_report(report, f"{out_dir}/gate_report_all")
+        _write_reports(report, run, out_dir)
     return report
 
 
@@ -398,5 +404,5 @@ def readiness_triage(
     if out_dir:
         build_text(spark, tables_dir, min_len, out_dir=out_dir)
         rank_baseline_quarantined(spark, tables_dir, min_len=min_len, out_dir=out_dir)
-        _write_gate_outputs(spark, run, out_dir)
+        write_gate_outputs(spark, run, out_dir)
     return _summary(spark, run)

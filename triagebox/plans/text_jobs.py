@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagebox.operators.ordering import top_rows
-from triagebox.operators.text import DEFAULT_MIN_LEN, filter_counts, length_histogram, length_stats_from_histogram
+from triagebox.operators.text import DEFAULT_MIN_LEN, filter_counts, length_histogram, length_stats_from_histogram, text_document
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import EXPORT_COLUMNS
 from triagebox.sources.files import write_report, write_table
@@ -29,7 +29,7 @@ def build_text(
     processed = stages.kept.select("line_no", *EXPORT_COLUMNS, "text", "text_len")
     if out_dir:
         write_table(processed, f"{out_dir}/processed", order_by=["line_no"])
-        write_report(text_report(spark, tables_dir, min_len), f"{out_dir}/text_report")
+        write_report(text_document(text_report(spark, tables_dir, min_len)), f"{out_dir}/text_report")
     return processed
 
 
@@ -112,7 +112,7 @@ def text_report(
         "shortest5",
     )
     if out_dir:
-        write_report(report, f"{out_dir}/text_report")
+        write_report(text_document(report), f"{out_dir}/text_report")
     return report
 
 
