@@ -23,9 +23,11 @@ def test_readiness_triage_writes_every_stage(spark, sf0001, workdir):
     for name in ("processed", "text_report", "baseline", "quarantine", "scores", "ready", "gate_report_per_k", "gate_report_all"):
         assert os.path.isdir(os.path.join(out, name)), name
     assert sorted(d for d in os.listdir(os.path.join(out, "ready")) if d.startswith("K=")) == ["K=100", "K=250", "K=50", "K=500"]
-    combined = sorted(_json_lines(os.path.join(out, "gate_report_all")), key=lambda r: r["K"])
-    assert [(r["K"], r["ready_count"]) for r in combined] == [(r["K"], r["ready_count"]) for r in summary]
-    assert all(r["gate_rule"] == "LOCKED_GATE_V2" and r["S_q"] is not None for r in combined)
+    (combined,) = _json_lines(os.path.join(out, "gate_report_all"))
+    assert combined.pop("gate_rule") == "LOCKED_GATE_V2" and None not in combined.pop("thresholds").values()
+    assert [(int(k), r["K"], r["ready_count"]) for k, r in combined.items()] == [(r["K"], r["K"], r["ready_count"]) for r in summary]
+    per_k = sorted(_json_lines(os.path.join(out, "gate_report_per_k")), key=lambda r: r["ready_count"])
+    assert [r["deferred_reason_counts"] for r in per_k] == [r["deferred_reason_counts"] for r in combined.values()]
     ready = spark.read.parquet(os.path.join(out, "ready"))
     assert ready.where("size(gate_reasons) > 0").count() == 0
 
@@ -36,6 +38,14 @@ def test_reports_and_sets_are_written(spark, sf001, workdir):
     baseline_jobs.freeze_topk_sets(spark, sf001, out_dir=workdir)
     score_jobs.prepare_scoring_input(spark, sf001, out_dir=workdir)
     text_jobs.build_text(spark, sf001, out_dir=workdir)
+    (schema,) = _json_lines(os.path.join(workdir, "schema_report"))
+    assert list(schema) == [
+        "rows", "columns", "missing_per_column", "issue_type_counts_top10", "priority_counts", "status_counts_top10", "project_counts",
+        "unique_issue_keys", "duplicate_issue_keys",
+    ]
+    assert schema["unique_issue_keys"] + schema["duplicate_issue_keys"] == schema["rows"]
+    (text,) = _json_lines(os.path.join(workdir, "text_report"))
+    assert text["text_len_describe"]["count"] == text["rows_before"] == schema["rows"] and len(text["removed_examples_shortest5"]) == 5
     report = _json_lines(os.path.join(workdir, "baseline_report"))[0]
     assert report["ordering"]["primary"].startswith("priority") and len(report["top10_issue_keys"]) == 10
     assert sum(report["priority_distribution"].values()) == report["rows"]

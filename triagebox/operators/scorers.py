@@ -18,7 +18,23 @@ WORD_BUCKETS = 1 << 14
 RIDGE = 0.0005
 
 
-def _described(issues: DataFrame) -> DataFrame:
+def feature_stages() -> list:
+    """From ``_words`` to ``_features``: weighted hashed words, each text of length 1."""
+    return [
+        RegexTokenizer(inputCol="_words", outputCol="_tokens", pattern=r"\W+"),
+        HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=WORD_BUCKETS, binary=True),
+        IDF(inputCol="_counts", outputCol="_weights", minDocFreq=3),
+        Normalizer(inputCol="_weights", outputCol="_features"),
+    ]
+
+
+def ridge(rating: str, score: str, steps: int = 100) -> LinearRegression:
+    return LinearRegression(
+        featuresCol="_features", labelCol=rating, predictionCol=score, regParam=RIDGE, standardization=False, solver="l-bfgs", maxIter=steps
+    )
+
+
+def with_words(issues: DataFrame) -> DataFrame:
     """The issues with ``_words``: their text and their class as one more word."""
     kind = F.concat(F.lit(" class_"), F.regexp_replace(F.coalesce("class", F.lit("Unknown")), r"\W", ""))
     return issues.withColumn("_words", F.concat(F.coalesce("text", F.lit("")), kind))
@@ -30,17 +46,10 @@ def learn_scorer(rated: DataFrame, score: str) -> PipelineModel | None:
     Ratings that are no number from 0 to 1 teach nothing; None if none is left.
     """
     rating = parse_number(F.col(score))
-    usable = _described(rated).select("_words", rating.alias("_rating")).where("_rating BETWEEN 0 AND 1")
+    usable = with_words(rated).select("_words", rating.alias("_rating")).where("_rating BETWEEN 0 AND 1")
     if usable.isEmpty():
         return None
-    stages = [
-        RegexTokenizer(inputCol="_words", outputCol="_tokens", pattern=r"\W+"),
-        HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=WORD_BUCKETS, binary=True),
-        IDF(inputCol="_counts", outputCol="_weights", minDocFreq=3),
-        Normalizer(inputCol="_weights", outputCol="_features"),
-        LinearRegression(featuresCol="_features", labelCol="_rating", predictionCol="_score", regParam=RIDGE, standardization=False, solver="l-bfgs"),
-    ]
-    return Pipeline(stages=stages).fit(usable)
+    return Pipeline(stages=[*feature_stages(), ridge("_rating", "_score")]).fit(usable)
 
 
 def apply_scorer(model: PipelineModel | None, issues: DataFrame, name: str) -> DataFrame:
@@ -48,5 +57,5 @@ def apply_scorer(model: PipelineModel | None, issues: DataFrame, name: str) -> D
     kept = ["line_no", "req_id", "system", "class"]
     if model is None:
         return issues.select(*kept, F.lit(None).cast("double").alias(name))
-    scored = model.transform(_described(issues.select(*kept, "text")))
+    scored = model.transform(with_words(issues.select(*kept, "text")))
     return scored.select(*kept, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "_score")).alias(name))

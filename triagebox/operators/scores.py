@@ -6,9 +6,13 @@ is bounded by its largest K, so its keys are broadcast to cut the score table wh
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triagebox.functions.missing import null_if_missing
+from triagebox.operators.agreement import is_finite
 from triagebox.sources.score_sheet import REASON_COLUMNS
 from triagebox.sources.scorers import read_scorer_output
 
@@ -82,6 +86,31 @@ def merge_scorer_outputs(c_raw: DataFrame, s_raw: DataFrame, v_raw: DataFrame) -
     return csv.select("issue_key", "C", "S", "V", "c_line_no", "s_line_no", "v_line_no")
 
 
+def combine_sources(sheet: DataFrame, outputs: dict[str, DataFrame]) -> DataFrame:
+    """One row per issue key: each score from the hand-kept ``sheet`` if it has one there, else from the scorer ``outputs``.
+
+    Missing keys and scores that are no finite number are passed over. Of a key's repeated scores the last in file order counts. One
+    aggregation does it all, so repeated keys are combined before anything is shuffled.
+    """
+    scores = list(outputs)
+
+    def rows(df: DataFrame, source: str, key: str, line: str, held: list[str]) -> DataFrame:
+        finite = {s: F.when(is_finite(F.col(s)), F.col(s)) if s in held else F.lit(None).cast("double") for s in scores}
+        return df.select(F.lit(source).alias("_source"), null_if_missing(F.col(key)).alias("issue_key"), F.col(line).alias("_line"), *(v.alias(s) for s, v in finite.items()))
+
+    parts = [rows(sheet, "sheet", "issue_key", "line_no", scores)]
+    parts += [rows(read_scorer_output(df, s, "line_no"), "scorer", "key", "line_no", [s]) for s, df in outputs.items()]
+
+    def last(score: str, source: str) -> Column:
+        return F.max_by(score, F.when((F.col("_source") == source) & F.col(score).isNotNull(), F.col("_line"))).alias(f"_{score}_{source}")
+
+    found = reduce(DataFrame.unionByName, parts).where("issue_key IS NOT NULL").groupBy("issue_key")
+    found = found.agg(*(last(s, source) for s in scores for source in ("sheet", "scorer")))
+    best = {s: F.coalesce(f"_{s}_sheet", f"_{s}_scorer").alias(s) for s in scores}
+    source = {s: F.when(F.col(f"_{s}_sheet").isNotNull(), "sheet").when(F.col(f"_{s}_scorer").isNotNull(), "scorer").alias(f"{s}_source") for s in scores}
+    return found.select("issue_key", *best.values(), *source.values()).where(F.coalesce(*scores).isNotNull())
+
+
 def scorer_key_reconciliation(c_raw: DataFrame, s_raw: DataFrame, v_raw: DataFrame, export: DataFrame) -> DataFrame:
     """Non-null scorer keys that the merge will drop, with where each key is present.
 

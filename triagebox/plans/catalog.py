@@ -6,11 +6,11 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from triagebox.plans import approx_jobs, baseline_jobs, export_jobs, gate_jobs, report_jobs, score_jobs, text_jobs
+from triagebox.plans import approx_jobs, baseline_jobs, current_jobs, export_jobs, gate_jobs, report_jobs, score_jobs, scorer_store, text_jobs
 from triagebox.plans import reference_sql as ref
 from triagebox.streaming import stream_jobs
 
-_MODULES = (export_jobs, text_jobs, baseline_jobs, score_jobs, gate_jobs, report_jobs, approx_jobs, stream_jobs)
+_MODULES = (export_jobs, text_jobs, baseline_jobs, score_jobs, gate_jobs, current_jobs, report_jobs, scorer_store, approx_jobs, stream_jobs)
 
 # Streaming jobs end with the same rows as these batch jobs.
 STREAM_EQUIVALENTS = {

@@ -17,11 +17,11 @@ _NUM_RE = r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _INF_RE = r"[+-]?(?i:inf|infinity)"
 
 
-def _missing_to_null(col: str) -> str:
+def missing_to_null(col: str) -> str:
     return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END"
 
 
-def _number(col: str) -> str:
+def number(col: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({col}, '{_NUM_RE}') OR regexp_full_match({col}, '{_INF_RE}') "
         f"THEN TRY_CAST({col} AS DOUBLE) END"
@@ -41,7 +41,7 @@ KS = (50, 100, 250, 500)
 _KS_VALUES = ", ".join(f"({k})" for k in KS)
 
 # The export as loaded: missing tokens become NULL.
-EXPORT_CTE = "ex AS (SELECT line_no, " + ", ".join(f"{_missing_to_null(c)} AS {c}" for c in EXPORT_COLUMNS) + " FROM issue_export)"
+EXPORT_CTE = "ex AS (SELECT line_no, " + ", ".join(f"{missing_to_null(c)} AS {c}" for c in EXPORT_COLUMNS) + " FROM issue_export)"
 
 # Every export row with its normalised text and length.
 PROCESSED_CTE = f"""pr AS (
@@ -53,7 +53,7 @@ ANNOTATED_CTE = f"""ann AS (
   SELECT *,
     CAST(CASE priority WHEN 'Blocker' THEN 1 WHEN 'Critical' THEN 2 WHEN 'Major' THEN 3
                        WHEN 'Minor' THEN 4 WHEN 'Trivial' THEN 5 END AS BIGINT) AS priority_ordinal,
-    {_number('created_ts')} AS created_num
+    {number('created_ts')} AS created_num
   FROM pr WHERE text_len >= 30)"""
 
 # The baseline: valid kept rows ranked by priority, creation time, key (NULL last), line.
@@ -66,11 +66,11 @@ BASELINE_CTE = """bl AS (
 # The score sheet, parsed.
 SHEET_CTE = (
     "sh AS (SELECT line_no, "
-    + _missing_to_null("issue_key")
+    + missing_to_null("issue_key")
     + " AS issue_key, "
-    + ", ".join(f"{_number(c)} AS {c}" for c in ("C", "S", "V"))
+    + ", ".join(f"{number(c)} AS {c}" for c in ("C", "S", "V"))
     + ", "
-    + ", ".join(f"{_missing_to_null(c)} AS {c}" for c in ("reason_C", "reason_S", "reason_V"))
+    + ", ".join(f"{missing_to_null(c)} AS {c}" for c in ("reason_C", "reason_S", "reason_V"))
     + " FROM score_sheet)"
 )
 
@@ -218,7 +218,7 @@ PRIORITY_ORDINALS_SQL = _with(
               WHEN 'Minor' THEN 4 WHEN 'Trivial' THEN 5 END AS BIGINT) AS priority_ordinal FROM ex""",
 )
 
-CREATED_TS_NUMERIC_SQL = _with([EXPORT_CTE], f"SELECT line_no, created_ts, {_number('created_ts')} AS created_num FROM ex")
+CREATED_TS_NUMERIC_SQL = _with([EXPORT_CTE], f"SELECT line_no, created_ts, {number('created_ts')} AS created_num FROM ex")
 
 PROFILE_EXPORT_SQL = _with(
     [EXPORT_CTE],
@@ -392,7 +392,7 @@ RESOLVE_SCORE_COLUMNS_SQL = "\nUNION ALL\n".join(
 )
 
 MERGED_CTE = f"""ms AS (
-  SELECT c.req_id AS issue_key, {_number('c.criticality')} AS C, {_number('s.S_final_sys')} AS S, {_number('v.V_final')} AS V,
+  SELECT c.req_id AS issue_key, {number('c.criticality')} AS C, {number('s.S_final_sys')} AS S, {number('v.V_final')} AS V,
          c.line_no AS c_line_no, s.line_no AS s_line_no, v.line_no AS v_line_no
   FROM criticality_scored c
   JOIN specificity_scores s ON c.req_id IS NOT DISTINCT FROM s.req_id
@@ -597,12 +597,12 @@ GATE_OUTCOMES_SQL = _with(
     f"""SELECT verdict, status, CAST(count(*) AS BIGINT) AS n, CAST(count(span) AS BIGINT) AS n_dated, quantile_cont(span, 0.5) AS p50_span
         FROM (SELECT CASE WHEN is_ready THEN 'ready' WHEN gate_reasons = ['missing_scores'] THEN 'unscored' ELSE 'deferred' END AS verdict,
                      status, CASE WHEN isfinite(updated) AND isfinite(created) THEN updated - created END AS span
-              FROM (SELECT *, {_number('updated_ts')} AS updated, {_number('created_ts')} AS created FROM gt1))
+              FROM (SELECT *, {number('updated_ts')} AS updated, {number('created_ts')} AS created FROM gt1))
         GROUP BY verdict, status""",
 )
 
 _AUTOMATIC = "\nUNION ALL ".join(
-    f"SELECT '{score}' AS score, {_missing_to_null('req_id')} AS key, line_no, {_number(column)} AS value FROM {table}"
+    f"SELECT '{score}' AS score, {missing_to_null('req_id')} AS key, line_no, {number(column)} AS value FROM {table}"
     for score, column, table in (("C", "criticality", "criticality_scored"), ("S", "S_final_sys", "specificity_scores"), ("V", "V_final", "volatility_scores"))
 )
 _MANUAL = " UNION ALL ".join(f"SELECT '{score}' AS score, issue_key AS key, line_no, {score} AS value FROM sh" for score in "CSV")

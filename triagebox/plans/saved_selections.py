@@ -16,6 +16,7 @@ from triagebox.operators.scores import BROADCAST_KEYS
 from triagebox.plans.backlog import issue_identity, newest_lines
 from triagebox.plans.gate_jobs import DEFAULT_CONFIG, gate_run, write_gate_outputs
 from triagebox.plans.stages import Stages
+from triagebox.session import checkpoint_root
 from triagebox.sources.runs import records_settings
 from triagebox.sources.storage import children, is_complete
 
@@ -57,7 +58,10 @@ def gate_saved_selection(
     """
     selection, ks = read_selection(spark, selection_dir, ks)
     stages = Stages(spark, tables_dir)
-    run = gate_run(spark, tables_dir, config_id, ks, stages=stages, selection=with_present_status(selection, stages.export, max(ks)))
+    stages.config(config_id)  # refuse a bad configuration before any work
+    checkpoint_root(spark)
+    selection = with_present_status(selection, stages.export, max(ks)).checkpoint(eager=True)  # read by every report
+    run = gate_run(spark, tables_dir, config_id, ks, stages=stages, selection=selection)
     if out_dir:
         write_gate_outputs(spark, run, out_dir)
     return run.gated.select(

@@ -17,6 +17,7 @@ from triagebox.operators.agreement import agreement
 from triagebox.operators.baseline import DEFAULT_KS, expand_ks, normalize_ks, rank_top
 from triagebox.operators.profile import null_profile
 from triagebox.operators.scorers import apply_scorer, learn_scorer
+from triagebox.plans.scorer_store import saved_scorers
 from triagebox.plans.stages import Stages
 from triagebox.sources.export import require_columns
 from triagebox.sources.files import write_table
@@ -186,6 +187,16 @@ def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agreement(reduce(DataFrame.unionByName, outputs), reduce(DataFrame.unionByName, sheet), tuple(SCORER_TABLES))
 
 
+@records_settings
+def combine_score_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One score row per issue from the hand-kept sheet and, where it has none, the automatic scorers."""
+    stages = Stages(spark, tables_dir)
+    combined = sc.combine_sources(stages.score_sheet, dict(zip(SCORER_TABLES, _scorer_tables(stages))))
+    if out_dir:
+        write_table(combined, f"{out_dir}/combined_scores", order_by=["issue_key"])
+    return combined
+
+
 def audit_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, nulls, range and monotonicity of each merged score; fails only on missing columns."""
     merged = merge_scorer_outputs(spark, tables_dir)
@@ -231,22 +242,24 @@ def learned_scorer(rated: DataFrame, score: str, name: str) -> Callable[[DataFra
     return lambda prepared: apply_scorer(learn_scorer(rated, score), prepared, name)
 
 
+def _learned_scores(spark: SparkSession, tables_dir: str, K: int, score: str, name: str) -> DataFrame:
+    prepared = prepare_scoring_input(spark, tables_dir, K).select("line_no", "req_id", "system", "class", "text")
+    return saved_scorers(spark, tables_dir).score_new(prepared).select("line_no", "req_id", "system", "class", F.col(score).alias(name))
+
+
 def score_criticality(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
-    """A criticality score for each of the top-K issues, learned from ``rated_issues``."""
-    rated = Stages(spark, tables_dir).table("rated_issues")
-    return learned_scorer(rated, "C", "criticality")(prepare_scoring_input(spark, tables_dir, K))
+    """A criticality score for each of the top-K issues, learned from ``rated_issues`` once and then reused."""
+    return _learned_scores(spark, tables_dir, K, "C", "criticality")
 
 
 def score_specificity(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
-    """A specificity score for each of the top-K issues, learned from ``rated_issues``."""
-    rated = Stages(spark, tables_dir).table("rated_issues")
-    return learned_scorer(rated, "S", "specificity")(prepare_scoring_input(spark, tables_dir, K))
+    """A specificity score for each of the top-K issues, from the same saved models."""
+    return _learned_scores(spark, tables_dir, K, "S", "specificity")
 
 
 def score_volatility(spark: SparkSession, tables_dir: str, K: int = DEFAULT_K) -> DataFrame:
-    """A volatility score for each of the top-K issues, learned from ``rated_issues``."""
-    rated = Stages(spark, tables_dir).table("rated_issues")
-    return learned_scorer(rated, "V", "volatility")(prepare_scoring_input(spark, tables_dir, K))
+    """A volatility score for each of the top-K issues, from the same saved models."""
+    return _learned_scores(spark, tables_dir, K, "V", "volatility")
 
 
 def stored_output_scorer(stored: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run's saved intermediate table."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def side_by_side(work: Callable, items: Iterable, at_once: int = 6) -> list:
+    """``work(item)`` for each item, in order. Small Spark jobs leave most of a cluster idle, so several run at a time."""
+    with ThreadPool(at_once) as pool:
+        return pool.map(work, items, chunksize=1)
