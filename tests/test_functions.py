@@ -81,3 +81,12 @@ def test_priority_ordinals(spark):
     df = spark.createDataFrame([(p,) for p in labels], "p string")
     out = [r[0] for r in df.select(priority_ordinal(F.col("p"))).collect()]
     assert out == [1, 2, 3, 4, 5, None, None, None, None, None, None]
+
+
+def test_length_filter_decides_as_on_the_whole_text(spark):
+    from triagebox.operators.text import long_enough, with_text
+
+    words = ["a" * 29, "a" * 30, " " * 500 + "b" * 29, " " * 500 + "b" * 30, "c \u00a0" * 14 + " " * 300 + "d", "c  " * 15 + "d", "\U0001f600" * 30, "", None]
+    rows = with_text(spark.createDataFrame([(w,) for w in words], "summary string"))
+    found = [tuple(r) for r in rows.select(F.col("text_len") >= 30, long_enough(30)).collect()]
+    assert all(whole == early for whole, early in found) and {early for _, early in found} == {True, False}
