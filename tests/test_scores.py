@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tables import export_rows, write_tables
 from triagebox.errors import SchemaError, ValidationError
+from triagebox.operators import frequent_keys as fk
 from triagebox.operators.audit import score_stats
 from triagebox.operators.scores import merge_scorer_outputs, missing_scorer_columns
 from triagebox.plans import score_jobs
@@ -38,6 +40,29 @@ def test_merge_drops_absent_keys_and_multiplies_repeats(spark):
     assert {r["V"] for r in rows if r["issue_key"] == "A"} == {0.75}
 
 
+def test_merge_spreads_frequent_keys_over_tasks(spark, monkeypatch):
+    """Half of all rows share one key and many have none; no setting of the session splits them."""
+    def output(name, hot, missing):
+        keys = ["HOT"] * hot + [None] * missing + [f"K-{i}" for i in range(200)]
+        return spark.createDataFrame([(i, key, str(i)) for i, key in enumerate(keys)], f"line_no bigint, req_id string, {name} string")
+
+    inputs = output("criticality", 600, 90), output("S_final_sys", 70, 4), output("V_final", 2, 1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plain = sorted(map(str, merge_scorer_outputs(*inputs).collect()))
+        monkeypatch.setattr(fk, "KEY_ROWS", 50)
+        merged = merge_scorer_outputs(*inputs)
+        assert sorted(map(str, merged.collect())) == plain and len(plain) == 600 * 70 * 2 + 90 * 4 + 200
+        tasks = merged.where("issue_key = 'HOT'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) == 8 and max(row["count"] for row in tasks) < len(plain) / 4
+
+
 def test_preflight_without_source():
     cols = ["req_id", "system", "class"]
     assert missing_scorer_columns(cols) == [("specificity", "source")]

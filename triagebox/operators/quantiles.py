@@ -9,14 +9,16 @@ Two exact methods, chosen by a size check:
 * value histogram: the rows are counted per distinct value (combined map-side, so hot
   values cost nothing) and, when there are at most ``HISTOGRAM_LIMIT`` distinct values, the
   histogram is brought back and interpolated. Scores with a few decimals stay far below it.
-* distributed positions: beyond the limit, the values are positioned by a distributed sort
-  (``ordered_index``) and only the at most two rows per level around (n-1)p come back.
+* narrowing: beyond the limit, two values close to each wanted position are guessed and the rows
+  below them are counted exactly. That gives the value or a range some thousand times smaller, in
+  which the next guess is made. Nothing is sorted, and one row of numbers comes back each time.
 """
 
 from __future__ import annotations
 
 import bisect
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from triagebox.operators.ordering import ordered_index
 
 # Most distinct values per column whose histogram may be brought to the Spark driver.
-HISTOGRAM_LIMIT = 200_000
+HISTOGRAM_LIMIT = 2_000
+# Of a guess: it is off by at most this part of the rows it looks at.
+ACCURACY = 10_000
 
 
 def interpolate(lo_value: float, hi_value: float, h: float) -> float:
@@ -59,22 +63,49 @@ def _from_histogram(hist: list[tuple[float, int]], levels) -> dict[float, float
     return {p: interpolate(at(lo), at(hi), h) for p, (h, lo, hi) in _positions(total, levels).items()}
 
 
-def _by_positions(values: DataFrame, levels) -> dict[float, float | None]:
+@dataclass(frozen=True)
+class Between:
+    """The rows strictly between two values (None: no limit), ``before`` rows lying at or below the lower one."""
+
+    low: float | None
+    high: float | None
+    before: int
+    rows: int
+
+    def holds(self, value: Column) -> Column:
+        above = F.lit(True) if self.low is None else value > self.low
+        return above & (F.lit(True) if self.high is None else value < self.high)
+
+    def guess(self, position: int) -> list[float]:
+        """Levels just below and just above the wanted position; the same row if the rows are few."""
+        level, margin = (position - self.before + 0.5) / self.rows, 2 / ACCURACY
+        return [max(0.0, level - margin), min(1.0, level + margin)]
+
+    def narrowed(self, position: int, guesses: list[float], counts: list[int]) -> Between | float:
+        """The value at ``position``, or a smaller range around it. ``counts`` are the rows below and up to each guess."""
+        (a, b), (below_a, to_a, below_b, to_b) = guesses, counts
+        if position < below_a:
+            return Between(self.low, a, self.before, below_a - self.before)
+        if position < to_a:
+            return a
+        if position < below_b:
+            return Between(a, b, to_a, below_b - to_a)
+        return b if position < to_b else Between(b, self.high, to_b, self.before + self.rows - to_b)
+
+
+def _by_narrowing(values: DataFrame, levels) -> dict[float, float | None]:
     n = values.count()
     if n == 0:
         return {p: None for p in levels}
     wanted = _positions(n, levels)
-    positions = sorted({i for _, lo, hi in wanted.values() for i in (lo, hi)})
-    # The row id breaks ties so a value held by a large share of the rows is still split
-    # across range partitions; tied rows carry the same value, so their order is immaterial.
-    spread = values.withColumn("_tie", F.monotonically_increasing_id())
-    picked = (
-        ordered_index(spread, [F.col("_v"), F.col("_tie")], "_pos")
-        .where(F.col("_pos").isin(positions))
-        .select("_pos", "_v")
-        .collect()
-    )
-    at = {r["_pos"]: r["_v"] for r in picked}
+    v, at = F.col("_v"), {}
+    ranges = {i: Between(None, None, 0, n) for _, lo, hi in wanted.values() for i in (lo, hi)}
+    while ranges:
+        guessed = values.agg(*(F.percentile_approx(F.when(r.holds(v), v), r.guess(i), ACCURACY) for i, r in ranges.items())).first()
+        counted = values.agg(*(F.count_if(test) for a, b in guessed for test in (v < a, v <= a, v < b, v <= b))).first()
+        found = {i: r.narrowed(i, guessed[k], counted[4 * k : 4 * k + 4]) for k, (i, r) in enumerate(ranges.items())}
+        ranges = {i: x for i, x in found.items() if isinstance(x, Between)}
+        at |= {i: x for i, x in found.items() if i not in ranges}
     return {p: interpolate(at[lo], at[hi], h) for p, (h, lo, hi) in wanted.items()}
 
 
@@ -92,7 +123,7 @@ def quantiles_from_histogram(
 ) -> dict[str, dict[float, float | None]]:
     """Exact quantiles from a (c, v, n) histogram whose rows may repeat a value (their
     counts add up). A column with more than ``HISTOGRAM_LIMIT`` distinct values falls back to
-    distributed positions over ``values`` (the raw rows), which must then be given."""
+    narrowing over ``values`` (the raw rows), which must then be given."""
     columns = [c for c, levels in levels_by_column.items() if levels]
     out = {c: {} for c in levels_by_column}
     if not columns:
@@ -110,7 +141,7 @@ def quantiles_from_histogram(
             if values is None:
                 raise ValueError(f"column {c} has too many distinct values for its histogram; pass the raw values")
             raw = values.select(F.col(c).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-            out[c] = _by_positions(raw, levels)
+            out[c] = _by_narrowing(raw, levels)
     return out
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from triagebox.functions.missing import null_if_missing
 from triagebox.operators.agreement import is_finite
+from triagebox.operators.frequent_keys import frequent_keys, join_in_grid
 from triagebox.sources.score_sheet import REASON_COLUMNS
 from triagebox.sources.scorers import read_scorer_output
 
@@ -75,14 +76,15 @@ def merge_scorer_outputs(c_raw: DataFrame, s_raw: DataFrame, v_raw: DataFrame) -
     """Inner join of the three scorer outputs on ``req_id`` (NULL matches NULL).
 
     A key absent from any output is dropped and repeated keys multiply, as in any inner
-    join. Both joins share one key, and Spark only splits a hot key of such a pair across tasks when
-    ``spark.sql.adaptive.forceOptimizeSkewedJoin`` is on, as in ``session.DEFAULT_CONF``.
+    join. Keys with very many rows are spread over tasks.
     """
     c = read_scorer_output(c_raw, "C", "c_line_no").withColumnRenamed("key", "issue_key")
     s = read_scorer_output(s_raw, "S", "s_line_no").withColumnRenamed("key", "_s_key")
     v = read_scorer_output(v_raw, "V", "v_line_no").withColumnRenamed("key", "_v_key")
-    cs = c.join(s, F.col("issue_key").eqNullSafe(F.col("_s_key")), "inner")
-    csv = cs.join(v, F.col("issue_key").eqNullSafe(F.col("_v_key")), "inner")
+    frequent = frequent_keys({"c": c.select("issue_key"), "s": s.select("_s_key"), "v": v.select("_v_key")})
+    of_c, of_s, of_v = F.col("c"), F.col("s"), F.col("v")
+    cs = join_in_grid(c, s, ("issue_key", "_s_key"), (["c_line_no"], ["s_line_no"]), frequent, (of_c, of_s))
+    csv = join_in_grid(cs, v, ("issue_key", "_v_key"), (["c_line_no", "s_line_no"], ["v_line_no"]), frequent, (of_c * of_s, of_v))
     return csv.select("issue_key", "C", "S", "V", "c_line_no", "s_line_no", "v_line_no")
 
 
