@@ -72,6 +72,28 @@ def test_page_text_leaves_furniture_out(spark):
     assert got == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_page_text_keeps_links_and_plain_text_of_the_article(spark):
+    """Hand-written pages whose article holds linked items, a linked paragraph, a caption, code and text outside any paragraph."""
+    long = [f"Paragraph {i} tells at some length, with commas, what the article is about." for i in range(5)]
+    p = [f"<p>{text}</p>" for text in long]
+    menu = "<nav><ul><li><a href=x>Home</a></li><li><a href=y>News</a></li><li><a href=z>Contact</a></li></ul></nav>"
+    inner = {
+        "item": ("<ul><li>First a plain item</li><li><a href=q>The report of last year</a></li><li>Then another plain item</li></ul>", ["First a plain item", "The report of last year", "Then another plain item"]),
+        "paragraph": ("<p><a href=q>Read the whole report on the river here.</a></p>", ["Read the whole report on the river here."]),
+        "plain": ("This sentence stands in the article itself, outside any paragraph.", ["This sentence stands in the article itself, outside any paragraph."]),
+        "caption": ("<figure><img src=x><figcaption>The river in spring</figcaption></figure>", ["The river in spring"]),
+        "code": ("<pre><code>print(river)</code></pre>", ["print(river)"]),
+    }
+    rows, expected = [], {}
+    for name, (html, texts) in inner.items():
+        for kind in ("<article>{}</article>", "<div class=content>{}</div>", "<main><div class='article-body'>{}</div></main>"):
+            body = kind.format("<h1>A title</h1>" + "".join(p[:3]) + html + "".join(p[3:]))
+            expected[len(rows)] = (name, kind, ["A title", *long[:3], *texts, *long[3:]])
+            rows.append((len(rows), "u", f"<html><body>{menu}{body}<aside class=related><h3>More</h3><ul><li><a href=w>Other news</a></li></ul></aside><footer>&copy; us</footer></body></html>"))
+    got = {r["page_id"]: r["text"].split("\n\n") for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {expected[i][:2]: got[i] for i in got} == {(name, kind): texts for name, kind, texts in expected.values()}
+
+
 def test_open_markup_ends_as_in_browsers():
     page = PageTree("<div><p><b>one<br>two<p>three<ul><li>a<li>b</ul>four</div><textarea>no</textarea>")
     assert [text for text in page.text if text] == ["one two", "three", "a", "b", "four"]
@@ -119,6 +141,22 @@ def test_nearest_vectors_match_brute_force(spark):
         assert found == {n + 1: (i, scores[i]) for n, i in enumerate(best)}
 
 
+def test_vector_search_stops_before_the_ends_of_its_lists(spark, monkeypatch):
+    """Few vectors can still qualify when reading stops, and answers over several blocks are exact."""
+    values = np.random.default_rng(5).normal(size=(900, 32)).astype("float32")
+    whole = np.floor(values.astype(float) * 256).astype(int)
+    open_, read = vector_search.may_qualify(whole[::50], whole, np.arange(0, 900, 50)[:, None] == np.arange(900), 5)
+    assert read < 1 and open_.mean() <= vector_search.FEW
+    monkeypatch.setattr(vector_search, "VECTOR_BLOCK", 300)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    rows = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(values)], "vec_id long, embedding array<float>, score string")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in vector_search.nearest_vectors(rows, F.col("vec_id") % 50 == 0).collect()}
+    for query in range(0, 900, 50):
+        scores = whole @ whole[query]
+        best = [i for i in np.lexsort((np.arange(900), -scores)) if i != query][:5]
+        assert [got[query, n + 1] for n in range(5)] == [(i, scores[i]) for i in best]
+
+
 def test_language_model_counts_and_gain(spark):
     rows = odd_rows()
     texts = {i: [*(text or "").encode().lower().split(), b""] for i, text, _ in rows}

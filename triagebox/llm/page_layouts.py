@@ -21,12 +21,12 @@ class Layout:
         words = ["".join(pick(SYLLABLES) for _ in range(self.rng.randint(1, 4))) + pick(("",) * 8 + (".", ",")) for _ in range(size)]
         return " ".join(words).capitalize() + pick((".", ".", ".", ""))
 
-    def box(self, tags: str, names: str, inside: str) -> str:
+    def box(self, tags: str, names: str, inside: str, mark: str = "") -> str:
         tag, name = self.rng.choice(tags.split()), self.rng.choice(names.split())
         if self.plain and tag in ("div", "section"):
             name = f"x{self.rng.randint(1, 99)}"
         kind = self.rng.choice(("class", "class", "id"))
-        return f'<{tag} {kind}="{name}">{inside}</{tag}>' if tag in ("div", "section") or self.rng.random() < 0.4 else f"<{tag}>{inside}</{tag}>"
+        return f'<{tag}{mark} {kind}="{name}">{inside}</{tag}>' if tag in ("div", "section") or self.rng.random() < 0.4 else f"<{tag}{mark}>{inside}</{tag}>"
 
     def links(self, low: int, high: int, size: int = 3) -> str:
         items = "".join(f'<li><a href="/x">{self.words(1, size)}</a></li>' for _ in range(self.rng.randint(low, high)))
@@ -59,6 +59,11 @@ class Layout:
             lambda: "<ul>" + "".join(f"<li data-main>{text(1, 20)}</li>" for _ in range(self.rng.randint(1, 6))) + "</ul>",
             lambda: f"<blockquote data-main>{text(5, 50)}</blockquote>",
             lambda: f'<p data-main>{text(5, 50)} <a href="/y">{text(1, 4)}</a> {text(5, 50)}</p>',
+            lambda: f'<p data-main><a href="/y">{text(1, 20)}</a></p>',
+            lambda: "<ul>" + "".join(self.rng.choice(('<li data-main><a href="/y">{}</a></li>', "<li data-main>{}</li>")).format(text(1, 12)) for _ in range(self.rng.randint(1, 6))) + "</ul>",
+            lambda: f"<figure><img src=x><figcaption data-main>{text(1, 20)}</figcaption></figure>",
+            lambda: f"<pre data-main><code>{text(2, 40)}</code></pre>",
+            *(lambda: text(3, 80),) * 2,  # directly in the article's element
             lambda: f"<table><tr><td data-main>{text(1, 6)}</td><td data-main>{text(1, 6)}</td></tr></table>",
         ))()
 
@@ -69,7 +74,7 @@ class Layout:
             blocks.insert(rng.randint(0, len(blocks)), self.furniture())
         title = f"<h1 data-main>{self.words(2, 14)}</h1>"
         inside = title * (chance() < 0.8) + "".join(blocks) + self.comments() * (chance() < 0.1)
-        main = self.box("article article article main div section", "content article post entry story article-body post-content main", inside)
+        main = self.box("article article article main div section", "content article post entry story article-body post-content main", inside, " data-main")
         for _ in range(rng.choice((0, 0, 1, 2))):
             main = self.box("div main section", "content main page wrapper container", main + self.furniture() * (chance() < 0.3))
         parts = [self.box("nav nav div", "nav menu navbar", self.links(2, 10))] * (chance() < 0.9)

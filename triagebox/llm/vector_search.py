@@ -22,21 +22,20 @@ from triagebox.sources.tables import read_table
 
 VECTOR_BLOCK = 8192
 QUERY_BLOCK = 512
-DEPTHS = (0.25, 0.5, 1.0)  # shares of each sorted list read before the bounds are compared again
+DEPTHS = (0.5, 0.75, 0.9, 1.0)  # shares of each sorted list read before the bounds are compared again
 FEW = 0.1  # share of the vectors that may still qualify when reading stops
 SCALE = 256
 
 
-def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query the positions and scores of its k best vectors, by score, then smaller id.
+def may_qualify(queries: np.ndarray, vectors: np.ndarray, itself: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """Which vectors can still be among each query's k best when reading stops, and the share of the lists read.
 
-    ``own`` holds each query's id; the vector with that id is left out.
+    ``itself`` marks the pairs of a query and its own vector, which never qualify.
     """
     n = len(vectors)
     place = np.argsort(np.argsort(vectors, axis=0, kind="stable"), axis=0, kind="stable")
     ordered = np.sort(vectors, axis=0).astype(float)
     values, up, down = vectors.astype(float), np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
-    itself = own[:, None] == ids[None, :]
     for share in DEPTHS:
         depth = max(1, math.ceil(share * n))
         high, low = place >= n - depth, place < depth  # read so far from the upper and the lower end
@@ -52,8 +51,16 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids
         open_ = (upper >= (sure - slack)[:, None]) & ~itself
         if depth == n or open_.mean() <= FEW:
             break
+    return open_, depth / n
+
+
+def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query the positions and scores of its k best vectors, by score, then smaller id.
+
+    ``own`` holds each query's id; the vector with that id is left out.
+    """
     found = []
-    for row, query in zip(open_, queries, strict=True):
+    for row, query in zip(may_qualify(queries, vectors, own[:, None] == ids[None, :], k)[0], queries, strict=True):
         at = np.flatnonzero(row)
         score = vectors[at] @ query
         found.append((at[best := np.lexsort((ids[at], -score))[:k]], score[best]))
