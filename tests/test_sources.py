@@ -134,3 +134,31 @@ def test_line_ends_inside_quotes_do_not_end_records(spark, workdir, end):
     _write(path, "".join(record + end for record in records))
     rows = read_issue_export_csv(spark, path).orderBy("line_no").collect()
     assert [(r["summary"], r["description"]) for r in rows] == [("a\r\nb\nc", "d"), ("s", "e\nf\r\ng"), ("s", "last")]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("stray", [False, True])
+def test_one_large_file_is_read_in_ranges(spark, workdir, end, stray):
+    """Made-up records whose quoted line breaks, blank lines and doubled quotes cross the ends of byte ranges."""
+    rows, text = [], end
+    for i in range(60):
+        summary = (f'says "{i}", twice' if i % 3 else f"plain {i}", f"one{end}{end}two,\n" * (i % 5) + "end")
+        quoted = ['"' + value.replace('"', '""') + '"' for value in summary]
+        text += f"{i},A-{i},A,1,2,Bug,Open,Major,{','.join(quoted)}{end}" + end * (i % 7 == 0)
+        rows.append((i + 1, f"A-{i}", *summary))
+    if stray:
+        text += f'60,A-60,A,1,2,Bug,Open,Major,a 5" pipe,text{end}61,A-61,A,1,2,Bug,Open,Major,next,text{end}'
+        rows += [(61, "A-60", 'a 5" pipe', "text"), (62, "A-61", "next", "text")]
+    path = os.path.join(workdir, "export.csv")
+    with open(path, "w", newline="") as file:
+        file.write(text)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for name in before:
+        spark.conf.set(name, "97")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 30
+        got = read_issue_export_csv(spark, path).orderBy("line_no").select("line_no", "issue_key", "summary", "description").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [tuple(row) for row in got] == rows

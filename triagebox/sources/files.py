@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from triagebox.errors import SchemaError, ValidationError
 from triagebox.functions.missing import null_if_missing
 from triagebox.session import checkpoint_root
+from triagebox.sources.csv_records import split_records
 from triagebox.sources.export import EXPORT_COLUMNS, load_issue_export
 from triagebox.sources.storage import hadoop_filesystem, is_complete, write_once
 from triagebox.sources.tables import table_path
@@ -85,14 +86,18 @@ def files_by(records: dict[str, str], layout: Callable[[str], Hashable]) -> dict
     return groups
 
 
+def _text_fields(fields: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in (*fields, _RECORD)])
+
+
+def _csv_options(end: str) -> dict[str, str]:
+    """Options that also keep the source text of records with more or fewer fields than wanted."""
+    given = {key: value for key, value in CSV_READ_OPTIONS.items() if value is not None}
+    return given | {"columnNameOfCorruptRecord": _RECORD, "lineSep": end}
+
+
 def _csv_reader(spark: SparkSession, fields: list[str], end: str) -> DataFrameReader:
-    """A reader of text fields that keeps the source text of records with more or fewer of them."""
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*fields, _RECORD)])
-    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", _RECORD).option("lineSep", end)
-    for key, value in CSV_READ_OPTIONS.items():
-        if value is not None:
-            reader = reader.option(key, value)
-    return reader
+    return spark.read.schema(_text_fields(fields)).options(**_csv_options(end))
 
 
 def _too_long(fields: int) -> Column:
@@ -101,6 +106,19 @@ def _too_long(fields: int) -> Column:
     return F.coalesce(commas >= fields, F.lit(False))
 
 
+def _split_export(spark: SparkSession, files: list[str], end: str) -> DataFrame:
+    """Export records with their file and place, read by many tasks."""
+    fields = F.from_csv("record", _text_fields(list(EXPORT_COLUMNS)).simpleString(), _csv_options(end))
+    records = split_records(spark, files, end).select("file", F.col("record_no").alias("_seq"), "misplaced", fields.alias("_fields"))
+    return records.select("file", "_seq", "misplaced", "_fields.*").select("file", "_seq", "misplaced", _too_long(len(EXPORT_COLUMNS)).alias("_long"), *EXPORT_COLUMNS)
+
+
+def _whole_export(spark: SparkSession, files: list[str], end: str) -> DataFrame:
+    """The same columns, each file read by one task."""
+    marks = [F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("_seq"), F.lit(False).alias("misplaced")]
+    return _csv_reader(spark, list(EXPORT_COLUMNS), end).csv(files).select(*marks, _too_long(len(EXPORT_COLUMNS)).alias("_long"), *EXPORT_COLUMNS)
+
+
 def read_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Headerless ten-column export files as (records, files).
 
@@ -108,16 +126,18 @@ def read_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     ``line_no`` over all files in path order, and the ten columns; short records end in NULLs. A file
     with an over-long record is refused whole: ``files`` (file, records, refused) lists every file.
 
-    Multi-line CSV cannot be split, so each file is read by one task, once: the parsed records are
-    saved in the checkpoint folder.
+    A large file is read by many tasks. Only a file with quotes inside plain fields is read again by
+    one task. The parsed records are saved in the checkpoint folder.
     """
     checkpoint_root(spark)
-    marks = [F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("_seq"), _too_long(len(EXPORT_COLUMNS)).alias("_long")]
     layouts = files_by(first_records(spark, path), line_end)
     if not layouts:
         raise ValidationError(f"no records at {path}")
-    parts = [_csv_reader(spark, list(EXPORT_COLUMNS), end).csv(files).select(*marks, *EXPORT_COLUMNS) for end, files in layouts.items()]
-    parsed = reduce(DataFrame.union, parts).checkpoint(eager=True)
+    parsed = reduce(DataFrame.union, (_split_export(spark, files, end) for end, files in layouts.items())).checkpoint(eager=True)
+    odd = {row["file"] for row in parsed.where("misplaced").select("file").distinct().collect()}
+    if odd:
+        whole = reduce(DataFrame.union, (_whole_export(spark, files, end) for end, files in layouts.items()))
+        parsed = parsed.where(~F.col("file").isin(odd)).union(whole.where(F.col("file").isin(odd))).checkpoint(eager=True)
     files = parsed.groupBy("file").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("records"), F.bool_or("_long").alias("refused"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     accepted = files.where("NOT refused").withColumn("_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
