@@ -33,18 +33,16 @@ def may_qualify(queries: np.ndarray, vectors: np.ndarray, itself: np.ndarray, k:
     ``itself`` marks the pairs of a query and its own vector, which never qualify.
     """
     n = len(vectors)
-    place = np.argsort(np.argsort(vectors, axis=0, kind="stable"), axis=0, kind="stable")
-    ordered = np.sort(vectors, axis=0).astype(float)
+    order, place = np.argsort(vectors, axis=0, kind="stable"), np.empty(vectors.shape, int)
+    np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
+    ordered = np.take_along_axis(vectors, order, axis=0).astype(float)
     values, up, down = vectors.astype(float), np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
     for share in DEPTHS:
         depth = max(1, math.ceil(share * n))
         high, low = place >= n - depth, place < depth  # read so far from the upper and the lower end
-        known = up @ (values * high).T + down @ (values * low).T
-        if depth == n:
-            upper = lower = known
-        else:
-            upper = known + (up * ordered[n - depth]) @ (~high).T + (down * ordered[depth - 1]) @ (~low).T
-            lower = known + (up * ordered[0]) @ (~high).T + (down * ordered[-1]) @ (~low).T
+        # What is not read yet counts as the last value read, or as the far end of its list.
+        upper = up @ np.where(high, values, ordered[n - depth]).T + down @ np.where(low, values, ordered[depth - 1]).T
+        lower = upper if depth == n else up @ np.where(high, values, ordered[0]).T + down @ np.where(low, values, ordered[-1]).T
         lower = np.where(itself, -np.inf, lower)
         sure = np.partition(lower, n - k, axis=1)[:, n - k] if n > k else np.full(len(queries), -np.inf)
         slack = 1e-9 * np.abs(sure, where=np.isfinite(sure), out=np.zeros(len(sure)))
