@@ -43,6 +43,25 @@ def test_mix_meets_targets(docs):
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.mix_sources(docs).collect()), key=str)
 
 
+def test_targets_share_all_words_by_weight(spark):
+    """Sources above three times their size give the excess to the others, again by weight."""
+    for words in ([900, 40, 700, 5, 300], [10, 10, 10, 10], [1, 500, 3, 800, 20, 0]):
+        names = ["a", "b", "é", "\U0001f600", None][: len(words)] if len(words) < 6 else ["B", "a", "b", "é", "\uffee", None]
+        weight = [(5, 2, 1)[i % 3] for i in range(len(words))]
+        full: set[int] = set()
+        while True:
+            left = sum(words) - sum(3 * words[i] for i in full)
+            shared = sum(w for i, w in enumerate(weight) if i not in full)
+            want = [3 * words[i] if i in full else left * weight[i] / shared for i in range(len(words))]
+            above = {i for i, target in enumerate(want) if target > 3 * words[i]}
+            if not above:
+                break
+            full |= above
+        sizes = spark.createDataFrame([(i, name, size) for i, (name, size) in enumerate(zip(names, words, strict=True))], "doc_id long, source string, size long")
+        got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
+        assert got == {name: pytest.approx(target) for name, target in zip(names, want, strict=True)}
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     targets = [613.0, 240.0, 240.0, 77.0, 0.0]
     frame = spark.createDataFrame([(f"s{i}", i, t) for i, t in enumerate(targets)], "source string, place long, target double")

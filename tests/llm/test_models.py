@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -125,6 +127,32 @@ def test_patterns_and_returning_numbers(spark):
     assert got[62]["spans"] == got[63]["spans"] == ""
 
 
+def test_spans_of_the_patterns_match_a_plain_search(spark):
+    """Random strings of invented addresses, numbers and their pieces."""
+    def passes(kind: str, found: str) -> bool:
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    rng = random.Random(3)
+    pieces = ["4111 1111 1111 1111", "5500-0000-0000-0004", "10.0.0.7", "300.1.2.3", "a.b@c-d.org", "@", "+1 (988) 555-2485", "+", ".", "-", " ", "  ", "é", "\U0001f600", "word", "12", "7", "\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(3000)]
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(documents(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        spans = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern in patterns.items() for m in re.finditer(pattern, text) if passes(kind, m[0])]
+        assert got[i]["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest(), text
+        assert set(spans) <= set(got[i]["spans"].split(",")), text
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     values = rng.normal(size=(300, 12)).astype("float32")
