@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from triagebox.errors import ValidationError
-from triagebox.sources.files import read_issue_export_csv, read_stage_table, write_report, write_table
+from triagebox.sources import csv_records
+from triagebox.sources.csv_records import split_records
+from triagebox.sources.files import import_issue_export, read_export_files, read_issue_export_csv, read_stage_table, write_report, write_table
 
 # A made-up export: quoted line break, doubled quote, backslash before a closing quote,
 # a blank line, a short row and a missing token.
@@ -101,8 +105,6 @@ def test_csv_export_converted_once_then_used_by_jobs(spark, workdir):
 
 
 def test_one_bad_file_is_refused_and_the_others_are_imported(spark, workdir):
-    from triagebox.sources.files import import_issue_export
-
     _write(os.path.join(workdir, "a.csv"), '1,A-1,A,1,2,Bug,Open,Major,"two\r\nlines",d\n\n2,A-2,A,1,2,Bug,Open,NA\n')
     _write(os.path.join(workdir, "b.csv"), "3,A-3,A,1,2,Bug,Open,Major,s,d\n4,A-4,A,1,2,Bug,Open,Major,s,d,\n")
     _write(os.path.join(workdir, "c.csv"), "5,A-5,A,1,2,Bug,Open,Major,s,d\n")
@@ -162,3 +164,43 @@ def test_one_large_file_is_read_in_ranges(spark, workdir, end, stray):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert [tuple(row) for row in got] == rows
+
+
+def _shuffled(df) -> list[str]:
+    """The columns of each shuffle in the plan of ``df``."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def test_text_of_an_export_is_shuffled_once(spark, workdir):
+    path = os.path.join(workdir, "export.csv")
+    _write(path, MESSY)
+    moved = _shuffled(split_records(spark, [path], "\n"))
+    assert len([columns for columns in moved if "value#" in columns or "buf#" in columns]) == 1
+    records, _ = read_export_files(spark, path)
+    assert not [columns for columns in _shuffled(records) if "summary#" in columns]
+
+
+def test_imported_table_follows_the_files_whatever_their_line_ends(spark, workdir):
+    """Made-up files; one of them has a quote inside a plain field, so it is read in another way."""
+    for i, end in enumerate(("\n", "\r\n", "\n", "\r\n", "\n")):
+        stray = f'{i},S-{i},A,1,2,Bug,Open,Major,a 5" pipe,d{end}' if i == 2 else ""
+        _write(os.path.join(workdir, f"{i}.csv"), stray + "".join(f'{i},K-{i}-{k},A,1,2,Bug,Open,Major,"s{end}t",d{end}' for k in range(20)))
+    tables = os.path.join(workdir, "tables")
+    import_issue_export(spark, os.path.join(workdir, "*.csv"), tables)
+    folder = f"{tables}/issue_export.parquet"
+    parts = [spark.read.parquet(f"{folder}/{name}").collect() for name in sorted(os.listdir(folder)) if name.startswith("part-")]
+    rows = [(row["line_no"], row["issue_key"]) for part in parts for row in part]
+    keys = [key for i in range(5) for key in (["S-2"] if i == 2 else []) + [f"K-{i}-{k}" for k in range(20)]]
+    assert rows == list(enumerate(keys, 1))
+
+
+def test_a_file_cut_otherwise_when_read_again_loses_nothing(spark, workdir, monkeypatch):
+    _write(os.path.join(workdir, "a.csv"), MESSY)
+    _write(os.path.join(workdir, "b.csv"), MESSY)
+    found = csv_records._ranges
+    monkeypatch.setattr(csv_records, "_ranges", lambda lines: found(lines).withColumn("size", F.col("size") + F.endswith("file", F.lit("b.csv")).cast("int")))
+    split = split_records(spark, [os.path.join(workdir, name) for name in ("a.csv", "b.csv")], "\n").groupBy(F.right("file", F.lit(5))).agg(F.bool_or("misplaced"))
+    assert dict(map(tuple, split.collect())) == {"a.csv": False, "b.csv": True}
+    rows = read_issue_export_csv(spark, workdir).orderBy("line_no").collect()
+    assert [(r["line_no"], r["issue_key"]) for r in rows] == [(i + 1, f"AB-{i % 4 + 1}") for i in range(8)]

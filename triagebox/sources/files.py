@@ -127,22 +127,23 @@ def read_export_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     with an over-long record is refused whole: ``files`` (file, records, refused) lists every file.
 
     A large file is read by many tasks. Only a file with quotes inside plain fields is read again by
-    one task. The parsed records are saved in the checkpoint folder.
+    one task. The parsed records are saved in the checkpoint folder, in partitions that follow ``line_no``.
     """
     checkpoint_root(spark)
     layouts = files_by(first_records(spark, path), line_end)
     if not layouts:
         raise ValidationError(f"no records at {path}")
-    parsed = reduce(DataFrame.union, (_split_export(spark, files, end) for end, files in layouts.items())).checkpoint(eager=True)
+    parsed = reduce(DataFrame.union, (_split_export(spark, files, end) for end, files in layouts.items()))
+    parsed = (parsed.orderBy("file", "_seq") if len(layouts) > 1 else parsed).checkpoint(eager=True)
     odd = {row["file"] for row in parsed.where("misplaced").select("file").distinct().collect()}
     if odd:
         whole = reduce(DataFrame.union, (_whole_export(spark, files, end) for end, files in layouts.items()))
-        parsed = parsed.where(~F.col("file").isin(odd)).union(whole.where(F.col("file").isin(odd))).checkpoint(eager=True)
+        parsed = parsed.where(~F.col("file").isin(odd)).union(whole.where(F.col("file").isin(odd))).orderBy("file", "_seq").checkpoint(eager=True)
     files = parsed.groupBy("file").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("records"), F.bool_or("_long").alias("refused"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     accepted = files.where("NOT refused").withColumn("_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
     record_no = F.col("_seq") - F.col("_first") + 1
-    records = parsed.join(accepted, "file").select(
+    records = parsed.join(F.broadcast(accepted), "file").select(
         "file",
         record_no.alias("record_no"),
         (F.col("_before") + record_no).alias("line_no"),
@@ -169,7 +170,7 @@ def import_issue_export(spark: SparkSession, path: str, tables_dir: str) -> tupl
     if is_complete(spark, table):
         raise ValidationError(f"{tables_dir} already holds an issue export")
     records, files = read_export_files(spark, path)
-    write_table(load_issue_export(records), table, order_by=["line_no"])
+    write_table(load_issue_export(records).sortWithinPartitions("line_no"), table)  # partitions are in order already
     return records, files
 
 
