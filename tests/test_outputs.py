@@ -26,7 +26,7 @@ def test_readiness_triage_writes_every_stage(spark, sf0001, workdir):
     (combined,) = _json_lines(os.path.join(out, "gate_report_all"))
     assert combined.pop("gate_rule") == "LOCKED_GATE_V2" and None not in combined.pop("thresholds").values()
     assert [(int(k), r["K"], r["ready_count"]) for k, r in combined.items()] == [(r["K"], r["K"], r["ready_count"]) for r in summary]
-    per_k = sorted(_json_lines(os.path.join(out, "gate_report_per_k")), key=lambda r: r["ready_count"])
+    per_k = sorted(_json_lines(os.path.join(out, "gate_report_per_k")), key=lambda r: r["baseline_count"])
     assert [r["deferred_reason_counts"] for r in per_k] == [r["deferred_reason_counts"] for r in combined.values()]
     ready = spark.read.parquet(os.path.join(out, "ready"))
     assert ready.where("size(gate_reasons) > 0").count() == 0
